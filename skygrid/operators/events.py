@@ -35,14 +35,17 @@ def distinct_copies(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(COPY_KEY)
 
 
-def latest_copies(df: DataFrame, cols: list[str]) -> DataFrame:
+def latest_copies(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
     """One row per photon: ``cols`` taken from its copy with the latest ``ingested_at``.
 
     ``max_by`` is a declarative aggregate, so this is a single hash aggregate with a
-    partial (map-side) stage and one shuffle on the photon key.
+    partial (map-side) stage and one shuffle on the photon key.  ``keys`` adds grouping
+    columns in front of the photon key (per-week deduplication uses ``week_id``).
     """
+    keys = [*(keys or []), *PHOTON_KEY]
+    cols = [c for c in cols if c not in keys]
     picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("_c")
-    return df.groupBy(*PHOTON_KEY).agg(picked).select(*PHOTON_KEY, *[F.col(f"_c.{c}").alias(c) for c in cols])
+    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in cols])
 
 
 def dedup_latest(df: DataFrame) -> DataFrame:
@@ -51,14 +54,14 @@ def dedup_latest(df: DataFrame) -> DataFrame:
     return latest_copies(df, others).select(*df.columns)
 
 
-def valid_latest(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def valid_latest(df: DataFrame, extra: list[str] | None = None, per_week: bool = False) -> DataFrame:
     """The latest copy of each photon, kept only when its position and energy are valid.
 
     Validity is judged on the latest copy, so a photon whose newest copy is broken is
     dropped even if an older copy was fine.
     """
     cols = list(dict.fromkeys(["week_id", *CORE, *(extra or [])]))
-    return valid(latest_copies(df, cols))
+    return valid(latest_copies(df, cols, ["week_id"] if per_week else None))
 
 
 def projection(df: DataFrame) -> DataFrame:
