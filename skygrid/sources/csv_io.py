@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from skygrid.functions.columns import no_negative_zero
 from skygrid.params import EnergyAxis, Grid
+from skygrid.sources.tables import is_missing_path
 
 EVENT_HEADER = ["TIME", "RA", "DEC", "ENERGY"]
 
@@ -46,12 +47,6 @@ def stage_events_csv(events: DataFrame, path: str) -> None:
     )
 
 
-def _missing_path(err: AnalysisException) -> bool:
-    cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
-    name = cond() if cond else None
-    return name == "PATH_NOT_FOUND" or (name is None and "Path does not exist" in str(err))
-
-
 def read_events_csv(spark: SparkSession, path: str, single_precision: bool = False) -> DataFrame:
     """Read staged event CSV with a declared schema (no inference); ``week_id`` comes from
     the folder.  Values are the DOUBLE nearest their text unless ``single_precision``."""
@@ -99,7 +94,7 @@ def read_counts_store_csv(spark: SparkSession, path: str, axis: EnergyAxis = Ene
         df = spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(path)
         df.schema  # resolve now so a missing path surfaces here
     except AnalysisException as err:
-        if not _missing_path(err):
+        if not is_missing_path(err):
             raise
         df = spark.createDataFrame([], schema)
     return df.select(

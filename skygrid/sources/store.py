@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,7 @@ from pyspark.sql import types as T
 from skygrid.operators.history import history_long, merge_long, positive_bins
 from skygrid.operators.spectra import CELL
 from skygrid.params import EnergyAxis, Grid
+from skygrid.sources.tables import read_parquet_or_none
 
 HISTORY_WEEK = -1
 
@@ -78,19 +78,7 @@ class CountStore:
         return f"{self.root}/params"
 
     def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            df = reader.parquet(path)
-            df.schema
-            return df
-        except AnalysisException as err:
-            cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
-            name = cond() if cond else None
-            if name == "PATH_NOT_FOUND" or (name is None and "Path does not exist" in str(err)):
-                return None
-            raise
+        return read_parquet_or_none(self.spark, path, schema)
 
     # -- parameters --------------------------------------------------------------------
     def _params_row(self) -> tuple:

@@ -41,3 +41,27 @@ def count_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sky_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, SKY_MARKERS)
+
+
+def is_missing_path(err: Exception) -> bool:
+    """True when an analysis error says the path does not exist (and nothing else)."""
+    cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
+    name = cond() if cond else None
+    return name == "PATH_NOT_FOUND" or (name is None and "Path does not exist" in str(err))
+
+
+def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when the path does not exist.
+
+    Any other problem (an unreadable file, a bad schema) is raised."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        df = reader.parquet(path)
+        df.schema
+        return df
+    except AnalysisException as err:
+        if is_missing_path(err):
+            return None
+        raise
