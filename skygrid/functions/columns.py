@@ -23,9 +23,11 @@ def col(c: str | Column) -> Column:
 def is_finite(c: str | Column) -> Column:
     """True when the value is neither null, NaN nor infinite (never null itself).
 
-    NaN sorts above +inf in Spark, so ``abs(x) < inf`` is false for NaN and both infinities.
+    NaN sorts above +inf in Spark, so ``abs(x) < inf`` is false for NaN and both infinities;
+    the explicit null test makes the result false (not null) for nulls and lets Parquet
+    scans push ``IsNotNull`` down.
     """
-    return F.coalesce(F.abs(col(c)) < F.lit(_INF), F.lit(False))
+    return col(c).isNotNull() & (F.abs(col(c)) < F.lit(_INF))
 
 
 def all_finite(*cs: str | Column) -> Column:

@@ -60,6 +60,13 @@ def cell_counts_long(df: DataFrame, grid: Grid, axis: EnergyAxis, keys: list[str
     return rows.groupBy(*keys, *CELL, "bin").agg(F.count(F.lit(1)).alias("n"))
 
 
+def cell_counts(df: DataFrame, grid: Grid, axis: EnergyAxis, keys: list[str] | None = None) -> DataFrame:
+    """In-range photons per ``(keys..., ra_ix, dec_ix)`` (all bins together)."""
+    keys = keys or []
+    rows = binned(df, grid, axis, keys).where(F.col("bin").isNotNull())
+    return rows.groupBy(*keys, *CELL).agg(F.count(F.lit(1)).alias("n"))
+
+
 def cell_bin_counts(df: DataFrame, grid: Grid, axis: EnergyAxis) -> DataFrame:
     """Photons per cell and in-range energy bin, every valid row counting."""
     return cell_counts_long(df, grid, axis).select(*CELL, "bin", "n")

@@ -33,8 +33,7 @@ def approx_cell_energy_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_heavy_cells(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
     """Cells holding at least a thousandth of all in-range rows, with their counts."""
-    long = sp.cell_counts_long(photon_events(spark, tables_dir).select(*ev.CORE), GRID, AXIS)
-    per_cell = long.groupBy(*sp.CELL).agg(F.sum("n").alias("n"))
+    per_cell = sp.cell_counts(photon_events(spark, tables_dir).select(*ev.CORE), GRID, AXIS)
     return approx.heavy_cells(per_cell, share).select(*sp.CELL, F.col("n").cast("double").alias("n_est"))
 
 
@@ -43,8 +42,7 @@ def bright_cell_clusters(spark: SparkSession, tables_dir: str, share: float = 0.
     neighbours across RA 0/360 included."""
     checkpoint_root(spark)
     photons = ev.valid_latest(photon_events(spark, tables_dir).select(*ev.PHOTON_KEY, "ingested_at", "week_id", *ev.CORE))
-    long = sp.cell_counts_long(photons, GRID, AXIS)
-    per_cell = long.groupBy(*sp.CELL).agg(F.sum("n").cast("long").alias("n"))
+    per_cell = sp.cell_counts(photons, GRID, AXIS)
     bright = approx.heavy_cells(per_cell, share).checkpoint(eager=True)
     return bright.join(clusters(bright), sp.CELL).select(*sp.CELL, "n", "cluster_ra", "cluster_dec", "cluster_size")
 

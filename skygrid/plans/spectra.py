@@ -218,8 +218,7 @@ FROM ({_wide_counts_sql("ra_deg::DOUBLE + 0.0 AS ra_deg, dec_deg::DOUBLE + 0.0 A
 def brightest_cells(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The twenty nearest one-degree cells with the most in-range photons."""
     photons = ev.valid_latest(photon_events(spark, tables_dir).select(*ev.PHOTON_KEY, "ingested_at", "week_id", *ev.CORE))
-    per_cell = sp.cell_counts_long(photons, NEAREST, AXIS).groupBy(*sp.CELL).agg(F.sum("n").cast("long").alias("n"))
-    return sp.top_cells(per_cell, k)
+    return sp.top_cells(sp.cell_counts(photons, NEAREST, AXIS), k)
 
 
 BRIGHTEST_CELLS_SQL = f"""
@@ -234,8 +233,7 @@ FROM cells ORDER BY n DESC, dec_ix, ra_ix LIMIT 20
 def cell_week_lightcurve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-range photons per nearest cell and week."""
     photons = ev.valid_latest(photon_events(spark, tables_dir).select(*ev.PHOTON_KEY, "ingested_at", "week_id", *ev.CORE))
-    long = sp.cell_counts_long(photons, NEAREST, AXIS, keys=["week_id"])
-    return long.groupBy(*sp.CELL, "week_id").agg(F.sum("n").cast("long").alias("n"))
+    return sp.cell_counts(photons, NEAREST, AXIS, keys=["week_id"]).select(*sp.CELL, "week_id", "n")
 
 
 CELL_WEEK_LIGHTCURVE_SQL = f"""
