@@ -215,6 +215,26 @@ def check(buf: bytes) -> tuple[str, int | None]:
     return "ok", ev.n_rows
 
 
+def decode_raw(rows: np.ndarray, code: str, offset: int, scale, zero, null):
+    """Decode one scalar column from ``rows`` (uint8, one row per line).
+
+    Returns (values as float64, valid mask, whether the values are single precision)."""
+    if code not in FORMAT_DTYPE:
+        raise ValueError(f"unsupported column format {code}")
+    count = rows.shape[0]
+    dt = np.dtype(FORMAT_DTYPE[code])
+    raw = np.ascontiguousarray(rows[:, offset : offset + dt.itemsize]).view(dt).reshape(count)
+    valid = np.ones(count, dtype=bool)
+    if code in ("B", "I", "J", "K") and null is not None:
+        valid &= raw != null
+    vals = raw.astype(np.float64)
+    if scale is not None:
+        vals = vals * scale
+    if zero is not None:
+        vals = vals + zero
+    return vals, valid, code == "E" and scale is None and zero is None
+
+
 def decode_columns(buf: bytes, unit: Unit, names: list[str], start: int = 0, stop: int | None = None):
     """Decode the named scalar columns (case ignored) of rows ``start..stop`` of a table.
 
@@ -231,18 +251,5 @@ def decode_columns(buf: bytes, unit: Unit, names: list[str], start: int = 0, sto
         c = cols.get(name.upper())
         if c is None:
             raise KeyError(f"table has no column {name}")
-        if c.code not in FORMAT_DTYPE:
-            raise ValueError(f"column {name} has unsupported format {c.code}")
-        dt = np.dtype(FORMAT_DTYPE[c.code])
-        raw = np.ascontiguousarray(rows[:, c.offset : c.offset + dt.itemsize]).view(dt).reshape(count)
-        valid = np.ones(count, dtype=bool)
-        if c.code in ("B", "I", "J", "K") and c.null is not None:
-            valid &= raw != c.null
-        vals = raw.astype(np.float64)
-        if c.scale is not None:
-            vals = vals * c.scale
-        if c.zero is not None:
-            vals = vals + c.zero
-        single = c.code == "E" and c.scale is None and c.zero is None
-        out[name] = (vals, valid, single)
+        out[name] = decode_raw(rows, c.code, c.offset, c.scale, c.zero, c.null)
     return out

@@ -8,6 +8,8 @@ through the driver.  Files are spread over tasks by hashing their path.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,9 +99,27 @@ _EVENTS_ARROW = pa.schema(
     + [(f"{n.split('_')[0]}_single", pa.bool_()) for n in OUT_NAMES]
 )
 
+CHUNK_SCHEMA = "path STRING, first_row BIGINT, n_rows BIGINT, row_bytes BIGINT, layout STRING, data BINARY"
+_CHUNK_ARROW = pa.schema(
+    [("path", pa.string()), ("first_row", pa.int64()), ("n_rows", pa.int64()), ("row_bytes", pa.int64()),
+     ("layout", pa.string()), ("data", pa.binary())]
+)
+
+
+def _layout(unit: fits.Unit) -> str:
+    """The byte layout of the four core columns, as JSON carried with each chunk."""
+    cols = {c.name.upper(): c for c in fits.table_columns(unit)}
+    out = {}
+    for field in CORE_FIELDS:
+        c = cols.get(field)
+        if c is None:
+            raise KeyError(f"event table has no {field} column")
+        out[field] = [c.code, c.offset, c.scale, c.zero, c.null]
+    return json.dumps(out)
+
 
-def _decoder(skip_bad: bool, chunk_rows: int):
-    def decode(batches):
+def _planner(skip_bad: bool, chunk_bytes: int):
+    def plan(batches):
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
@@ -112,29 +132,58 @@ def _decoder(skip_bad: bool, chunk_rows: int):
                     raise UnreadableFile(f"{path}: {status}")
                 units, _ = fits.walk(buf)
                 unit = fits.events_unit(units)
-                for start in range(0, unit.n_rows, chunk_rows):
-                    stop = min(unit.n_rows, start + chunk_rows)
-                    cols = fits.decode_columns(buf, unit, list(CORE_FIELDS), start, stop)
-                    n = stop - start
-                    data = {"path": pa.array([path] * n, pa.string()), "row_in_file": pa.array(np.arange(start, stop, dtype=np.int64))}
-                    for field, name in zip(CORE_FIELDS, OUT_NAMES):
-                        vals, valid, single = cols[field]
-                        data[name] = pa.array(vals, pa.float64(), mask=~valid)
-                        data[f"{name.split('_')[0]}_single"] = pa.array(np.full(n, single, dtype=bool))
-                    yield pa.RecordBatch.from_pydict(data, schema=_EVENTS_ARROW)
+                layout = _layout(unit)
+                step = max(1, chunk_bytes // max(1, unit.row_bytes))
+                for start in range(0, unit.n_rows, step):
+                    n = min(step, unit.n_rows - start)
+                    lo = unit.data_start + start * unit.row_bytes
+                    yield pa.RecordBatch.from_pydict(
+                        {"path": [path], "first_row": [start], "n_rows": [n], "row_bytes": [unit.row_bytes],
+                         "layout": [layout], "data": [buf[lo : lo + n * unit.row_bytes]]},
+                        schema=_CHUNK_ARROW,
+                    )
 
-    return decode
+    return plan
 
 
-def scan_events(files: DataFrame, skip_bad: bool = True, chunk_rows: int = 1 << 20) -> DataFrame:
+def _decode_chunks(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            path = batch.column("path")[i].as_py()
+            start = batch.column("first_row")[i].as_py()
+            n = batch.column("n_rows")[i].as_py()
+            width = batch.column("row_bytes")[i].as_py()
+            layout = json.loads(batch.column("layout")[i].as_py())
+            rows = np.frombuffer(batch.column("data")[i].as_py(), dtype=np.uint8).reshape(n, width)
+            data = {"path": pa.array([path] * n, pa.string()), "row_in_file": pa.array(np.arange(start, start + n, dtype=np.int64))}
+            for field, name in zip(CORE_FIELDS, OUT_NAMES):
+                code, offset, scale, zero, null = layout[field]
+                vals, valid, single = fits.decode_raw(rows, code, offset, scale, zero, null)
+                data[name] = pa.array(vals, pa.float64(), mask=~valid)
+                data[f"{name.split('_')[0]}_single"] = pa.array(np.full(n, single, dtype=bool))
+            yield pa.RecordBatch.from_pydict(data, schema=_EVENTS_ARROW)
+
+
+def event_chunks(files: DataFrame, skip_bad: bool = True, chunk_bytes: int = 32 << 20) -> DataFrame:
+    """Row-range chunks of every file's last EVENTS table, each with only its own bytes.
+
+    Planning reads each file's headers once; a large file becomes many chunks, so no
+    single file (however large a share of all rows it holds) is decoded by one task."""
+    ship_by_value()
+    return _spread(files).mapInArrow(_planner(skip_bad, chunk_bytes), CHUNK_SCHEMA)
+
+
+def scan_events(files: DataFrame, skip_bad: bool = True, chunk_bytes: int = 32 << 20) -> DataFrame:
     """Rows of the last EVENTS table of every file, TIME, RA, DEC and ENERGY as DOUBLE.
 
     Values are widened exactly (``*_single`` tells which came from single-precision
     columns); TSCAL and TZERO are applied; integers equal to TNULL are null; NaN stays
     NaN.  Unreadable files are skipped, or fail the job when ``skip_bad`` is false.
+    Chunks are hash-partitioned on (path, first_row) before decoding, which spreads the
+    rows of one large file over many tasks.
     """
-    ship_by_value()
-    return _spread(files).mapInArrow(_decoder(skip_bad, chunk_rows), EVENTS_SCHEMA)
+    chunks = event_chunks(files, skip_bad, chunk_bytes).repartition("path", "first_row")
+    return chunks.mapInArrow(_decode_chunks, EVENTS_SCHEMA)
 
 
 def as_text_double(value: str, single: str):

@@ -73,6 +73,16 @@ def test_broken_files(spark, buf, status):
             fits_scan.scan_events(files, skip_bad=False).collect()
 
 
+def test_large_file_is_split_into_chunks(spark):
+    rows = [(float(i), float(i % 360), float(i % 90), float(i * 10)) for i in range(5000)]
+    files = _files(spark, [("/l/photon/w0872/big.fits", plain(rows))])
+    chunks = fits_scan.event_chunks(files, chunk_bytes=20 * 700)
+    assert chunks.count() == 8
+    got = fits_scan.scan_events(files, chunk_bytes=20 * 700).orderBy("row_in_file").collect()
+    assert [r.row_in_file for r in got] == list(range(5000))
+    assert all(r.time_s == float(r.row_in_file) and r.energy_mev == r.row_in_file * 10.0 for r in got)
+
+
 def test_text_widening_of_single_precision(spark):
     df = spark.createDataFrame([(float(np.float32(128.1)), True), (0.1, False)], "v DOUBLE, s BOOLEAN")
     got = [r[0] for r in df.select(fits_scan.as_text_double("v", "s")).collect()]
