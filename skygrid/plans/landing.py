@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skygrid.functions.columns import all_finite, week_of_path
 from skygrid.plans.workspace import run_dir
 from skygrid.sources import fits_scan
-from skygrid.sources.landing import pending, reconcile
+from skygrid.sources.landing import manifest_for, observed_weeks, pending, reconcile
 from skygrid.sources.tables import fits_files, landed_files, photon_events, read_parquet_or_none
 
 FIRST_WEEK, LAST_WEEK = 856, 875
@@ -29,6 +29,25 @@ SELECT week_id, kind FROM expected EXCEPT SELECT week_id, kind FROM landed
 """
 
 
+def weekly_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The photon and spacecraft files (archive name, URL, staged name) of every week from
+    the first to the last week seen in the staged rows or the landing listing."""
+    weeks = observed_weeks(photon_events(spark, tables_dir).select("week_id"), landed_files(spark, tables_dir))
+    return manifest_for(weeks)
+
+
+WEEKLY_MANIFEST_SQL = """
+WITH w AS (SELECT week_id FROM photon_events
+           UNION ALL SELECT CAST(unnest(regexp_extract_all(path, 'w(\\d{4})', 1)) AS INTEGER) FROM landed_files),
+span AS (SELECT CAST(g AS INTEGER) AS week_id FROM range((SELECT min(week_id) FROM w), (SELECT max(week_id) FROM w) + 1) t(g))
+SELECT week_id, kind, file_name,
+       'https://heasarc.gsfc.nasa.gov/FTP/fermi/data/lat/weekly/' || kind || '/' || file_name AS url,
+       'photon_events_data_' || week_id || '.txt' AS staged_name
+FROM (SELECT week_id, 'photon' AS kind, printf('lat_photon_weekly_w%03d_p305_v001.fits', week_id) AS file_name FROM span
+      UNION ALL SELECT week_id, 'spacecraft', printf('lat_spacecraft_weekly_w%03d_p310_v001.fits', week_id) FROM span)
+"""
+
+
 def landed_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed raw file classified as usable or not, with the reason."""
     return fits_scan.check_files(fits_files(spark, tables_dir))

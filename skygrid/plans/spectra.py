@@ -132,6 +132,31 @@ FROM range(40) r(bin) LEFT JOIN (SELECT bin, count(*) AS n FROM binned GROUP BY
 """
 
 
+def energy_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 40 energy bins with their export labels and edges, and the staged rows (every
+    valid row) that fall in each."""
+    spark_axis = spark.range(AXIS.n_bins).select(F.col("id").cast("int").alias("bin"))
+    labelled = spark_axis.select(
+        "bin",
+        F.format_string("%.1f-%.1f GeV", F.col("bin") * (AXIS.width_mev / 1000.0), (F.col("bin") + 1) * (AXIS.width_mev / 1000.0)).alias("label"),
+        (F.col("bin") * float(AXIS.width_mev)).alias("lo_mev"),
+        ((F.col("bin") + 1) * float(AXIS.width_mev)).alias("hi_mev"),
+    )
+    rows = ev.valid(_core(spark, tables_dir)).select(sp.in_range_bin("energy_mev", AXIS).alias("bin"))
+    per_bin = rows.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("n_rows"))
+    return labelled.join(F.broadcast(per_bin), "bin", "left").select(
+        "bin", "label", "lo_mev", "hi_mev", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
+    )
+
+
+ENERGY_AXIS_SQL = f"""
+SELECT CAST(r.b AS INTEGER) AS bin, printf('%.1f-%.1f GeV', r.b * 10.0, (r.b + 1) * 10.0) AS label,
+       r.b * 10000.0 AS lo_mev, (r.b + 1) * 10000.0 AS hi_mev, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM range(40) r(b) LEFT JOIN (
+  SELECT floor(energy_mev::DOUBLE / 10000.0) AS b, count(*) AS n FROM photon_events WHERE {_FINITE_ALL} GROUP BY 1) c ON c.b = r.b
+"""
+
+
 def cell_energy_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every in-range energy per exact position and bin, ascending, repeats kept."""
     return sp.cell_energy_lists(_core(spark, tables_dir), AXIS)

@@ -21,16 +21,7 @@ STAGED_NAME = "photon_events_data_%d.txt"
 def weekly_manifest(spark: SparkSession, first_week: int, last_week: int) -> DataFrame:
     """Both files of every week in ``first_week..last_week``: kind, file name and URL."""
     weeks = spark.range(first_week, last_week + 1).select(F.col("id").cast("int").alias("week_id"))
-    kinds = F.explode(
-        F.array(
-            F.struct(F.lit("photon").alias("kind"), F.format_string(PHOTON_NAME, "week_id").alias("file_name")),
-            F.struct(F.lit("spacecraft").alias("kind"), F.format_string(SPACECRAFT_NAME, "week_id").alias("file_name")),
-        )
-    )
-    out = weeks.select("week_id", kinds.alias("f")).select("week_id", "f.kind", "f.file_name")
-    return out.withColumn("url", F.concat_ws("/", F.lit(ARCHIVE_URL), "kind", "file_name")).withColumn(
-        "staged_name", F.format_string(STAGED_NAME, "week_id")
-    )
+    return manifest_for(weeks)
 
 
 def landed_weeks(listing: DataFrame) -> DataFrame:
@@ -82,3 +73,25 @@ def reconcile(listing: DataFrame, staged: DataFrame) -> DataFrame:
         F.col("landed_length").cast("long").alias("landed_length"),
         F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"),
     )
+
+
+def observed_weeks(staged: DataFrame, listing: DataFrame) -> DataFrame:
+    """Every week from the first to the last one seen in the staged rows or the listing."""
+    named = listing.select(F.explode(F.transform(F.regexp_extract_all("path", F.lit(r"w(\d{4})"), 1), lambda w: w.cast("int"))).alias("week_id"))
+    weeks = staged.select(F.col("week_id").cast("int").alias("week_id")).unionByName(named)
+    span = weeks.agg(F.min("week_id").alias("lo"), F.max("week_id").alias("hi")).where(F.col("lo").isNotNull())
+    return span.select(F.explode(F.sequence("lo", "hi")).alias("week_id"))
+
+
+def manifest_for(weeks: DataFrame) -> DataFrame:
+    """Both weekly files of each week: kind, archive file name, URL and staged name."""
+    kinds = F.explode(
+        F.array(
+            F.struct(F.lit("photon").alias("kind"), F.format_string(PHOTON_NAME, "week_id").alias("file_name")),
+            F.struct(F.lit("spacecraft").alias("kind"), F.format_string(SPACECRAFT_NAME, "week_id").alias("file_name")),
+        )
+    )
+    out = weeks.select("week_id", kinds.alias("f")).select("week_id", "f.kind", "f.file_name")
+    return out.withColumn("url", F.concat_ws("/", F.lit(ARCHIVE_URL), "kind", "file_name")).withColumn(
+        "staged_name", F.format_string(STAGED_NAME, "week_id")
+    )

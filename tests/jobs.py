@@ -52,6 +52,8 @@ WITH_SQL = {
     "staging_reconcile": (landing.staging_reconcile, landing.STAGING_RECONCILE_SQL),
     "events_csv_stage": (interchange.events_csv_stage, interchange.EVENTS_CSV_STAGE_SQL),
     "approx_heavy_cells": (estimates.approx_heavy_cells, estimates.APPROX_HEAVY_CELLS_SQL),
+    "weekly_manifest": (landing.weekly_manifest, landing.WEEKLY_MANIFEST_SQL),
+    "energy_axis": (spectra.energy_axis, spectra.ENERGY_AXIS_SQL),
     "streaming_cell_counts": (streaming.streaming_cell_counts, spectra.CELL_BIN_COUNTS_SQL),
     "streaming_event_dedup": (streaming.streaming_event_dedup, streaming.STREAMING_EVENT_DEDUP_SQL),
     "streaming_weekly_summary": (streaming.streaming_weekly_summary, streaming.STREAMING_WEEKLY_SUMMARY_SQL),
