@@ -96,15 +96,16 @@ def duplicates(df: DataFrame) -> DataFrame:
     """Photons staged more than once, with copy counts, staging times and whether all
     copies agree in every column but ``ingested_at``.
 
-    Rows are hash-partitioned once on the photon key; both aggregation levels then reuse
-    that partitioning, so raw rows cross the network a single time.  Agreement compares
-    the smallest and largest value struct null-safely (nulls equal, NaN equal).
+    The first aggregate is keyed on (photon, ingested_at): copies staged together are
+    identical and collapse map-side, so even a group of copies holding a large share of
+    all rows is reduced before any shuffle; the second aggregate then sees at most one
+    row per staging time of each photon.  Agreement compares the smallest and largest
+    value struct null-safely (nulls equal, NaN equal).
     """
     others = [c for c in df.columns if c not in COPY_KEY]
     vals = F.struct(*[F.col(c) for c in others])
     per_ingest = (
-        df.repartition(*PHOTON_KEY)
-        .groupBy(*COPY_KEY)
+        df.groupBy(*COPY_KEY)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(vals).alias("_lo"), F.max(vals).alias("_hi"))
     )
     out = per_ingest.groupBy(*PHOTON_KEY).agg(

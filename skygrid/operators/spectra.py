@@ -110,22 +110,23 @@ def energy_lists_wide(df: DataFrame, axis: EnergyAxis, prefix: str = "bin_") ->
     """One row per exact position; per bin the ascending energies as shortest float text
     joined by ';' (an empty bin is ''); positions with only out-of-range photons are kept.
 
-    One aggregate collects (bin, energy) pairs per position with a single shuffle; the 40
-    columns are then cut out of the sorted array with higher-order functions.
+    Each energy's text is formatted once per row; one aggregate then collects
+    (bin, energy, text) per position with a single shuffle, and the 40 columns are cut
+    out of the sorted array.
     """
     rows = exact_positions(df).select(
         *POSITION,
         F.struct(
             F.coalesce(in_range_bin("energy_mev", axis), F.lit(-1)).alias("b"),
             widen("energy_mev").alias("e"),
-            F.col("energy_mev").cast("float").alias("f"),
+            float_text(F.col("energy_mev").cast("float")).alias("t"),
         ).alias("p"),
     )
     grouped = rows.groupBy(*POSITION).agg(F.array_sort(F.collect_list("p")).alias("ps"))
-    cols = []
-    for k, name in enumerate(axis.column_names(prefix)):
-        picked = F.filter("ps", _bin_is(k))
-        cols.append(F.array_join(F.transform(picked, lambda x: float_text(x["f"])), ";").alias(name))
+    cols = [
+        F.array_join(F.filter("ps", _bin_is(k))["t"], ";").alias(name)
+        for k, name in enumerate(axis.column_names(prefix))
+    ]
     return grouped.select(*POSITION, *cols)
 
 

@@ -39,7 +39,8 @@ def _tile_writer(out_dir: str, canvas: Canvas, tile: int, background: tuple[int,
         img[rows, cols] = px[RGBA].to_numpy(dtype=np.uint8)
         data = encode_rgba(img)
         path = f"{out_dir}/tile_r{tr:04d}_c{tc:04d}.png"
-        filesystem, fpath = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+        uri = path.replace("s3a://", "s3://", 1).replace("file:", "", 1) if path.startswith(("s3a://", "file:")) else path
+        filesystem, fpath = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
         filesystem.create_dir(fpath.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(fpath) as f:
             f.write(data)

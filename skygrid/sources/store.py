@@ -58,6 +58,7 @@ class CountStore:
         self.root = root.rstrip("/")
         self.grid = grid
         self.axis = axis
+        self._weeks: set[int] | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, base: str, grid: Grid = Grid(), axis: EnergyAxis = EnergyAxis()) -> "CountStore":
@@ -98,18 +99,20 @@ class CountStore:
         return self
 
     # -- ledger ------------------------------------------------------------------------
-    def recorded_weeks(self) -> set[int]:
-        """Weeks the store has committed (a small metadata read)."""
-        ledger = self._read(self.ledger_path)
-        if ledger is None:
-            return set()
-        return {int(r[0]) for r in ledger.select("week_id").distinct().collect()}
+    def recorded_weeks(self, refresh: bool = False) -> set[int]:
+        """Weeks the store has committed (a small metadata read, kept after the first one;
+        this object is the store's only writer)."""
+        if self._weeks is None or refresh:
+            ledger = self._read(self.ledger_path)
+            self._weeks = set() if ledger is None else {int(r[0]) for r in ledger.select("week_id").distinct().collect()}
+        return set(self._weeks)
 
     def _record(self, weeks: list[int], kind: str) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(w, kind, now) for w in weeks]
         if not rows:
             return
+        self.recorded_weeks()
         (
             self.spark.createDataFrame(rows, "week_id INT, kind STRING, committed_at TIMESTAMP_NTZ")
             .write.mode("overwrite")
@@ -117,6 +120,7 @@ class CountStore:
             .partitionBy("week_id")
             .parquet(self.ledger_path)
         )
+        self._weeks = (self._weeks or set()) | set(weeks)
 
     # -- writing -----------------------------------------------------------------------
     def _write_partitions(self, long: DataFrame, mode: str = "dynamic") -> None:
@@ -161,6 +165,7 @@ class CountStore:
         self._write_partitions(long.withColumn("week_id", F.lit(week_id)), mode="static")
         ledger = self.spark.createDataFrame([], "week_id INT, kind STRING, committed_at TIMESTAMP_NTZ")
         ledger.write.mode("overwrite").partitionBy("week_id").parquet(self.ledger_path)
+        self._weeks = set()
         self._record([week_id], "replace")
 
     # -- reading -----------------------------------------------------------------------

@@ -42,9 +42,11 @@ def test_latest_copy_dedup_then_count_two_shuffles(spark, small):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_duplicates_shuffle_raw_rows_once(spark, small):
+def test_duplicates_collapse_copies_before_shuffling(spark, small):
     plan = _plan(photons.duplicate_photons(spark, small))
-    assert _shuffles(plan) == 1
+    assert _shuffles(plan) == 2
+    assert "REPARTITION" not in plan
+    assert plan.count("partial_") >= 2
 
 
 def test_rgb_normalize_uses_scalar_subquery_not_join(spark, small):
