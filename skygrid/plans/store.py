@@ -15,6 +15,7 @@ from skygrid.operators import events as ev
 from skygrid.operators import history as hist
 from skygrid.operators import spectra as sp
 from skygrid.params import EnergyAxis, Grid
+from skygrid.plans.spectra import WEEKLY_POSITION_COUNTS_SQL
 from skygrid.plans.workspace import run_dir
 from skygrid.sources.csv_io import export_name, export_wide_csv, read_wide_csv
 from skygrid.sources.store import CountStore
@@ -120,6 +121,14 @@ def counts_union(spark: SparkSession, tables_dir: str, week: int = WEEK) -> Data
     return hist.union_wide(weekly, hist.store_rows(count_store(spark, tables_dir), AXIS))
 
 
+COUNTS_UNION_SQL = f"""
+{WEEKLY_POSITION_COUNTS_SQL}
+UNION ALL
+SELECT ra::DOUBLE + 0.0 AS ra, dec::DOUBLE + 0.0 AS dec, {", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in _N)}
+FROM count_store
+"""
+
+
 def replace_counts(spark: SparkSession, tables_dir: str, week: int = WEEK) -> DataFrame:
     """Overwrite mode: the store afterwards holds only this week's counts."""
     store = _store_with_history(spark, tables_dir, "replace_counts")

@@ -30,6 +30,7 @@ WITH_SQL = {
     "cell_week_lightcurve": (spectra.cell_week_lightcurve, spectra.CELL_WEEK_LIGHTCURVE_SQL),
     "weekly_count_update": (store.weekly_count_update, store.WEEKLY_COUNT_UPDATE_SQL),
     "cumulative_counts": (store.cumulative_counts, store.CUMULATIVE_COUNTS_SQL),
+    "counts_union": (store.counts_union, store.COUNTS_UNION_SQL),
     "replace_counts": (store.replace_counts, store.REPLACE_COUNTS_SQL),
     "store_backfill_resume": (store.store_backfill_resume, store.STORE_BACKFILL_RESUME_SQL),
     "result_csv_export": (store.result_csv_export, store.RESULT_CSV_EXPORT_SQL),
