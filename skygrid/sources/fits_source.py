@@ -31,7 +31,8 @@ NAMES = ("time_s", "ra_deg", "dec_deg", "energy_mev")
 _ORDER = ["path", "row_in_file", *NAMES, *[f"{n.split('_')[0]}_single" for n in NAMES]]
 
 
-def _filesystem(path: str):
+def filesystem_for(path: str):
+    """(pyarrow filesystem, path inside it) for a local path, a file: URI or a remote URI."""
     from pyarrow import fs as pafs
 
     p = path.replace("s3a://", "s3://", 1) if path.startswith("s3a://") else path
@@ -100,7 +101,7 @@ class FitsEventsReader(DataSourceReader):
     def partitions(self):
         from pyarrow import fs as pafs
 
-        filesystem, root = _filesystem(self.path)
+        filesystem, root = filesystem_for(self.path)
         info = filesystem.get_file_info(root)
         if info.type == pafs.FileType.Directory:
             infos = [i for i in filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
@@ -118,7 +119,7 @@ class FitsEventsReader(DataSourceReader):
         return parts
 
     def read(self, partition: FileRange):
-        filesystem, p = _filesystem(partition.path)
+        filesystem, p = filesystem_for(partition.path)
         with filesystem.open_input_file(p) as f:
             status, unit = file_status(f, partition.size)
             if status != "ok":

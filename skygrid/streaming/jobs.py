@@ -64,15 +64,21 @@ def running_cell_counts(stream: DataFrame, grid: Grid = GRID, axis: EnergyAxis =
     return sp.cell_bin_counts(stream, grid, axis)
 
 
+def cell_counts_into(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the running-count query with its checkpoint and snapshot under ``base``; running
+    it again with the same ``base`` continues from where it stopped."""
+    stream = table_stream(spark, tables_dir, PHOTON_EVENTS, max_files_per_trigger).select(*ev.CORE)
+    counts = running_cell_counts(stream)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_snapshot(f"{base}/counts")), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/counts")
+
+
 def streaming_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running photon counts per nearest one-degree cell and 10 GeV bin over the stream.
 
     The state holds one count per (cell, bin), bounded by the grid, so the complete result
     is rewritten as a snapshot after every micro-batch."""
-    base = run_dir(spark, "stream_cell_counts")
-    counts = running_cell_counts(table_stream(spark, tables_dir, PHOTON_EVENTS).select(*ev.CORE))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_snapshot(f"{base}/counts")), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/counts")
+    return cell_counts_into(spark, tables_dir, run_dir(spark, "stream_cell_counts"))
 
 
 # -- dedup ------------------------------------------------------------------------------
@@ -94,8 +100,12 @@ def streaming_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     Updated photons of each micro-batch are written to that batch's partition; the seen
     photons live in the state store across restarts.  Reading back keeps, per photon, the
     earliest copy emitted."""
-    base = run_dir(spark, "stream_dedup")
-    stream = table_stream(spark, tables_dir, PHOTON_EVENTS).select(*ev.PHOTON_KEY, *DEDUP_COLUMNS)
+    return dedup_into(spark, tables_dir, run_dir(spark, "stream_dedup"))
+
+
+def dedup_into(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The dedup query with its checkpoint and output under ``base`` (restartable)."""
+    stream = table_stream(spark, tables_dir, PHOTON_EVENTS, max_files_per_trigger).select(*ev.PHOTON_KEY, *DEDUP_COLUMNS)
     _run(first_copies(stream).writeStream.outputMode("update").foreachBatch(_batch_partition(f"{base}/emitted")),
          f"{base}/checkpoint")
     emitted = spark.read.parquet(f"{base}/emitted")
@@ -157,10 +167,16 @@ def store_updater(store: CountStore, seen_path: str):
 def streaming_store_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each newly staged week into the cumulative store as rows stream in; return
     the cumulative totals after all rows (equal to a week-by-week backfill)."""
-    base = run_dir(spark, "stream_store")
+    return store_update_into(spark, tables_dir, run_dir(spark, "stream_store"))
+
+
+def store_update_into(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The store-update query with its store, seen rows and checkpoint under ``base``."""
     store = CountStore.under(spark, base, GRID, AXIS)
     store.import_history(count_store(spark, tables_dir))
-    stream = table_stream(spark, tables_dir, PHOTON_EVENTS).select(*ev.PHOTON_KEY, "ingested_at", "week_id", *ev.CORE)
+    stream = table_stream(spark, tables_dir, PHOTON_EVENTS, max_files_per_trigger).select(
+        *ev.PHOTON_KEY, "ingested_at", "week_id", *ev.CORE
+    )
     _run(stream.writeStream.foreachBatch(store_updater(store, f"{base}/seen")), f"{base}/checkpoint")
     return store.positive_totals()
 
