@@ -11,10 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skygrid.functions.columns import all_finite, energy_bin, is_finite, widen
 from skygrid.params import EnergyAxis
 
+_FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
 PHOTON_KEY = ["run_id", "event_id"]
 COPY_KEY = ["run_id", "event_id", "ingested_at"]
 CORE = ["ra_deg", "dec_deg", "energy_mev"]
@@ -44,6 +50,12 @@ def latest_copies(df: DataFrame, cols: list[str], keys: list[str] | None = None)
     """
     keys = [*(keys or []), *PHOTON_KEY]
     cols = [c for c in cols if c not in keys]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(isinstance(types[c], _FIXED_WIDTH) for c in cols):
+        # One max_by per column keeps every buffer fixed-width, so Spark can use its hash
+        # aggregate; copies with the same ingested_at are identical, so the columns agree.
+        picked = [F.max_by(F.col(c), F.col("ingested_at")).alias(c) for c in cols]
+        return df.groupBy(*keys).agg(*picked)
     picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at")).alias("_c")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_c.{c}").alias(c) for c in cols])
 
@@ -180,15 +192,16 @@ def weekly_summary(df: DataFrame, axis: EnergyAxis) -> DataFrame:
     in_rng = ok & (b >= 0) & (b < axis.n_bins)
     per_photon = df.groupBy("week_id", *PHOTON_KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.max_by(F.struct(ok.alias("ok"), in_rng.alias("in_range")), F.col("ingested_at")).alias("_v"),
+        F.max_by(ok, F.col("ingested_at")).alias("_ok"),
+        F.max_by(in_rng, F.col("ingested_at")).alias("_in"),
         F.min("time_s").alias("_t0"),
         F.max("time_s").alias("_t1"),
     )
     weeks = per_photon.groupBy("week_id").agg(
         F.sum("_rows").cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_photons"),
-        F.count_if(F.col("_v.ok")).cast("long").alias("n_valid"),
-        F.count_if(F.col("_v.in_range")).cast("long").alias("n_in_range"),
+        F.count_if(F.col("_ok")).cast("long").alias("n_valid"),
+        F.count_if(F.col("_in")).cast("long").alias("n_in_range"),
         F.min("_t0").alias("first_time_s"),
         F.max("_t1").alias("last_time_s"),
     )

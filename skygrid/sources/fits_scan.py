@@ -3,7 +3,8 @@
 The rows look like a binary-file listing with content (``spark.read.format("binaryFile")``
 gives the same shape).  Each job is a ``mapInArrow`` over those rows: the executors walk
 the headers and decode the event table with NumPy, batch by batch, so nothing passes
-through the driver.  Files are spread over tasks by hashing their path.
+through the driver.  Event tables are cut into row-range chunks that are spread over
+tasks before decoding.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ class UnreadableFile(ValueError):
     """A raw file that is empty, not FITS, truncated or has no EVENTS table."""
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Files hashed over tasks by path, so large listings decode in parallel."""
-    return files.select("path", "content").repartition("path")
+def _files(files: DataFrame) -> DataFrame:
+    """Only the path and bytes of each file.  Header walks are cheap, so they run where the
+    listing is read; the heavy decoding runs after chunks are spread over tasks."""
+    return files.select("path", "content")
 
 
 def _inventory_batches(batches):
@@ -69,7 +71,7 @@ def _inventory_batches(batches):
 def header_inventory(files: DataFrame) -> DataFrame:
     """One row per complete header/data unit of every FITS file."""
     ship_by_value()
-    return _spread(files).mapInArrow(_inventory_batches, INVENTORY_SCHEMA)
+    return _files(files).mapInArrow(_inventory_batches, INVENTORY_SCHEMA)
 
 
 def _check_batches(batches):
@@ -90,7 +92,7 @@ def _check_batches(batches):
 def check_files(files: DataFrame) -> DataFrame:
     """Status of every file: empty, not_fits, truncated, no_events, zero_rows or ok."""
     ship_by_value()
-    return _spread(files).mapInArrow(_check_batches, CHECK_SCHEMA)
+    return _files(files).mapInArrow(_check_batches, CHECK_SCHEMA)
 
 
 _EVENTS_ARROW = pa.schema(
@@ -170,7 +172,7 @@ def event_chunks(files: DataFrame, skip_bad: bool = True, chunk_bytes: int = 32
     Planning reads each file's headers once; a large file becomes many chunks, so no
     single file (however large a share of all rows it holds) is decoded by one task."""
     ship_by_value()
-    return _spread(files).mapInArrow(_planner(skip_bad, chunk_bytes), CHUNK_SCHEMA)
+    return _files(files).mapInArrow(_planner(skip_bad, chunk_bytes), CHUNK_SCHEMA)
 
 
 def scan_events(files: DataFrame, skip_bad: bool = True, chunk_bytes: int = 32 << 20) -> DataFrame:
