@@ -156,7 +156,7 @@ def bin_counts_wide(df: DataFrame, grid: Grid, axis: EnergyAxis) -> DataFrame:
 
 def position_counts_wide(df: DataFrame, grid: Grid, axis: EnergyAxis) -> DataFrame:
     """Counts per exact position, then coordinates rounded to the grid without merging, so
-    distinct positions in one cell stay separate rows (the reference weekly table)."""
+    distinct positions in one cell stay separate rows (the weekly export table)."""
     rows = exact_positions(df).select(*POSITION, in_range_bin("energy_mev", axis).alias("bin"))
     cols = [F.count_if(F.col("bin") == k).cast("long").alias(name) for k, name in enumerate(axis.column_names())]
     per_pos = rows.groupBy(*POSITION).agg(*cols)

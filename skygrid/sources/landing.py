@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("photon", "spacecraft")
 
-# Archive layout of the weekly files: names, folder URL and the staged CSV name.
+# Public archive layout of the weekly files: file names, the archive folder URL and the
+# name of the staged CSV; these must match the archive exactly.
 ARCHIVE_URL = "https://heasarc.gsfc.nasa.gov/FTP/fermi/data/lat/weekly"
 PHOTON_NAME = "lat_photon_weekly_w%03d_p305_v001.fits"
 SPACECRAFT_NAME = "lat_spacecraft_weekly_w%03d_p310_v001.fits"
