@@ -107,12 +107,14 @@ def dense(painted: DataFrame, canvas: Canvas, background=(0, 0, 0, 255)) -> Data
     )
 
 
-def marker_rings(markers: DataFrame, canvas: Canvas = Canvas()) -> DataFrame:
+def marker_rings(markers: DataFrame, canvas: Canvas = Canvas(), transpose: bool = False) -> DataFrame:
     """Pixels of a one-pixel ring around each marker, clipped to the canvas.
 
-    Centre ``(trunc(ra) + offset, trunc(dec + 90*s... ) + offset)`` at precision 0; a null
-    radius is ``cols // 20``.  A pixel at distance d is on the ring of radius r when
-    ``(2r-1)^2 <= 4 d^2 < (2r+1)^2``; r = 0 paints nothing.
+    The centre is row ``trunc(ra * s) + offset`` and column ``trunc((dec + 90) * s) + offset``;
+    a null radius is ``cols // 20``.  A pixel at distance d is on the ring of radius r when
+    ``(2r-1)^2 <= 4 d^2 < (2r+1)^2``; r = 0 paints nothing.  ``transpose`` swaps the centre's
+    row and column, which reproduces images drawn by tools that take (x, y) as (column, row)
+    while the rows hold RA.
     """
     s = float(canvas.scale)
     r = F.coalesce(F.col("radius_px"), F.lit(canvas.default_marker_radius))
@@ -122,6 +124,8 @@ def marker_rings(markers: DataFrame, canvas: Canvas = Canvas()) -> DataFrame:
         ((F.col("dec_deg") + 90.0) * s).try_cast("long").alias("_cc0"),
         r.alias("_r"),
     ).withColumn("_cc", F.col("_cc0") + canvas.offset)
+    if transpose:
+        m = m.select("marker_id", F.col("_cc").alias("_cr"), F.col("_cr").alias("_cc"), "_r")
     offs = F.sequence(-F.col("_r"), F.col("_r"))
     ring = (
         m.where(F.col("_r") > 0)

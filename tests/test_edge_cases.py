@@ -151,3 +151,11 @@ def test_uneven_axis_last_bin_runs_past_max(spark):
     assert got == {(3, 1), (0, 1)}
     assert axis.labels()[0] == "0.0-30.0 GeV"
     assert EnergyAxis().labels()[-1] == "390.0-400.0 GeV"
+
+
+def test_transposed_marker_matches_swapped_placement(spark):
+    markers = spark.createDataFrame([(1, 128.0, -45.0, 9)], "marker_id BIGINT, ra_deg DOUBLE, dec_deg DOUBLE, radius_px INT")
+    straight = {(r.px_row, r.px_col) for r in rs.marker_rings(markers, rs.Canvas(0)).collect()}
+    swapped = {(r.px_row, r.px_col) for r in rs.marker_rings(markers, rs.Canvas(0), transpose=True).collect()}
+    assert (131 + 9, 48) in straight
+    assert (48 + 9, 131) in swapped

@@ -44,3 +44,14 @@ def test_single_precision_values_read_as_their_text(spark, odd):
         s = staged[(r.path, r.row_in_file)]
         if s.ra_deg is not None and np.isfinite(s.ra_deg):
             assert s.ra_deg == float(repr(np.float32(r.ra_deg)).split("(")[1].rstrip(")"))
+
+
+def test_streaming_ingest_equals_batch_ingest_from_nothing(spark, odd):
+    from skygrid.streaming import jobs
+
+    streamed = jobs.streaming_fits_ingest(spark, odd)
+    out = f"{tempfile.mkdtemp(prefix='skygrid-ingest-test-')}/staged"
+    batch = landing.ingest(fits_files(spark, odd), spark.createDataFrame([], "source_file STRING"), out)
+    a = sorted(tuple(r) for r in streamed.collect())
+    b = sorted(tuple(r) for r in batch.collect())
+    assert a == b and len(a) > 0
