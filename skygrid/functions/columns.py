@@ -102,16 +102,9 @@ def float_text(c: str | Column) -> Column:
     )
 
 
-def float_via_text(c: str | Column) -> Column:
-    """The DOUBLE nearest the shortest decimal text of a FLOAT (float32 128.1 -> 128.1)."""
-    return col(c).cast("float").cast("string").cast("double")
-
-
 def week_of_path(path: str | Column) -> Column:
     """Week number from a path folder such as ``.../w0872/...`` (INT, null if absent)."""
     w = F.regexp_extract(col(path), r"/w(\d{4})/", 1)
     return F.when(w != "", w.cast("int"))
 
 
-def base_name(path: str | Column) -> Column:
-    return F.substring_index(col(path), "/", -1)

@@ -235,21 +235,3 @@ def decode_raw(rows: np.ndarray, code: str, offset: int, scale, zero, null):
     return vals, valid, code == "E" and scale is None and zero is None
 
 
-def decode_columns(buf: bytes, unit: Unit, names: list[str], start: int = 0, stop: int | None = None):
-    """Decode the named scalar columns (case ignored) of rows ``start..stop`` of a table.
-
-    Returns ``{name: (values float64 array, valid bool array, single_precision bool)}``.
-    ``value = raw * TSCAL + TZERO`` where given; an integer equal to TNULL is invalid (null).
-    """
-    cols = {c.name.upper(): c for c in table_columns(unit)}
-    stop = unit.n_rows if stop is None else min(stop, unit.n_rows)
-    count = max(0, stop - start)
-    base = unit.data_start + start * unit.row_bytes
-    rows = np.frombuffer(buf, dtype=np.uint8, count=count * unit.row_bytes, offset=base).reshape(count, unit.row_bytes) if count else np.zeros((0, unit.row_bytes), np.uint8)
-    out = {}
-    for name in names:
-        c = cols.get(name.upper())
-        if c is None:
-            raise KeyError(f"table has no column {name}")
-        out[name] = decode_raw(rows, c.code, c.offset, c.scale, c.zero, c.null)
-    return out

@@ -138,9 +138,6 @@ def duplicates(df: DataFrame) -> DataFrame:
     )
 
 
-QUARANTINE_RULES = ("null", "not_finite", "negative_energy", "ra_range", "dec_range")
-
-
 def quarantine_reason(ra: str = "ra_deg", dec: str = "dec_deg", energy: str = "energy_mev"):
     """The first rule a row breaks, or null for a usable row.
 

@@ -134,19 +134,6 @@ def _bin_is(k: int):
     return lambda x: x["b"] == F.lit(k)
 
 
-def counts_wide(long: DataFrame, axis: EnergyAxis, keys: list[str], prefix: str = "n_") -> DataFrame:
-    """Pivot long ``(keys..., bin, n)`` rows to one BIGINT column per bin (0 when empty).
-
-    Rows with a null bin only keep their keys present.  Conditional sums keep this a
-    single aggregate with one exchange (``pivot`` would add a second).
-    """
-    cols = [
-        F.coalesce(F.sum(F.when(F.col("bin") == k, F.col("n"))), F.lit(0)).cast("long").alias(name)
-        for k, name in enumerate(axis.column_names(prefix))
-    ]
-    return long.groupBy(*keys).agg(*cols)
-
-
 def bin_counts_wide(df: DataFrame, grid: Grid, axis: EnergyAxis) -> DataFrame:
     """Photons per cell, one count column per bin, straight from the events."""
     rows = binned(df, grid, axis)

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KINDS = ("photon", "spacecraft")
-
 # Public archive layout of the weekly files: file names, the archive folder URL and the
 # name of the staged CSV; these must match the archive exactly.
 ARCHIVE_URL = "https://heasarc.gsfc.nasa.gov/FTP/fermi/data/lat/weekly"
