@@ -88,3 +88,19 @@ def test_counts_store_csv_forms(spark):
         f.write("not,a,number\n")
     with pytest.raises(Exception):
         read_counts_store_csv(spark, path, EnergyAxis()).collect()
+
+
+def test_week_added_in_two_halves_equals_whole(spark, small):
+    from skygrid.operators import history as hist
+    from skygrid.operators import spectra as sp
+
+    events = photon_events(spark, small).where(F.col("week_id") == 865)
+    history = hist.history_long(count_store(spark, small), EnergyAxis())
+    whole = sp.cell_counts_long(events, Grid(), EnergyAxis(), keep_empty_cells=True)
+    halves = [
+        sp.cell_counts_long(events.where(F.col("event_id") % 2 == r), Grid(), EnergyAxis(), keep_empty_cells=True)
+        for r in (0, 1)
+    ]
+    one = hist.positive_bins(hist.merge_long(history, whole))
+    two = hist.positive_bins(hist.merge_long(hist.merge_long(history, halves[0]), halves[1]))
+    assert _rows(one) == _rows(two)
