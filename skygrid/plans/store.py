@@ -62,11 +62,14 @@ def _store_with_history(spark: SparkSession, tables_dir: str, job: str) -> Count
 
 
 def _export(spark: SparkSession, store: CountStore, week: int, week_long: DataFrame) -> None:
-    """The weekly and cumulative wide tables as labelled CSV, DEC then RA order."""
+    """The weekly and cumulative wide tables as labelled CSV, DEC then RA order.
+
+    The cumulative table pivots the per-week rows directly (the per-bin sums add the
+    weeks), so the totals take a single aggregate."""
     base = store.root
     weekly = hist.wide_with_degrees(hist.cells(week_long, AXIS), GRID, AXIS)
     export_wide_csv(weekly, f"{base}/exports/{export_name('weekly_counts', GRID, AXIS, week)}", AXIS)
-    total = hist.wide_with_degrees(hist.cells(store.totals(), AXIS), GRID, AXIS)
+    total = hist.wide_with_degrees(hist.cells(store.counts(), AXIS), GRID, AXIS)
     export_wide_csv(total, f"{base}/exports/{export_name('cumulative_counts', GRID, AXIS)}", AXIS)
 
 

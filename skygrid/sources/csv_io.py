@@ -29,7 +29,8 @@ def stage_events_csv(events: DataFrame, path: str) -> None:
 
     Float columns keep single precision so their text is the shortest float32 form;
     nulls are empty fields; NaN and infinities are written as ``NaN``, ``Infinity`` and
-    ``-Infinity``.  Only the weeks present in ``events`` are replaced.
+    ``-Infinity``.  Restaging replaces the folders of the weeks present in ``events``
+    (dynamic partition overwrite) and leaves every other week's folder as it is.
     """
     out = events.select(
         F.col("time_s").alias("TIME"),
@@ -78,8 +79,8 @@ def counts_store_schema(axis: EnergyAxis) -> T.StructType:
 
 
 def write_counts_store_csv(wide: DataFrame, path: str) -> None:
-    """Write wide stored rows as headerless CSV (the interchange form)."""
-    wide.write.mode("overwrite").option("header", False).csv(path)
+    """Write wide stored rows as headerless CSV (the interchange form) to a new path."""
+    wide.write.mode("errorifexists").option("header", False).csv(path)
 
 
 def read_counts_store_csv(spark: SparkSession, path: str, axis: EnergyAxis = EnergyAxis()) -> DataFrame:
@@ -117,14 +118,14 @@ def export_wide_csv(wide: DataFrame, path: str, axis: EnergyAxis, value_prefix:
     The sort is a range-partitioned global sort.  ``single_file`` concatenates the sorted
     partitions in order into one file; the export is bounded by the grid size (65,341
     cells at precision 0), and for fine grids ``single_file=False`` writes the sorted
-    parts side by side instead.
+    parts side by side instead.  An existing export is never replaced: the path must be new.
     """
     cols = axis.column_names(value_prefix)
     ordered = wide.select("ra", "dec", *cols).orderBy(F.col("dec").asc(), F.col("ra").asc())
     if single_file:
         ordered = ordered.coalesce(1)
     labelled = ordered.toDF("RA", "DEC", *axis.labels())
-    labelled.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    labelled.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
 
 
 def read_wide_csv(spark: SparkSession, path: str, axis: EnergyAxis, leading: int | None = None) -> DataFrame:

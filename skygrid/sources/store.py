@@ -1,19 +1,21 @@
-"""The cumulative count store: per-week counts in Parquet, partitioned by week.
+"""The cumulative count store: per-week counts in Parquet, copy-on-write.
 
 Layout under the store root (whose name carries the grid and energy axis)::
 
-    params/              one row: precision, grid mode, bin width, maximum energy
-    counts/week_id=W/    long rows (ra_ix, dec_ix, bin, n) of week W
-    ledger/week_id=W/    one row recording that week W is committed
+    params/                         one row: precision, grid mode, bin width, maximum energy
+    counts/week_id=W/version=V/     long rows (ra_ix, dec_ix, bin, n) of week W, version V
+    ledger/                         append-only rows (seq, week_id, version, kind)
 
-Adding a week writes only that week's partition (dynamic partition overwrite), then its
-ledger row.  A week whose ledger row exists is never added again; a week whose counts were
-written but whose ledger row was not (a stop in between) is simply rewritten, which
-replaces the partition, so reruns and restarts never count a week twice.  Cumulative
-totals are the sum over partitions and are computed when read, so the history is never
-rewritten in place and no job overwrites a path it is reading.
+Writing a week appends a new version folder and then a ledger row naming it; the ledger
+row is the commit.  Readers take, for every week, the version named by its latest ledger
+row, so a rewritten week replaces the old one without anything being deleted, and a
+version whose ledger row was never written (a stop in between) is simply never read.
+A week the ledger records is not added again, so reruns and restarts never count a week
+twice.  Cumulative totals are summed over the current versions when read, so no job
+overwrites a path it is reading.  Overwrite mode appends a reset row: weeks committed
+before it are no longer current.
 
-Imported history (the older wide store) is kept as the partition ``week_id = -1``.
+Imported history (the older wide store) is kept as week ``-1``.
 
 Plain Parquet has no transactions: one writer per store at a time.
 """
@@ -21,6 +23,8 @@ Plain Parquet has no transactions: one writer per store at a time.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +36,7 @@ from skygrid.params import EnergyAxis, Grid
 from skygrid.sources.tables import read_parquet_or_none
 
 HISTORY_WEEK = -1
+RESET = "reset"
 
 LONG_SCHEMA = T.StructType(
     [
@@ -40,8 +45,10 @@ LONG_SCHEMA = T.StructType(
         T.StructField("bin", T.IntegerType()),
         T.StructField("n", T.LongType()),
         T.StructField("week_id", T.IntegerType()),
+        T.StructField("version", T.StringType()),
     ]
 )
+LEDGER_SCHEMA = "seq BIGINT, week_id INT, version STRING, kind STRING, committed_at TIMESTAMP_NTZ"
 
 
 class StoreMismatch(ValueError):
@@ -58,7 +65,7 @@ class CountStore:
         self.root = root.rstrip("/")
         self.grid = grid
         self.axis = axis
-        self._weeks: set[int] | None = None
+        self._current: dict[int, str] | None = None
 
     @classmethod
     def under(cls, spark: SparkSession, base: str, grid: Grid = Grid(), axis: EnergyAxis = EnergyAxis()) -> "CountStore":
@@ -99,51 +106,63 @@ class CountStore:
         return self
 
     # -- ledger ------------------------------------------------------------------------
-    def recorded_weeks(self, refresh: bool = False) -> set[int]:
-        """Weeks the store has committed (a small metadata read, kept after the first one;
-        this object is the store's only writer)."""
-        if self._weeks is None or refresh:
+    def current_versions(self, refresh: bool = False) -> dict[int, str]:
+        """Week -> current version, from the ledger (a small metadata read, kept after the
+        first one; this object is the store's only writer)."""
+        if self._current is None or refresh:
             ledger = self._read(self.ledger_path)
-            self._weeks = set() if ledger is None else {int(r[0]) for r in ledger.select("week_id").distinct().collect()}
-        return set(self._weeks)
+            rows = [] if ledger is None else sorted(ledger.select("seq", "week_id", "version", "kind").collect())
+            current: dict[int, str] = {}
+            for r in rows:
+                if r.kind == RESET:
+                    current = {}
+                else:
+                    current[int(r.week_id)] = r.version
+            self._current = current
+        return dict(self._current)
 
-    def _record(self, weeks: list[int], kind: str) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(w, kind, now) for w in weeks]
-        if not rows:
+    def recorded_weeks(self, refresh: bool = False) -> set[int]:
+        """Weeks the store has committed."""
+        return set(self.current_versions(refresh))
+
+    def _record(self, entries: list[tuple[int | None, str | None, str]]) -> None:
+        """Append ledger rows ``(week_id, version, kind)`` in one small write."""
+        if not entries:
             return
-        self.recorded_weeks()
-        (
-            self.spark.createDataFrame(rows, "week_id INT, kind STRING, committed_at TIMESTAMP_NTZ")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("week_id")
-            .parquet(self.ledger_path)
-        )
-        self._weeks = (self._weeks or set()) | set(weeks)
+        current = self.current_versions()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        base = time.time_ns()
+        rows = [(base + i, w, v, k, now) for i, (w, v, k) in enumerate(entries)]
+        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        for w, v, k in entries:
+            if k == RESET:
+                current = {}
+            else:
+                current[int(w)] = v
+        self._current = current
 
     # -- writing -----------------------------------------------------------------------
-    def _write_partitions(self, long: DataFrame, mode: str = "dynamic") -> None:
-        out = long.select(*CELL, F.col("bin").cast("int").alias("bin"), F.col("n").cast("long").alias("n"),
-                          F.col("week_id").cast("int").alias("week_id"))
-        writer = out.write.mode("overwrite").partitionBy("week_id")
-        if mode == "dynamic":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.parquet(self.counts_path)
+    def _write_version(self, long_with_week: DataFrame) -> str:
+        """Append the rows as a new version of every week they hold; returns the version."""
+        version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        out = long_with_week.select(
+            *CELL, F.col("bin").cast("int").alias("bin"), F.col("n").cast("long").alias("n"),
+            F.col("week_id").cast("int").alias("week_id"), F.lit(version).alias("version"),
+        )
+        out.write.mode("append").partitionBy("week_id", "version").parquet(self.counts_path)
+        return version
 
     def write_week(self, week_id: int, long: DataFrame) -> None:
-        """Replace week ``week_id`` with ``long`` (ra_ix, dec_ix, bin, n) and record it."""
-        self._write_partitions(long.withColumn("week_id", F.lit(week_id)))
-        self._record([week_id], "week")
+        """Make ``long`` (ra_ix, dec_ix, bin, n) the current counts of week ``week_id``."""
+        version = self._write_version(long.withColumn("week_id", F.lit(week_id)))
+        self._record([(week_id, version, "week")])
 
     def write_weeks(self, long_with_week: DataFrame, weeks: list[int]) -> None:
-        """Replace the partitions of every week present in ``long_with_week`` in one job.
+        """Make the batch the current counts of every week in ``weeks``, in one job.
 
-        Weeks absent from the batch are untouched, so an empty batch deletes nothing."""
-        self._write_partitions(long_with_week)
-        self._record(weeks, "week")
+        Weeks absent from the batch are untouched, so an empty batch changes nothing."""
+        version = self._write_version(long_with_week)
+        self._record([(w, version, "week") for w in weeks])
 
     def add_week(self, week_id: int, long: DataFrame) -> bool:
         """Add a week unless the store already records it.  Returns whether it was added."""
@@ -153,31 +172,33 @@ class CountStore:
         return True
 
     def import_history(self, stored_wide: DataFrame) -> bool:
-        """Bring an older wide store in as the history partition (once)."""
+        """Bring an older wide store in as the history week (once)."""
         if HISTORY_WEEK in self.recorded_weeks():
             return False
-        self._write_partitions(history_long(stored_wide, self.axis, Grid(self.grid.precision)).withColumn("week_id", F.lit(HISTORY_WEEK)))
-        self._record([HISTORY_WEEK], "import")
+        long = history_long(stored_wide, self.axis, Grid(self.grid.precision))
+        version = self._write_version(long.withColumn("week_id", F.lit(HISTORY_WEEK)))
+        self._record([(HISTORY_WEEK, version, "import")])
         return True
 
     def replace_all(self, week_id: int, long: DataFrame) -> None:
-        """Discard every stored week and keep only this one (overwrite mode)."""
-        self._write_partitions(long.withColumn("week_id", F.lit(week_id)), mode="static")
-        ledger = self.spark.createDataFrame([], "week_id INT, kind STRING, committed_at TIMESTAMP_NTZ")
-        ledger.write.mode("overwrite").partitionBy("week_id").parquet(self.ledger_path)
-        self._weeks = set()
-        self._record([week_id], "replace")
+        """Overwrite mode: afterwards the store holds only this week (earlier weeks stop
+        being current; their files stay until an administrator removes them)."""
+        version = self._write_version(long.withColumn("week_id", F.lit(week_id)))
+        self._record([(None, None, RESET), (week_id, version, "replace")])
 
     # -- reading -----------------------------------------------------------------------
     def counts(self) -> DataFrame:
-        """Committed per-week long rows ``(ra_ix, dec_ix, bin, n, week_id)``.
+        """Current per-week long rows ``(ra_ix, dec_ix, bin, n, week_id)``.
 
-        Rows of a week whose ledger row is missing (an interrupted write) are left out."""
+        Only the version each week's latest ledger row names is read (partition pruning
+        on week and version)."""
+        current = self.current_versions()
         df = self._read(self.counts_path, LONG_SCHEMA)
-        if df is None:
-            return self.spark.createDataFrame([], LONG_SCHEMA)
-        weeks = sorted(self.recorded_weeks())
-        return df.where(F.col("week_id").isin(weeks)) if weeks else df.where(F.lit(False))
+        if df is None or not current:
+            return self.spark.createDataFrame([], LONG_SCHEMA).drop("version")
+        keys = [f"{w}/{v}" for w, v in sorted(current.items())]
+        picked = df.where(F.col("week_id").isin(sorted(current)) & F.concat_ws("/", "week_id", "version").isin(keys))
+        return picked.drop("version")
 
     def totals(self) -> DataFrame:
         """Cumulative long counts over every committed week, with presence rows."""

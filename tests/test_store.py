@@ -46,13 +46,17 @@ def test_backfill_resume_equals_single_pass_in_any_order(spark, small):
     assert stopped.recorded_weeks() == set(weeks)
 
 
-def test_uncommitted_week_is_invisible(spark, small):
+def test_uncommitted_version_is_invisible_and_nothing_is_deleted(spark, small):
     store = _fresh(spark)
     events = photon_events(spark, small)
-    store._write_partitions(week_counts(events, 866).withColumn("week_id", F.lit(866)))
-    assert store.counts().count() == 0
     store.write_week(866, week_counts(events, 866))
-    assert store.counts().count() > 0
+    committed = _rows(store.counts())
+    store._write_version(week_counts(events, 866).withColumn("n", F.col("n") * 100).withColumn("week_id", F.lit(866)))
+    assert _rows(store.counts()) == committed
+    reopened = CountStore.under(spark, store.root.rsplit("/", 1)[0], Grid(), EnergyAxis())
+    assert _rows(reopened.counts()) == committed
+    versions = spark.read.parquet(store.counts_path).select("version").distinct().count()
+    assert versions == 2
 
 
 def test_other_parameters_are_refused(spark):
