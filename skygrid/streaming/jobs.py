@@ -2,9 +2,10 @@
 
 Every job keeps its progress in a checkpoint folder, so a stopped query restarts where it
 left off: the file source's log says which input files were processed, and keyed state
-(counts, seen photons) lives in the state store.  Sinks are idempotent per micro-batch:
-each batch either overwrites a result snapshot or writes its own ``batch_id`` partition
-with dynamic overwrite, so a batch replayed after a failure replaces its earlier output.
+(counts, seen photons) lives in the state store.  Sinks only append and never delete:
+complete-mode results go to a new snapshot folder per micro-batch attempt, and readers
+take the newest finished one; row sinks append, and a micro-batch replayed after a
+failure only adds identical rows that the readers' deduplication removes.
 
 Nothing is dropped as late: there is no watermark, because the results are defined over
 every row that ever arrives.
@@ -12,6 +13,8 @@ every row that ever arrives.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from skygrid.params import EnergyAxis, Grid
 from skygrid.plans.landing import STAGED_COLUMNS, ingest
 from skygrid.plans.store import week_counts
 from skygrid.plans.workspace import run_dir
+from skygrid.sources.fits_source import filesystem_for
 from skygrid.sources.store import CountStore
 from skygrid.sources.tables import FITS_FILES, PHOTON_EVENTS, count_store, read_parquet_or_none
 from skygrid.streaming.sources import table_stream
@@ -36,22 +40,33 @@ def _run(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _overwrite_snapshot(path: str):
+def _snapshot(path: str):
+    """foreachBatch sink: the batch's complete result in a new folder per attempt."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     return write
 
 
-def _batch_partition(path: str, partition_cols: tuple[str, ...] = ()):
+def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest finished snapshot (one with Spark's ``_SUCCESS`` marker) under ``path``."""
+    from pyarrow import fs as pafs
+
+    filesystem, inner = filesystem_for(path)
+    infos = filesystem.get_file_info(pafs.FileSelector(inner, allow_not_found=True))
+    names = sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory and i.base_name.startswith("batch="))
+    for name in reversed(names):
+        if filesystem.get_file_info(f"{inner}/{name}/_SUCCESS").type == pafs.FileType.File:
+            return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{name}")
+    return spark.createDataFrame([], schema)
+
+
+def _append_rows(path: str, partition_cols: tuple[str, ...] = ()):
+    """foreachBatch sink: append the batch's rows, tagged with its batch id."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols, "batch_id")
-            .parquet(path)
-        )
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(*partition_cols, "batch_id").parquet(path)
 
     return write
 
@@ -69,8 +84,8 @@ def cell_counts_into(spark: SparkSession, tables_dir: str, base: str, max_files_
     it again with the same ``base`` continues from where it stopped."""
     stream = table_stream(spark, tables_dir, PHOTON_EVENTS, max_files_per_trigger).select(*ev.CORE)
     counts = running_cell_counts(stream)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_snapshot(f"{base}/counts")), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/counts")
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_snapshot(f"{base}/counts")), f"{base}/checkpoint")
+    return latest_snapshot(spark, f"{base}/counts", "ra_ix BIGINT, dec_ix BIGINT, bin INT, n BIGINT")
 
 
 def streaming_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +121,7 @@ def streaming_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_into(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The dedup query with its checkpoint and output under ``base`` (restartable)."""
     stream = table_stream(spark, tables_dir, PHOTON_EVENTS, max_files_per_trigger).select(*ev.PHOTON_KEY, *DEDUP_COLUMNS)
-    _run(first_copies(stream).writeStream.outputMode("update").foreachBatch(_batch_partition(f"{base}/emitted")),
+    _run(first_copies(stream).writeStream.outputMode("update").foreachBatch(_append_rows(f"{base}/emitted")),
          f"{base}/checkpoint")
     emitted = spark.read.parquet(f"{base}/emitted")
     picked = F.min_by(F.struct(*DEDUP_COLUMNS), "ingested_at").alias("_c")
@@ -132,10 +147,10 @@ def streaming_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     photons = stream.dropDuplicates(["window_week", *ev.PHOTON_KEY]).groupBy("window_week").agg(
         F.count(F.lit(1)).alias("n_photons")
     )
-    _run(rows.writeStream.outputMode("complete").foreachBatch(_overwrite_snapshot(f"{base}/rows")), f"{base}/ck_rows")
-    _run(photons.writeStream.outputMode("complete").foreachBatch(_overwrite_snapshot(f"{base}/photons")), f"{base}/ck_photons")
-    r = spark.read.parquet(f"{base}/rows")
-    p = spark.read.parquet(f"{base}/photons")
+    _run(rows.writeStream.outputMode("complete").foreachBatch(_snapshot(f"{base}/rows")), f"{base}/ck_rows")
+    _run(photons.writeStream.outputMode("complete").foreachBatch(_snapshot(f"{base}/photons")), f"{base}/ck_photons")
+    r = latest_snapshot(spark, f"{base}/rows", "window_week INT, n_rows BIGINT")
+    p = latest_snapshot(spark, f"{base}/photons", "window_week INT, n_photons BIGINT")
     return p.join(r, "window_week", "full_outer").select(
         F.col("window_week").cast("int").alias("window_week"),
         F.coalesce("n_photons", F.lit(0)).cast("long").alias("n_photons"),
@@ -149,13 +164,14 @@ def streaming_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_updater(store: CountStore, seen_path: str):
     """foreachBatch function: keep the batch's rows, then recount every week it touched.
 
-    Each batch's rows are written to ``seen/week_id=W/batch_id=N`` (replayed batches
-    overwrite their own partition).  Every touched week is then recounted from all of its
-    seen rows, so a later copy of a photon correctly replaces an earlier one, and the
-    week's store partition is replaced.  Totals stay exact across restarts."""
+    Each batch's rows are appended to ``seen/week_id=W/batch_id=N``.  Every touched week is
+    then recounted from all of its seen rows, each photon once from its latest copy, so a
+    later copy correctly replaces an earlier one and rows appended twice by a replayed
+    batch count once; the recount becomes the week's current version in the store.
+    Totals stay exact across restarts."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        _batch_partition(seen_path, ("week_id",))(batch, batch_id)
+        _append_rows(seen_path, ("week_id",))(batch, batch_id)
         weeks = sorted(int(r[0]) for r in batch.select("week_id").distinct().collect() if r[0] is not None)
         seen = read_parquet_or_none(batch.sparkSession, seen_path)
         for w in weeks:
