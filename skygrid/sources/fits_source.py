@@ -15,6 +15,8 @@ fail the read).
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -40,7 +42,7 @@ def filesystem_for(path: str):
         p = p[len("file:"):]
     if "://" in p:
         return pafs.FileSystem.from_uri(p)
-    return pafs.LocalFileSystem(), p
+    return pafs.LocalFileSystem(), os.path.abspath(p)
 
 
 class FileRange(InputPartition):
