@@ -83,12 +83,16 @@ STAGED_COLUMNS = ["week_id", "source_file", "row_in_file", "time_s", "ra_deg", "
 
 
 def decoded_rows(candidates: DataFrame) -> DataFrame:
-    """Decoded rows of candidate files with their staging outcome.
+    """Decoded rows of candidate files (path, content) with their staging outcome."""
+    return validated(fits_scan.scan_events(candidates, skip_bad=True))
+
+
+def validated(rows: DataFrame) -> DataFrame:
+    """Scanned event rows as staged columns, each with its quarantine reason or null.
 
     Single-precision values become the DOUBLE of their shortest decimal text; a row with a
     null or non-finite value among the four is quarantined with reason ``null`` or
     ``not_finite``."""
-    rows = fits_scan.scan_events(candidates, skip_bad=True)
     vals = [fits_scan.as_text_double(n, f"{n.split('_')[0]}_single").alias(n) for n in fits_scan.OUT_NAMES]
     out = rows.select(
         week_of_path("path").alias("week_id"), F.col("path").alias("source_file"), "row_in_file", *vals
@@ -128,6 +132,38 @@ def ingest(files: DataFrame, staged_sources: DataFrame, out_dir: str) -> DataFra
     return _read_staged(spark, out_dir)
 
 
+def ingest_from_storage(spark: SparkSession, landing: str, staged_sources: DataFrame, out_dir: str,
+                        split_bytes: int = 128 << 20) -> DataFrame:
+    """Stage landed photon files read straight from storage under ``landing``.
+
+    The pending files (photon ``.fits`` files not yet staged) are listed, a header-only
+    pass reports the unusable ones to ``out_dir_rejected``, and the rest are decoded in
+    byte-range splits by the FITS data source and staged as :func:`ingest` does."""
+    from skygrid.sources.fits_source import file_report, read_fits_events
+
+    listing = file_report(spark, landing)
+    already = staged_sources.select(F.col("source_file").alias("path"))
+    previous = _read_staged(spark, out_dir)
+    if previous is not None:
+        already = already.unionByName(previous.select(F.col("source_file").alias("path")))
+    pending = listing.where(F.col("path").contains("/photon/")).join(already.distinct(), "path", "left_anti")
+    pending.where(F.col("status") != "ok").write.mode("append").parquet(f"{out_dir.rstrip('/')}_rejected")
+    paths = [r.path for r in pending.where(F.col("status") == "ok").select("path").collect()]
+    if paths:
+        rows = read_fits_events(spark, "\n".join(paths), split_bytes=split_bytes)
+        decoded = validated(rows).withColumn(
+            "outcome", F.when(F.col("reason").isNull(), F.lit("staged")).otherwise(F.lit("quarantine"))
+        )
+        decoded.write.mode("append").partitionBy("outcome", "week_id").parquet(out_dir)
+    staged = _read_staged(spark, out_dir)
+    return staged if staged is not None else spark.createDataFrame([], STAGED_SCHEMA)
+
+
+STAGED_SCHEMA = (
+    "week_id INT, source_file STRING, row_in_file BIGINT, time_s DOUBLE, ra_deg DOUBLE, dec_deg DOUBLE, energy_mev DOUBLE"
+)
+
+
 def _read_staged(spark: SparkSession, out_dir: str) -> DataFrame | None:
     df = read_parquet_or_none(spark, out_dir)
     if df is None:

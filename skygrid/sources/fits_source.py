@@ -8,9 +8,10 @@ itself (reading header blocks and seeking past data), finds the last EVENTS tabl
 decodes only the rows whose first byte lies in its range.  So a large file is read by many
 tasks in parallel and no file content passes through the driver.
 
-Options: ``path`` (a file or a folder, searched recursively for ``*.fits``), ``splitBytes``
-(default 128 MiB), ``skipBad`` (``true``: unreadable files give no rows; ``false``: they
-fail the read).
+Options: ``path`` (files or folders, several separated by newlines; folders are searched
+recursively for ``*.fits``), ``splitBytes`` (default 128 MiB), ``skipBad`` (``true``:
+unreadable files give no rows; ``false``: they fail the read), ``report`` (``status``: one
+row per file with its status and event count, from the headers alone).
 """
 
 from __future__ import annotations
@@ -94,29 +95,44 @@ def file_status(f, size: int) -> tuple[str, fits.Unit | None]:
     return "ok", unit
 
 
-class FitsEventsReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.path = options["path"]
-        self.split = int(options.get("splitBytes", 128 << 20))
-        self.skip_bad = str(options.get("skipBad", "true")).lower() == "true"
+STATUS_SCHEMA = "path STRING, status STRING, n_events BIGINT"
 
-    def partitions(self):
-        from pyarrow import fs as pafs
 
-        filesystem, root = filesystem_for(self.path)
+def list_files(path: str) -> list[tuple[str, int]]:
+    """(path, size) of every ``*.fits`` file under each newline-separated entry of ``path``."""
+    from pyarrow import fs as pafs
+
+    out = []
+    for entry in [p for p in path.split("\n") if p]:
+        filesystem, root = filesystem_for(entry)
         info = filesystem.get_file_info(root)
         if info.type == pafs.FileType.Directory:
             infos = [i for i in filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
                      if i.type == pafs.FileType.File and i.path.endswith(".fits")]
-        else:
+        elif info.type == pafs.FileType.File:
             infos = [info]
+        else:
+            infos = []
+        remote = "://" in entry and entry.endswith(root)
+        prefix = entry[: len(entry) - len(root)] if remote else ""
+        out.extend((prefix + i.path, i.size or 0) for i in infos)
+    return sorted(set(out))
+
+
+class FitsEventsReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.path = options["path"]
+        self.split = int(options.get("splitBytes", 128 << 20))
+        self.skip_bad = str(options.get("skipBad", "true")).lower() == "true"
+        self.report = options.get("report", "rows")
+
+    def partitions(self):
         parts = []
-        prefix = self.path[: len(self.path) - len(root)] if self.path.endswith(root) else ""
-        for i in sorted(infos, key=lambda x: x.path):
-            full = prefix + i.path
-            size = i.size or 0
-            starts = range(0, max(size, 1), self.split)
-            for s in starts:
+        for full, size in list_files(self.path):
+            if self.report == "status":
+                parts.append(FileRange(full, 0, size, size))
+                continue
+            for s in range(0, max(size, 1), self.split):
                 parts.append(FileRange(full, s, min(size, s + self.split), size))
         return parts
 
@@ -124,6 +140,9 @@ class FitsEventsReader(DataSourceReader):
         filesystem, p = filesystem_for(partition.path)
         with filesystem.open_input_file(p) as f:
             status, unit = file_status(f, partition.size)
+            if self.report == "status":
+                yield (partition.path, status, unit.n_rows if status == "ok" else None)
+                return
             if status != "ok":
                 if status != "zero_rows" and not self.skip_bad and partition.start == 0:
                     raise ValueError(f"{partition.path}: {status}")
@@ -157,7 +176,7 @@ class FitsEventsSource(DataSource):
         return "fits_events"
 
     def schema(self) -> str:
-        return SCHEMA
+        return STATUS_SCHEMA if self.options.get("report") == "status" else SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
         return FitsEventsReader(self.options)
@@ -169,6 +188,13 @@ def register(spark) -> None:
     spark.dataSource.register(FitsEventsSource)
 
 
+def file_report(spark, path: str):
+    """One row per ``*.fits`` file under ``path``: its status (empty, not_fits, truncated,
+    no_events, zero_rows, ok) and event count, read from the headers only."""
+    register(spark)
+    return spark.read.format("fits_events").option("path", path).option("report", "status").load()
+
+
 def read_fits_events(spark, path: str, split_bytes: int = 128 << 20, skip_bad: bool = True):
     """Photon rows of every ``*.fits`` file under ``path`` (see the module notes)."""
     register(spark)

@@ -38,3 +38,26 @@ def test_unreadable_file_fails_without_skip(spark):
     assert read_fits_events(spark, folder).count() == 0
     with pytest.raises(Exception):
         read_fits_events(spark, folder, skip_bad=False).collect()
+
+
+def test_status_report_and_ingest_from_storage(spark):
+    from skygrid.plans.landing import ingest_from_storage
+    from skygrid.sources.fits_source import file_report
+
+    folder = tempfile.mkdtemp(prefix="skygrid-fits-source-")
+    rows = [(float(i), 10.0, 20.0, 500.0) for i in range(40)] + [(1.0, float("nan"), 0.0, 1.0)]
+    good = _write(folder, "photon/w0872/good.fits", plain(rows))
+    _write(folder, "photon/w0872/empty.fits", b"")
+    _write(folder, "photon/w0873/cut.fits", plain(rows)[:3000])
+    report = {r.path: (r.status, r.n_events) for r in file_report(spark, folder).collect()}
+    assert report[good] == ("ok", 41)
+    assert sorted(s for s, _ in report.values()) == ["empty", "ok", "truncated"]
+    out = f"{tempfile.mkdtemp(prefix='skygrid-storage-ingest-')}/staged"
+    none = spark.createDataFrame([], "source_file STRING")
+    staged = ingest_from_storage(spark, folder, none, out, split_bytes=3000)
+    assert staged.count() == 40
+    assert {r.week_id for r in staged.collect()} == {872}
+    again = ingest_from_storage(spark, folder, none, out)
+    assert again.count() == 40
+    rejected = {r.status for r in spark.read.parquet(f"{out}_rejected").collect()}
+    assert rejected == {"empty", "truncated"}
