@@ -73,21 +73,39 @@ def splat(coloured: DataFrame, canvas: Canvas = Canvas(), radius: int = 1) -> Da
 
     ``coloured`` has ``ra_ix, dec_ix, px_row, px_col`` and the RGBA channels.  Where cells
     overlap, the cell last in ascending (dec_ix, ra_ix) wins, even if it is black.
+
+    With the rectangular projection only cells within ``radius`` of the canvas reach it,
+    so their indices are bounded by the canvas size: the paint order packs into one BIGINT
+    (dec major, RA minor) and the colour into another, and ``max_by`` of two BIGINTs runs
+    as a hash aggregate.  A cell outside those bounds that still lands on the canvas
+    (possible with other projections) fails the job rather than being mis-ordered.
     """
     offs = F.sequence(F.lit(-radius), F.lit(radius - 1))
+    span = canvas.rows + 2 * radius + 2 * canvas.offset + 1
+    bounded = F.col("ra_ix").between(-span, 3 * span) & F.col("dec_ix").between(-span, 3 * span)
+    packed = (F.col("dec_ix") + F.lit(span)) * F.lit(4 * span) + (F.col("ra_ix") + F.lit(span))
+    order = F.when(bounded, packed).otherwise(
+        F.raise_error(F.lit("a cell far outside the canvas reached it; paint order would be ambiguous"))
+    )
+    colour = (
+        F.col("red").cast("long") * F.lit(1 << 24) + F.col("green").cast("long") * F.lit(1 << 16)
+        + F.col("blue").cast("long") * F.lit(1 << 8) + F.col("alpha").cast("long")
+    )
     blocks = (
         coloured.withColumn("_dr", F.explode(offs))
         .withColumn("_dc", F.explode(offs))
         .select(
             (F.col("px_row") + F.col("_dr")).cast("int").alias("px_row"),
             (F.col("px_col") + F.col("_dc")).cast("int").alias("px_col"),
-            F.struct(*RGBA).alias("_rgba"),
-            F.struct("dec_ix", "ra_ix").alias("_order"),
+            colour.alias("_rgba"),
+            order.alias("_order"),
         )
         .where(inside(canvas))
     )
-    return blocks.groupBy(*PIXEL).agg(F.max_by("_rgba", "_order").alias("_rgba")).select(
-        *PIXEL, *[F.col(f"_rgba.{c}").cast("int").alias(c) for c in RGBA]
+    painted = blocks.groupBy(*PIXEL).agg(F.max_by("_rgba", "_order").alias("_rgba"))
+    return painted.select(
+        *PIXEL,
+        *[(F.shiftright(F.col("_rgba"), shift) % 256).cast("int").alias(c) for c, shift in zip(RGBA, (24, 16, 8, 0))],
     )
 
 

@@ -59,3 +59,9 @@ def test_store_totals_read_committed_partitions(spark, small):
     df = store.cumulative_counts(spark, small)
     plan = _plan(df)
     assert "Python" not in plan
+
+
+def test_painting_is_a_hash_aggregate(spark, small):
+    plan = _plan(image.raster_splat(spark, small))
+    assert "SortAggregate" not in plan
+    assert "max_by" in plan
