@@ -144,6 +144,7 @@ def energy_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     rows = ev.valid(_core(spark, tables_dir)).select(sp.in_range_bin("energy_mev", AXIS).alias("bin"))
     per_bin = rows.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("n_rows"))
+    # per_bin has at most one row per bin of the axis, so broadcasting it is bounded.
     return labelled.join(F.broadcast(per_bin), "bin", "left").select(
         "bin", "label", "lo_mev", "hi_mev", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
     )

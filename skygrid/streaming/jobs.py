@@ -205,14 +205,18 @@ def streaming_fits_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each micro-batch runs the batch ingest on its files; a file already staged by an
     earlier (possibly replayed) batch is skipped, so every file is staged once."""
-    base = run_dir(spark, "stream_ingest")
+    return fits_ingest_into(spark, tables_dir, run_dir(spark, "stream_ingest"))
+
+
+def fits_ingest_into(spark: SparkSession, tables_dir: str, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw-file ingest query with its checkpoint and staged table under ``base``."""
     out = f"{base}/staged"
     empty_staged = spark.createDataFrame([], "source_file STRING")
 
     def batch_ingest(batch: DataFrame, batch_id: int) -> None:
         ingest(batch, empty_staged, out)
 
-    files = table_stream(spark, tables_dir, FITS_FILES)
+    files = table_stream(spark, tables_dir, FITS_FILES, max_files_per_trigger)
     _run(files.writeStream.foreachBatch(batch_ingest), f"{base}/checkpoint")
     staged = read_parquet_or_none(spark, out)
     if staged is None:

@@ -46,3 +46,17 @@ def test_dedup_resume_after_stop(spark, odd):
     rest.write.mode("append").parquet(f"{root}/photon_events.parquet")
     out = jobs.dedup_into(spark, root, base, max_files_per_trigger=1)
     assert diff(spark_result(out), duckdb_result(odd, jobs.STREAMING_EVENT_DEDUP_SQL)) is None
+
+
+def test_fits_ingest_restart_stages_each_file_once(spark, odd):
+    root = tempfile.mkdtemp(prefix="skygrid-stream-test-")
+    files = spark.read.parquet(f"{odd}/fits_files.parquet")
+    files.where(F.col("path").contains("w0872")).write.parquet(f"{root}/fits_files.parquet")
+    base = tempfile.mkdtemp(prefix="skygrid-stream-run-")
+    first = jobs.fits_ingest_into(spark, root, base).count()
+    files.where(~F.col("path").contains("w0872")).write.mode("append").parquet(f"{root}/fits_files.parquet")
+    jobs.fits_ingest_into(spark, root, base)
+    again = jobs.fits_ingest_into(spark, root, base)
+    full = jobs.streaming_fits_ingest(spark, odd)
+    assert 0 < first < again.count() == full.count()
+    assert again.select("source_file", "row_in_file").distinct().count() == again.count()
