@@ -16,14 +16,13 @@ row per file with its status and event count, from the headers alone).
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from skygrid.functions import fits
 from skygrid.functions.shipping import ship_by_value
+from skygrid.sources.files import filesystem_for
 
 SCHEMA = (
     "path STRING, row_in_file BIGINT, time_s DOUBLE, ra_deg DOUBLE, dec_deg DOUBLE, energy_mev DOUBLE, "
@@ -34,18 +33,6 @@ NAMES = ("time_s", "ra_deg", "dec_deg", "energy_mev")
 _ORDER = ["path", "row_in_file", *NAMES, *[f"{n.split('_')[0]}_single" for n in NAMES]]
 
 
-def filesystem_for(path: str):
-    """(pyarrow filesystem, path inside it) for a local path, a file: URI or a remote URI."""
-    from pyarrow import fs as pafs
-
-    p = path.replace("s3a://", "s3://", 1) if path.startswith("s3a://") else path
-    if p.startswith("file:"):
-        p = p[len("file:"):]
-    if "://" in p:
-        return pafs.FileSystem.from_uri(p)
-    return pafs.LocalFileSystem(), os.path.abspath(p)
-
-
 class FileRange(InputPartition):
     def __init__(self, path: str, start: int, end: int, size: int):
         super().__init__((path, start, end))

@@ -2,12 +2,13 @@
 
 Layout under the store root (whose name carries the grid and energy axis)::
 
-    params/                         one row: precision, grid mode, bin width, maximum energy
+    _params.json                    precision, grid mode, bin width, maximum energy
     counts/week_id=W/version=V/     long rows (ra_ix, dec_ix, bin, n) of week W, version V
-    ledger/                         append-only rows (seq, week_id, version, kind)
+    _ledger/<seq>.json              one small commit file per change: (week_id, version, kind)
 
-Writing a week appends a new version folder and then a ledger row naming it; the ledger
-row is the commit.  Readers take, for every week, the version named by its latest ledger
+Writing a week appends a new version folder (a Spark job) and then a commit file naming
+it, written by the driver; the commit file is the commit.  A commit file that cannot be
+read whole (a stop while writing it) does not count.  Readers take, for every week, the version named by its latest ledger
 row, so a rewritten week replaces the old one without anything being deleted, and a
 version whose ledger row was never written (a stop in between) is simply never read.
 A week the ledger records is not added again, so reruns and restarts never count a week
@@ -23,6 +24,7 @@ Plain Parquet has no transactions: one writer per store at a time.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 
@@ -33,6 +35,7 @@ from pyspark.sql import types as T
 from skygrid.operators.history import history_long, merge_long, positive_bins
 from skygrid.operators.spectra import CELL
 from skygrid.params import EnergyAxis, Grid
+from skygrid.sources.files import list_names, read_small, write_small
 from skygrid.sources.tables import read_parquet_or_none
 
 HISTORY_WEEK = -1
@@ -48,7 +51,6 @@ LONG_SCHEMA = T.StructType(
         T.StructField("version", T.StringType()),
     ]
 )
-LEDGER_SCHEMA = "seq BIGINT, week_id INT, version STRING, kind STRING, committed_at TIMESTAMP_NTZ"
 
 
 class StoreMismatch(ValueError):
@@ -79,30 +81,29 @@ class CountStore:
 
     @property
     def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
+        return f"{self.root}/_ledger"
 
     @property
     def params_path(self) -> str:
-        return f"{self.root}/params"
+        return f"{self.root}/_params.json"
 
     def _read(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
         return read_parquet_or_none(self.spark, path, schema)
 
     # -- parameters --------------------------------------------------------------------
-    def _params_row(self) -> tuple:
-        return (self.grid.precision, self.grid.mode, self.axis.width_mev, self.axis.max_mev)
+    def _params(self) -> dict:
+        return {"precision": self.grid.precision, "grid_mode": self.grid.mode,
+                "bin_width_mev": self.axis.width_mev, "max_energy_mev": self.axis.max_mev}
 
     def open(self) -> "CountStore":
         """Create the store, or check that an existing one has the same parameters."""
-        existing = self._read(self.params_path)
+        existing = read_small(self.params_path)
         if existing is None:
-            self.spark.createDataFrame(
-                [self._params_row()], "precision INT, grid_mode STRING, bin_width_mev INT, max_energy_mev INT"
-            ).coalesce(1).write.mode("errorifexists").parquet(self.params_path)
+            write_small(self.params_path, json.dumps(self._params(), sort_keys=True).encode())
             return self
-        rows = [tuple(r) for r in existing.collect()]
-        if rows != [self._params_row()]:
-            raise StoreMismatch(f"store {self.root} holds {rows}, not {self._params_row()}")
+        held = json.loads(existing)
+        if held != self._params():
+            raise StoreMismatch(f"store {self.root} holds {held}, not {self._params()}")
         return self
 
     # -- ledger ------------------------------------------------------------------------
@@ -110,14 +111,19 @@ class CountStore:
         """Week -> current version, from the ledger (a small metadata read, kept after the
         first one; this object is the store's only writer)."""
         if self._current is None or refresh:
-            ledger = self._read(self.ledger_path)
-            rows = [] if ledger is None else sorted(ledger.select("seq", "week_id", "version", "kind").collect())
             current: dict[int, str] = {}
-            for r in rows:
-                if r.kind == RESET:
-                    current = {}
-                else:
-                    current[int(r.week_id)] = r.version
+            for name in list_names(self.ledger_path):
+                if not name.endswith(".json"):
+                    continue
+                try:
+                    entries = json.loads(read_small(f"{self.ledger_path}/{name}") or b"")
+                except ValueError:
+                    continue
+                for e in entries:
+                    if e["kind"] == RESET:
+                        current = {}
+                    else:
+                        current[int(e["week_id"])] = e["version"]
             self._current = current
         return dict(self._current)
 
@@ -126,14 +132,14 @@ class CountStore:
         return set(self.current_versions(refresh))
 
     def _record(self, entries: list[tuple[int | None, str | None, str]]) -> None:
-        """Append ledger rows ``(week_id, version, kind)`` in one small write."""
+        """Commit ledger entries ``(week_id, version, kind)`` as one new commit file."""
         if not entries:
             return
         current = self.current_versions()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        base = time.time_ns()
-        rows = [(base + i, w, v, k, now) for i, (w, v, k) in enumerate(entries)]
-        self.spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
+        body = [{"week_id": w, "version": v, "kind": k, "committed_at": now} for w, v, k in entries]
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+        write_small(f"{self.ledger_path}/{name}", json.dumps(body).encode())
         for w, v, k in entries:
             if k == RESET:
                 current = {}

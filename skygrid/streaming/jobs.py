@@ -25,7 +25,7 @@ from skygrid.params import EnergyAxis, Grid
 from skygrid.plans.landing import STAGED_COLUMNS, ingest
 from skygrid.plans.store import week_counts
 from skygrid.plans.workspace import run_dir
-from skygrid.sources.fits_source import filesystem_for
+from skygrid.sources.files import filesystem_for
 from skygrid.sources.store import CountStore
 from skygrid.sources.tables import FITS_FILES, PHOTON_EVENTS, count_store, read_parquet_or_none
 from skygrid.streaming.sources import table_stream

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skygrid.sources.fits_source import filesystem_for
+from skygrid.sources.files import filesystem_for
 from skygrid.sources.tables import load, table_path
 
 

@@ -108,3 +108,13 @@ def test_week_added_in_two_halves_equals_whole(spark, small):
     one = hist.positive_bins(hist.merge_long(history, whole))
     two = hist.positive_bins(hist.merge_long(hist.merge_long(history, halves[0]), halves[1]))
     assert _rows(one) == _rows(two)
+
+
+def test_half_written_commit_file_does_not_count(spark, small):
+    store = _fresh(spark)
+    events = photon_events(spark, small)
+    store.write_week(867, week_counts(events, 867))
+    with open(f"{store.ledger_path}/99999999999999999999-cut.json", "w") as f:
+        f.write('[{"week_id": 868, "version": "x", "ki')
+    reopened = CountStore.under(spark, store.root.rsplit("/", 1)[0], Grid(), EnergyAxis())
+    assert reopened.recorded_weeks() == {867}
