@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skygrid.operators.spectra import CELL
 
 PIXEL = ["px_row", "px_col"]
 RGBA = ["red", "green", "blue", "alpha"]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from skygrid.functions.columns import (
     cell_degrees,
     cell_index,
-    energy_bin,
     float_text,
     in_range_bin,
     no_negative_zero,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skygrid.functions.columns import in_range_bin
 from skygrid.operators import events as ev
 from skygrid.operators import spectra as sp
 from skygrid.params import EnergyAxis, Grid
@@ -120,7 +121,7 @@ FROM photon_events WHERE week_id = {WEEK} AND {_FINITE_ALL} GROUP BY 1, 2
 def all_sky_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct photons per 10 GeV bin over all weeks, all 40 bins present."""
     photons = ev.valid_latest(photon_events(spark, tables_dir).select(*ev.PHOTON_KEY, "ingested_at", "week_id", *ev.CORE))
-    long = photons.select(sp.in_range_bin("energy_mev", AXIS).alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    long = photons.select(in_range_bin("energy_mev", AXIS).alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     return sp.spectrum(long, AXIS)
 
 
@@ -142,7 +143,7 @@ def energy_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("bin") * float(AXIS.width_mev)).alias("lo_mev"),
         ((F.col("bin") + 1) * float(AXIS.width_mev)).alias("hi_mev"),
     )
-    rows = ev.valid(_core(spark, tables_dir)).select(sp.in_range_bin("energy_mev", AXIS).alias("bin"))
+    rows = ev.valid(_core(spark, tables_dir)).select(in_range_bin("energy_mev", AXIS).alias("bin"))
     per_bin = rows.where(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("n_rows"))
     # per_bin has at most one row per bin of the axis, so broadcasting it is bounded.
     return labelled.join(F.broadcast(per_bin), "bin", "left").select(

@@ -18,7 +18,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.functions.columns import energy_bin, in_range_bin
 from skygrid.operators import events as ev
 from skygrid.operators import spectra as sp
 from skygrid.params import EnergyAxis, Grid

@@ -1,8 +1,6 @@
 """Builds FITS files for tests by packing cards and rows directly (independent of the
 reader under test).  All files are made up for the tests."""
 
-import struct
-
 import numpy as np
 
 

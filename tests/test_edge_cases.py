@@ -3,6 +3,7 @@ cumulative counts, colours, pixels and painting order."""
 
 from pyspark.sql import functions as F
 
+from skygrid.functions import columns as cols
 from skygrid.operators import bands as bd
 from skygrid.operators import history as hist
 from skygrid.operators import raster as rs
@@ -24,8 +25,8 @@ def test_truncate_and_nearest_cells(spark):
         r.event_id: ((r.t_ra, r.t_dec), (r.n_ra, r.n_dec))
         for r in ev.select(
             "event_id",
-            sp.cell_index("ra_deg", TRUNC).alias("t_ra"), sp.cell_index("dec_deg", TRUNC).alias("t_dec"),
-            sp.cell_index("ra_deg", NEAREST).alias("n_ra"), sp.cell_index("dec_deg", NEAREST).alias("n_dec"),
+            cols.cell_index("ra_deg", TRUNC).alias("t_ra"), cols.cell_index("dec_deg", TRUNC).alias("t_dec"),
+            cols.cell_index("ra_deg", NEAREST).alias("n_ra"), cols.cell_index("dec_deg", NEAREST).alias("n_dec"),
         ).collect()
     }
     assert got[3] == ((10, 20), (10, 20))
@@ -39,7 +40,7 @@ def test_truncate_and_nearest_cells(spark):
 def test_energy_bins_and_range(spark):
     ev = edge_events(spark)
     bins = {r.event_id: (r.b, r.rb) for r in ev.select(
-        "event_id", sp.energy_bin("energy_mev", AXIS).alias("b"), sp.in_range_bin("energy_mev", AXIS).alias("rb")).collect()}
+        "event_id", cols.energy_bin("energy_mev", AXIS).alias("b"), cols.in_range_bin("energy_mev", AXIS).alias("rb")).collect()}
     assert bins[3] == (1, 1)
     assert bins[4] == (0, 0)
     assert bins[6] == (7, 7)
