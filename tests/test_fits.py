@@ -53,6 +53,7 @@ def test_awkward_file(spark):
     assert inv[0].columns == [] and inv[0].n_rows == 0
 
 
+# Broken files (empty, an HTML page, cut short, no events, no rows), made up for the test.
 @pytest.mark.parametrize(
     "buf,status",
     [

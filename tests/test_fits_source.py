@@ -22,6 +22,7 @@ def test_split_reads_every_row_once(spark):
     rows = [(float(i), float(i % 360), float(i % 90 - 45), float(i * 7)) for i in range(3000)]
     _write(folder, "w0872/a.fits", plain(rows))
     _write(folder, "w0872/b.fits", plain(rows[:10]))
+    # Broken and unrelated files, made up for the test.
     _write(folder, "w0873/html.fits", b"<html>made up error page</html>")
     _write(folder, "w0873/notes.txt", b"not an event file")
     df = read_fits_events(spark, folder, split_bytes=8000)
@@ -34,7 +35,7 @@ def test_split_reads_every_row_once(spark):
 
 def test_unreadable_file_fails_without_skip(spark):
     folder = tempfile.mkdtemp(prefix="skygrid-fits-source-")
-    _write(folder, "x.fits", primary()[:1000])
+    _write(folder, "x.fits", primary()[:1000])  # a truncated header, made up for the test
     assert read_fits_events(spark, folder).count() == 0
     with pytest.raises(Exception):
         read_fits_events(spark, folder, skip_bad=False).collect()
@@ -47,6 +48,7 @@ def test_status_report_and_ingest_from_storage(spark):
     folder = tempfile.mkdtemp(prefix="skygrid-fits-source-")
     rows = [(float(i), 10.0, 20.0, 500.0) for i in range(40)] + [(1.0, float("nan"), 0.0, 1.0)]
     good = _write(folder, "photon/w0872/good.fits", plain(rows))
+    # An empty and a truncated landing, made up for the test.
     _write(folder, "photon/w0872/empty.fits", b"")
     _write(folder, "photon/w0873/cut.fits", plain(rows)[:3000])
     report = {r.path: (r.status, r.n_events) for r in file_report(spark, folder).collect()}

@@ -88,6 +88,7 @@ def test_counts_store_csv_forms(spark):
     r = read_counts_store_csv(spark, path, EnergyAxis()).collect()[0]
     assert (r.ra, r.dec, r.n_00, r.n_01, r.n_02) == (10.0, 0.0, 3, None, 16777216)
     assert str(r.dec) == "0.0"
+    # A deliberately malformed store line, made up for the test.
     with open(f"{path}/part.csv", "w") as f:
         f.write("not,a,number\n")
     with pytest.raises(Exception):
@@ -114,6 +115,7 @@ def test_half_written_commit_file_does_not_count(spark, small):
     store = _fresh(spark)
     events = photon_events(spark, small)
     store.write_week(867, week_counts(events, 867))
+    # A commit file cut off mid-write, made up for the test.
     with open(f"{store.ledger_path}/99999999999999999999-cut.json", "w") as f:
         f.write('[{"week_id": 868, "version": "x", "ki')
     reopened = CountStore.under(spark, store.root.rsplit("/", 1)[0], Grid(), EnergyAxis())
