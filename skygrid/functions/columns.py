@@ -87,19 +87,18 @@ def float_text(c: str | Column) -> Column:
     positional notation with at least one digit after the point (``104.69273``,
     ``10000.0``, ``0.0005``).
 
-    Spark's FLOAT to STRING cast already gives the shortest digits; only its scientific
-    form (below 1e-3 and from 1e7) is rewritten positionally through DECIMAL.
+    Spark's FLOAT to STRING cast gives the digits; its scientific form (below 1e-3 and from
+    1e7) is rewritten positionally by moving the point, so no precision is lost at any
+    magnitude.
     """
     s = col(c).cast("string")
-    as_dec = s.try_cast("decimal(38,30)").cast("string")
-    trimmed = F.regexp_replace(as_dec, r"0+$", "")
-    positional = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    big = F.concat(s.try_cast("decimal(38,0)").cast("string"), F.lit(".0"))
-    return (
-        F.when(~s.contains("E"), s)
-        .when(F.abs(col(c)) >= F.lit(1e7), big)
-        .otherwise(positional)
-    )
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(s, pattern, 1)
+    digits = F.concat(F.regexp_extract(s, pattern, 2), F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", ""))
+    exp = F.regexp_extract(s, pattern, 4).cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(sign, F.rpad(digits, exp + 1, F.lit("0")), F.lit(".0"))
+    return F.when(~s.contains("E"), s).when(exp < 0, small).otherwise(whole)
 
 
 def week_of_path(path: str | Column) -> Column:

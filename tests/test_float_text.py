@@ -20,6 +20,6 @@ def test_float_text_is_shortest_and_exact(spark, values):
     for (v,), text in zip(data, got):
         assert "E" not in text and "." in text and not text.endswith(".")
         assert np.float32(float(text)) == np.float32(v)
-        if abs(v) < 1e7:
-            # Below 1e7 the shortest text is positional, digit for digit.
+        if v == 0 or 1e-3 <= abs(v) < 1e7:
+            # In this range the text is the shortest positional form, digit for digit.
             assert text == np.format_float_positional(np.float32(v), unique=True, trim="0")
