@@ -3,10 +3,12 @@ and byte access to Arrow text columns."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ def ship(spark: SparkSession) -> None:
     ship_by_value()
 
 
+def share(spark: SparkSession, value) -> Broadcast:
+    """Broadcast an object of this package's classes; tasks read it with ``shared``."""
+    ship(spark)
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def shared(value: Broadcast):
+    return pickle.loads(value.value)
+
+
 def column_bytes(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(all bytes, offsets) of a string or binary column; nulls count as empty."""
     if isinstance(col, pa.ChunkedArray):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import column_bytes, id_remainder, ship
+from skygrid.llm.common import column_bytes, id_remainder, share, shared, ship
 from skygrid.sources.tables import load
 
 ORDER = 3
@@ -168,11 +168,10 @@ def predict(docs: DataFrame, model: Model | None) -> DataFrame:
     if model is None:
         return rows.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     spark = docs.sparkSession
-    ship(spark)
-    shared = spark.sparkContext.broadcast(model)
+    sent = share(spark, model)
 
     def score(batches):
-        m = shared.value
+        m = shared(sent)
         names = np.array(m.languages, object)
         for batch in batches:
             bits = m.bits(*column_bytes(batch.column("text")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import id_remainder, saved, ship, text_key
+from skygrid.llm.common import id_remainder, saved, share, shared, ship, text_key
 from skygrid.llm.gru import VOCABULARY, Gru
 from skygrid.sources.tables import load
 
@@ -70,12 +70,12 @@ def _train(docs: DataFrame, place: dict[bytes, int], shares: np.ndarray) -> Gru:
     model = Gru()
     model.expect(shares)
     for turn in range(ROUNDS):
-        start, rate = spark.sparkContext.broadcast(model), 0.01 / (1 + 2 * turn)
+        start, rate = share(spark, model), 0.01 / (1 + 2 * turn)
 
         def learn(batches, start=start, rate=rate):
             rows = [np.frombuffer(x.as_py(), np.int16) for batch in batches for x in batch.column("ids")]
             if rows:
-                own = Gru({k: v.copy() for k, v in start.value.w.items()})
+                own = Gru({k: v.copy() for k, v in shared(start).w.items()})
                 own.fit(np.stack(rows), rate)
                 for i, part in enumerate(np.array_split(own.flat(), 16)):
                     yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([float(len(rows))]), pa.array([part.astype("<f8").tobytes()])], ["part", "n", "weights"])
@@ -115,10 +115,10 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     other = (total + kinds + 1 - sum(n + 1 for _, n in vocabulary)) / (total + kinds + 1)
     shares = np.array([other] + [(n + 1) / (total + kinds + 1) for _, n in vocabulary])
     model = _train(training, {w: i for i, (w, _) in enumerate(vocabulary, 1)}, shares)
-    shared = spark.sparkContext.broadcast((model, {w: i for i, (w, _) in enumerate(top)}, np.log10(np.array([n + 1 for _, n in top], float))))
+    sent = share(spark, (model, {w: i for i, (w, _) in enumerate(top)}, np.log10(np.array([n + 1 for _, n in top], float))))
 
     def run(batches):
-        model, place, logs = shared.value
+        model, place, logs = shared(sent)
         for batch in batches:
             ids, lengths, rest = [], [], []
             for text in batch.column("text"):

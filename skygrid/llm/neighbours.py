@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import saved, ship
+from skygrid.llm.common import saved, share, shared, ship
 from skygrid.sources.tables import load
 
 SAMPLE_ROWS = 20_000
@@ -158,12 +158,14 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
     vectors, queries = vectors.where(size), usable(queries).where(size).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     draw = F.pmod(F.xxhash64(F.lit("tree"), F.col("vec_id")), F.lit(1_000_000)) / 1_000_000
     sample = vectors.where(draw < SAMPLE_ROWS / total).orderBy("vec_id").toPandas() if total > SAMPLE_ROWS else vectors.orderBy("vec_id").toPandas()
-    tree = spark.sparkContext.broadcast(Tree(_stack(sample["embedding"])))
+    tree = Tree(_stack(sample["embedding"]))
+    sent = share(spark, tree)
 
     def file(batches):
+        tree = shared(sent)
         for df in batches:
             if len(df):
-                yield df.assign(leaf=tree.value.file(_unit(_stack(df["embedding"]))))
+                yield df.assign(leaf=tree.file(_unit(_stack(df["embedding"]))))
 
     filed = saved(vectors.mapInPandas(file, "vec_id long, embedding array<double>, leaf long"), "vector-leaves")
 
@@ -181,7 +183,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     truth = filed.mapInPandas(brute, "query_id long, vec_id long, score double, leaf long").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).toPandas()
-    walks = {q: {leaf: i for i, leaf in enumerate(tree.value.visit(v, len(tree.value.centres)))} for q, v in zip(probe_ids, _unit(probe_rows), strict=True)}
+    walks = {q: {leaf: i for i, leaf in enumerate(tree.visit(v, len(tree.centres)))} for q, v in zip(probe_ids, _unit(probe_rows), strict=True)}
     late = np.sort([walks[q][leaf] for q, leaf in zip(truth["query_id"], truth["leaf"], strict=True)])
     visits = int(late[min(len(late) - 1, int(np.ceil(recall * len(late))))]) + 1 if len(late) else 1
 
@@ -189,9 +191,10 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
     parts = {r["leaf"]: -(-r["count"] // PART_ROWS) for r in filed.groupBy("leaf").count().collect()}
 
     def walk(batches):
+        tree = shared(sent)
         for df in batches:
             if len(df):
-                places = [[(leaf, p) for leaf in tree.value.visit(v, visits) for p in range(parts.get(leaf, 0))] for v in _unit(_stack(df["embedding"]))]
+                places = [[(leaf, p) for leaf in tree.visit(v, visits) for p in range(parts.get(leaf, 0))] for v in _unit(_stack(df["embedding"]))]
                 rows = df.loc[df.index.repeat([len(x) for x in places])]
                 flat = np.array([x for p in places for x in p], np.int64).reshape(-1, 2)
                 yield rows.assign(leaf=flat[:, 0], part=flat[:, 1])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import column_bytes, id_remainder, row_slices, ship
+from skygrid.llm.common import column_bytes, id_remainder, row_slices, share, shared
 from skygrid.sources.tables import load
 
 WIDTH = 6
@@ -165,14 +165,14 @@ def score(docs: DataFrame, net: Network | None) -> DataFrame:
     if net is None:
         return docs.withColumn("score", F.lit(1.0))
     spark = docs.sparkSession
-    ship(spark)
-    shared = spark.sparkContext.broadcast(net)
+    sent = share(spark, net)
 
     def run(batches):
-        pairs = shared.value.pairs()
+        own = shared(sent)
+        pairs = own.pairs()
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
-            parts = [shared.value.probability(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], pairs) for a, b in row_slices(offsets, BATCH_BYTES * 16)]
+            parts = [own.probability(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], pairs) for a, b in row_slices(offsets, BATCH_BYTES * 16)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts) if parts else np.zeros(0))], [*batch.schema.names, "score"])
 
     return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
