@@ -33,14 +33,14 @@ def neighbour_edges(cells: DataFrame) -> DataFrame:
     return edges.where((F.col("src_ra") != F.col("dst_ra")) | (F.col("src_dec") != F.col("dst_dec"))).distinct()
 
 
-def connected_labels(cells: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_labels(cells: DataFrame) -> DataFrame:
     """``(ra_ix, dec_ix, label)`` where ``label`` is the struct (dec_ix, ra_ix) of the
     cluster member first in ascending (dec_ix, ra_ix) order."""
     nodes = cells.select(*CELL).distinct()
     edges = neighbour_edges(nodes).checkpoint(eager=True)
     labels = nodes.select(*CELL, F.struct(F.col("dec_ix").alias("d"), F.col("ra_ix").alias("r")).alias("label"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         from_nb = edges.join(
             labels.select(F.col("ra_ix").alias("dst_ra"), F.col("dec_ix").alias("dst_dec"), "label"), ["dst_ra", "dst_dec"]
         ).select(F.col("src_ra").alias("ra_ix"), F.col("src_dec").alias("dec_ix"), "label")

@@ -159,10 +159,9 @@ def split_quarantine(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def quarantine(df: DataFrame) -> DataFrame:
-    """One row per distinct staged copy that breaks a rule, with the first rule broken."""
-    _, bad = split_quarantine(distinct_copies(df.select(*COPY_KEY, *CORE)))
-    return bad.select(*COPY_KEY, "reason")
+def distinct_broken(broken: DataFrame) -> DataFrame:
+    """One row per distinct staged copy among ``broken`` rows, with the first rule broken."""
+    return broken.select(*COPY_KEY, "reason", *CORE).distinct().select(*COPY_KEY, "reason")
 
 
 def week_of_time(t: str = "time_s"):

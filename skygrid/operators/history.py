@@ -45,7 +45,7 @@ def store_rows(df: DataFrame, axis: EnergyAxis) -> DataFrame:
 def history_long(df: DataFrame, axis: EnergyAxis, grid: Grid = Grid()) -> DataFrame:
     """Stored wide rows as long ``(ra_ix, dec_ix, bin, n)`` rows, unmerged.
 
-    Positive counts become one row each; every stored row also yields one presence row
+    Counts other than zero become one row each; every stored row also yields one presence row
     with a null bin and ``n = 0``.
     """
     names = store_count_columns(df, axis)
@@ -57,7 +57,7 @@ def history_long(df: DataFrame, axis: EnergyAxis, grid: Grid = Grid()) -> DataFr
         F.posexplode(counts).alias("bin", "n"),
     )
     last = len(names)
-    return exploded.where((F.col("n") > 0) | (F.col("bin") == last)).select(
+    return exploded.where((F.col("n") != 0) | (F.col("bin") == last)).select(
         *CELL,
         F.when(F.col("bin") < last, F.col("bin")).cast("int").alias("bin"),
         F.col("n").cast("long").alias("n"),

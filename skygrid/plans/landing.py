@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygrid.functions.columns import all_finite, week_of_path
 from skygrid.plans.workspace import run_dir
 from skygrid.sources import fits_scan
+from skygrid.sources.files import list_names, write_small
 from skygrid.sources.landing import manifest_for, observed_weeks, pending, reconcile
-from skygrid.sources.tables import fits_files, landed_files, photon_events, read_parquet_or_none
+from skygrid.sources.tables import fits_files, landed_files, photon_events
 
 FIRST_WEEK, LAST_WEEK = 856, 875
 
@@ -74,8 +77,16 @@ FROM landed l FULL OUTER JOIN staged s ON l.path = s.path
 
 
 def fits_events_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Photon rows of every landed raw file's last EVENTS table (unreadable files skipped)."""
-    rows = fits_scan.scan_events(fits_files(spark, tables_dir), skip_bad=True)
+    """Photon rows of every landed raw file's last EVENTS table.
+
+    Unreadable files are skipped and listed with their reason in a table of their own."""
+    return scan_and_list(fits_files(spark, tables_dir), f"{run_dir(spark, 'fits_scan')}/skipped")
+
+
+def scan_and_list(files: DataFrame, skipped: str) -> DataFrame:
+    """Photon rows of ``files``; files without any are written to ``skipped`` with their status."""
+    fits_scan.check_files(files).where(F.col("status") != "ok").select("path", "status").write.parquet(skipped)
+    rows = fits_scan.scan_events(files, skip_bad=True)
     return rows.select("path", "row_in_file", "time_s", "ra_deg", "dec_deg", "energy_mev")
 
 
@@ -104,71 +115,95 @@ def validated(rows: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
+STAGED_SCHEMA = (
+    "week_id INT, source_file STRING, row_in_file BIGINT, time_s DOUBLE, ra_deg DOUBLE, dec_deg DOUBLE, energy_mev DOUBLE"
+)
+OUTCOME_SCHEMA = "path STRING, status STRING"
+# Pending paths are broadcast up to this many; beyond that the files are shuffled.
+BROADCAST_PATHS = 1_000_000
+
+
+def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """One table of all committed batches under ``out_dir``.
+
+    A batch counts only once its commit file exists, so what a stopped run leaves behind
+    is never read."""
+    batches = [n.removesuffix(".json") for n in list_names(f"{out_dir}/commits") if n.endswith(".json")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{out_dir}/{b}/{table}" for b in batches])
+
+
+def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Valid rows staged under ``out_dir``."""
+    return _committed(spark, out_dir, "rows", f"{STAGED_SCHEMA}, reason STRING").where("reason IS NULL").drop("reason")
+
+
+def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows kept out of the staged table under ``out_dir``, with their reason."""
+    return _committed(spark, out_dir, "rows", f"{STAGED_SCHEMA}, reason STRING").where("reason IS NOT NULL")
+
+
+def file_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Status of every file handled under ``out_dir``: ``ok``, or why it was rejected."""
+    return _committed(spark, out_dir, "files", OUTCOME_SCHEMA)
+
+
+def _not_handled(files: DataFrame, staged_sources: DataFrame, out_dir: str) -> DataFrame:
+    """The photon ``.fits`` files of ``files`` that no earlier run or table accounts for."""
+    known = staged_sources.select(F.col("source_file").alias("path")).unionByName(
+        file_outcomes(files.sparkSession, out_dir).select("path")
+    )
+    wanted = files.where(F.col("path").contains("/photon/") & F.col("path").endswith(".fits"))
+    return wanted.join(known.distinct(), "path", "left_anti")
+
+
+def _commit(out_dir: str, batch: str) -> None:
+    write_small(f"{out_dir}/commits/{batch}.json", b"{}")
+
+
 def ingest(files: DataFrame, staged_sources: DataFrame, out_dir: str) -> DataFrame:
     """Decode landed photon files that are not yet staged and stage their valid rows.
 
-    Writes, in one job, ``out_dir/outcome=staged/week_id=W/`` (the staged rows) and
-    ``out_dir/outcome=quarantine/...`` (rows with a null or non-finite value and their
-    reason), plus ``out_dir/../rejected`` (candidate files that could not be used, with
-    their status).  Files already in ``staged_sources`` or staged by an earlier run into
-    ``out_dir`` are skipped, so a rerun after a stop adds no row twice; the write job
-    commits atomically, so a stopped run leaves nothing half-staged.  Returns the staged
-    rows under ``out_dir``.
-    """
-    spark = files.sparkSession
-    already = staged_sources.select(F.col("source_file").alias("path"))
-    previous = _read_staged(spark, out_dir)
-    if previous is not None:
-        already = already.unionByName(previous.select(F.col("source_file").alias("path")))
-    candidates = files.where(F.col("path").contains("/photon/") & F.col("path").endswith(".fits")).join(
-        already.distinct(), "path", "left_anti"
-    )
-    status = fits_scan.check_files(candidates).where(F.col("status") != "ok")
-    status.write.mode("append").parquet(f"{out_dir.rstrip('/')}_rejected")
-    decoded = decoded_rows(candidates).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("staged")).otherwise(F.lit("quarantine"))
-    )
-    decoded.write.mode("append").partitionBy("outcome", "week_id").parquet(out_dir)
-    return _read_staged(spark, out_dir)
+    A run writes a batch: its rows (those with a null or non-finite value carry a reason)
+    and the outcome of each of its files.  A small file written last commits the batch; one
+    stopped before that is not read, and its files are taken up again.  Files in
+    ``staged_sources`` or in a committed batch, whatever their outcome, are skipped, so
+    reruns add nothing.  Returns all staged rows under ``out_dir``."""
+    spark, out_dir = files.sparkSession, out_dir.rstrip("/")
+    batch = f"batch-{uuid.uuid4().hex[:12]}"
+    # Paths are matched without the files' contents.
+    _not_handled(files.select("path"), staged_sources, out_dir).distinct().write.parquet(f"{out_dir}/{batch}/pending")
+    pending = spark.read.schema("path STRING").parquet(f"{out_dir}/{batch}/pending")
+    n = pending.count()
+    if n:
+        candidates = files.join(F.broadcast(pending) if n <= BROADCAST_PATHS else pending, "path", "left_semi")
+        fits_scan.check_files(candidates).select("path", "status").write.parquet(f"{out_dir}/{batch}/files")
+        decoded_rows(candidates).select(*STAGED_COLUMNS, "reason").write.parquet(f"{out_dir}/{batch}/rows")
+        _commit(out_dir, batch)
+    return staged_rows(spark, out_dir)
 
 
 def ingest_from_storage(spark: SparkSession, landing: str, staged_sources: DataFrame, out_dir: str,
                         split_bytes: int = 128 << 20) -> DataFrame:
     """Stage landed photon files read straight from storage under ``landing``.
 
-    The pending files (photon ``.fits`` files not yet staged) are listed, a header-only
-    pass reports the unusable ones to ``out_dir_rejected``, and the rest are decoded in
-    byte-range splits by the FITS data source and staged as :func:`ingest` does."""
+    A header-only pass finds the usable files among those not yet handled, and the FITS data
+    source decodes them in byte-range splits.  Batches are committed as in :func:`ingest`."""
     from skygrid.sources.fits_source import file_report, read_fits_events
 
-    listing = file_report(spark, landing)
-    already = staged_sources.select(F.col("source_file").alias("path"))
-    previous = _read_staged(spark, out_dir)
-    if previous is not None:
-        already = already.unionByName(previous.select(F.col("source_file").alias("path")))
-    pending = listing.where(F.col("path").contains("/photon/")).join(already.distinct(), "path", "left_anti")
-    pending.where(F.col("status") != "ok").write.mode("append").parquet(f"{out_dir.rstrip('/')}_rejected")
-    paths = [r.path for r in pending.where(F.col("status") == "ok").select("path").collect()]
+    out_dir, batch = out_dir.rstrip("/"), f"batch-{uuid.uuid4().hex[:12]}"
+    outcomes = _not_handled(file_report(spark, landing), staged_sources, out_dir).select("path", "status")
+    outcomes.write.parquet(f"{out_dir}/{batch}/files")
+    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out_dir}/{batch}/files")
+    paths = [r.path for r in outcomes.where(F.col("status") == "ok").select("path").collect()]
     if paths:
-        rows = read_fits_events(spark, "\n".join(paths), split_bytes=split_bytes)
-        decoded = validated(rows).withColumn(
-            "outcome", F.when(F.col("reason").isNull(), F.lit("staged")).otherwise(F.lit("quarantine"))
-        )
-        decoded.write.mode("append").partitionBy("outcome", "week_id").parquet(out_dir)
-    staged = _read_staged(spark, out_dir)
-    return staged if staged is not None else spark.createDataFrame([], STAGED_SCHEMA)
-
-
-STAGED_SCHEMA = (
-    "week_id INT, source_file STRING, row_in_file BIGINT, time_s DOUBLE, ra_deg DOUBLE, dec_deg DOUBLE, energy_mev DOUBLE"
-)
-
-
-def _read_staged(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    df = read_parquet_or_none(spark, out_dir)
-    if df is None:
-        return None
-    return df.where(F.col("outcome") == "staged").select(*STAGED_COLUMNS)
+        rows = validated(read_fits_events(spark, "\n".join(paths), split_bytes=split_bytes))
+    else:
+        rows = spark.createDataFrame([], f"{STAGED_SCHEMA}, reason STRING")
+    rows.select(*STAGED_COLUMNS, "reason").write.parquet(f"{out_dir}/{batch}/rows")
+    _commit(out_dir, batch)
+    return staged_rows(spark, out_dir)
 
 
 def weekly_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skygrid.functions.columns import all_finite, cell_index, energy_bin, in_range_bin
 from skygrid.operators import events as ev
 from skygrid.params import EnergyAxis, Grid
+from skygrid.plans.workspace import run_dir
 from skygrid.sources.tables import photon_events
 
 AXIS = EnergyAxis()
@@ -151,8 +152,19 @@ FROM photon_events GROUP BY run_id, event_id HAVING count(*) > 1
 
 
 def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct staged copies that break a rule, with the first rule broken."""
-    return ev.quarantine(photon_events(spark, tables_dir))
+    """Distinct staged copies that break a rule, with the first rule broken.
+
+    The usable rows are written on unchanged, and the broken ones with their reason."""
+    out = run_dir(spark, "quarantine")
+    write_quarantine(photon_events(spark, tables_dir), out)
+    return ev.distinct_broken(spark.read.parquet(f"{out}/quarantine"))
+
+
+def write_quarantine(rows: DataFrame, out_dir: str) -> None:
+    """Write ``rows`` in two tables: ``usable`` and, with a reason each, ``quarantine``."""
+    usable, broken = ev.split_quarantine(rows)
+    usable.write.parquet(f"{out_dir}/usable")
+    broken.write.parquet(f"{out_dir}/quarantine")
 
 
 EVENT_QUARANTINE_SQL = """

@@ -4,6 +4,7 @@ PNG tiles, streaming snapshots and the count store's commit files."""
 from __future__ import annotations
 
 import os
+import uuid
 
 
 def filesystem_for(path: str):
@@ -30,11 +31,13 @@ def read_small(path: str) -> bytes | None:
 
 
 def write_small(path: str, data: bytes) -> None:
-    """Write a small file (creating its folder)."""
+    """Write a small file (creating its folder).  It gets its name only once it is whole."""
     filesystem, p = filesystem_for(path)
     filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
-    with filesystem.open_output_stream(p) as f:
+    part = f"{p}.{uuid.uuid4().hex[:8]}.part"
+    with filesystem.open_output_stream(part) as f:
         f.write(data)
+    filesystem.move(part, p)
 
 
 def list_names(folder: str) -> list[str]:

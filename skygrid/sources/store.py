@@ -53,6 +53,10 @@ LONG_SCHEMA = T.StructType(
 )
 
 
+class StoreDamaged(RuntimeError):
+    """A commit file of the store cannot be read, so its totals are unknown."""
+
+
 class StoreMismatch(ValueError):
     """The store was built with other grid or energy-axis parameters."""
 
@@ -117,8 +121,8 @@ class CountStore:
                     continue
                 try:
                     entries = json.loads(read_small(f"{self.ledger_path}/{name}") or b"")
-                except ValueError:
-                    continue
+                except ValueError as err:
+                    raise StoreDamaged(f"commit file {self.ledger_path}/{name} cannot be read") from err
                 for e in entries:
                     if e["kind"] == RESET:
                         current = {}
@@ -138,7 +142,8 @@ class CountStore:
         current = self.current_versions()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
         body = [{"week_id": w, "version": v, "kind": k, "committed_at": now} for w, v, k in entries]
-        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+        numbers = [int(x.split("-")[0]) for x in list_names(self.ledger_path) if x.endswith(".json")]
+        name = f"{max(numbers, default=0) + 1:020d}-{uuid.uuid4().hex[:8]}.json"
         write_small(f"{self.ledger_path}/{name}", json.dumps(body).encode())
         for w, v, k in entries:
             if k == RESET:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from skygrid.operators import events as ev
 from skygrid.operators import spectra as sp
 from skygrid.params import EnergyAxis, Grid
-from skygrid.plans.landing import STAGED_COLUMNS, ingest
+from skygrid.plans.landing import ingest, staged_rows
 from skygrid.plans.store import week_counts
 from skygrid.plans.workspace import run_dir
 from skygrid.sources.files import filesystem_for
@@ -122,7 +122,7 @@ def dedup_into(spark: SparkSession, tables_dir: str, base: str, max_files_per_tr
     stream = table_stream(spark, tables_dir, PHOTON_EVENTS, max_files_per_trigger).select(*ev.PHOTON_KEY, *DEDUP_COLUMNS)
     _run(first_copies(stream).writeStream.outputMode("update").foreachBatch(_append_rows(f"{base}/emitted")),
          f"{base}/checkpoint")
-    emitted = spark.read.parquet(f"{base}/emitted")
+    emitted = spark.read.schema(stream.schema).parquet(f"{base}/emitted")
     picked = F.min_by(F.struct(*DEDUP_COLUMNS), "ingested_at").alias("_c")
     return emitted.groupBy(*ev.PHOTON_KEY).agg(picked).select(
         *ev.PHOTON_KEY, *[F.col(f"_c.{c}").alias(c) for c in DEDUP_COLUMNS]
@@ -172,7 +172,7 @@ def store_updater(store: CountStore, seen_path: str):
     def update(batch: DataFrame, batch_id: int) -> None:
         _append_rows(seen_path, ("week_id",))(batch, batch_id)
         weeks = sorted(int(r[0]) for r in batch.select("week_id").distinct().collect() if r[0] is not None)
-        seen = read_parquet_or_none(batch.sparkSession, seen_path)
+        seen = read_parquet_or_none(batch.sparkSession, seen_path, batch.schema)
         for w in weeks:
             store.write_week(w, week_counts(seen.where(F.col("week_id") == w), w))
 
@@ -217,12 +217,7 @@ def fits_ingest_into(spark: SparkSession, tables_dir: str, base: str, max_files_
 
     files = table_stream(spark, tables_dir, FITS_FILES, max_files_per_trigger)
     _run(files.writeStream.foreachBatch(batch_ingest), f"{base}/checkpoint")
-    staged = read_parquet_or_none(spark, out)
-    if staged is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [
-            ("week_id", "INT"), ("source_file", "STRING"), ("row_in_file", "BIGINT"), ("time_s", "DOUBLE"),
-            ("ra_deg", "DOUBLE"), ("dec_deg", "DOUBLE"), ("energy_mev", "DOUBLE")]))
-    return staged.where(F.col("outcome") == "staged").select(*STAGED_COLUMNS)
+    return staged_rows(spark, out)
 
 
 STREAMING_EVENT_DEDUP_SQL = """

@@ -42,7 +42,7 @@ def test_unreadable_file_fails_without_skip(spark):
 
 
 def test_status_report_and_ingest_from_storage(spark):
-    from skygrid.plans.landing import ingest_from_storage
+    from skygrid.plans.landing import file_outcomes, ingest_from_storage
     from skygrid.sources.fits_source import file_report
 
     folder = tempfile.mkdtemp(prefix="skygrid-fits-source-")
@@ -61,5 +61,5 @@ def test_status_report_and_ingest_from_storage(spark):
     assert {r.week_id for r in staged.collect()} == {872}
     again = ingest_from_storage(spark, folder, none, out)
     assert again.count() == 40
-    rejected = {r.status for r in spark.read.parquet(f"{out}_rejected").collect()}
-    assert rejected == {"empty", "truncated"}
+    rejected = [r.status for r in file_outcomes(spark, out).where("status != 'ok'").collect()]
+    assert sorted(rejected) == ["empty", "truncated"]

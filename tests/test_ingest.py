@@ -35,6 +35,32 @@ def test_ingest_stages_valid_rows_once(spark, odd):
     assert weeks <= {872, 873}
 
 
+def test_reruns_and_a_stopped_run_change_nothing(spark, odd):
+    out = f"{tempfile.mkdtemp(prefix='skygrid-ingest-test-')}/staged"
+    files, none = fits_files(spark, odd), spark.createDataFrame([], "source_file STRING")
+    # Half a batch without its commit file, as a stopped run leaves it; made up for the test.
+    landing.decoded_rows(files).limit(30).drop("row_in_file").write.parquet(f"{out}/batch-stopped/rows")
+
+    def counts():
+        tables = (landing.staged_rows, landing.quarantined_rows, landing.file_outcomes)
+        return [t(spark, out).count() for t in tables]
+
+    landing.ingest(files, none, out)
+    first = counts()
+    assert first[0] == landing.decoded_rows(files.where("path LIKE '%/photon/%.fits'")).where("reason IS NULL").count() > 0
+    landing.ingest(files, none, out)
+    landing.ingest(files, none, out)
+    assert counts() == first
+
+
+def test_only_broken_files(spark, odd):
+    # An empty landing, made up for the test.
+    files = fits_files(spark, odd).limit(0).union(spark.sql("SELECT '/photon/w0872/x.fits', TIMESTAMP '2024-01-01', 0L, X''"))
+    out = f"{tempfile.mkdtemp(prefix='skygrid-ingest-test-')}/staged"
+    assert landing.ingest(files, spark.createDataFrame([], "source_file STRING"), out).count() == 0
+    assert [r.status for r in landing.file_outcomes(spark, out).collect()] == ["empty"]
+
+
 def test_single_precision_values_read_as_their_text(spark, odd):
     rows = fits_scan.scan_events(fits_files(spark, odd)).where(F.col("ra_single")).limit(50).collect()
     staged = {(r.source_file, r.row_in_file): r for r in landing.decoded_rows(fits_files(spark, odd)).collect()}

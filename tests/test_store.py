@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skygrid.params import EnergyAxis, Grid
 from skygrid.plans.store import backfill, staged_weeks, week_counts
 from skygrid.sources.csv_io import read_counts_store_csv
-from skygrid.sources.store import CountStore, StoreMismatch
+from skygrid.sources.store import CountStore, StoreDamaged, StoreMismatch
 from skygrid.sources.tables import count_store, photon_events
 
 
@@ -111,7 +111,7 @@ def test_week_added_in_two_halves_equals_whole(spark, small):
     assert _rows(one) == _rows(two)
 
 
-def test_half_written_commit_file_does_not_count(spark, small):
+def test_damaged_commit_file_fails(spark, small):
     store = _fresh(spark)
     events = photon_events(spark, small)
     store.write_week(867, week_counts(events, 867))
@@ -119,4 +119,5 @@ def test_half_written_commit_file_does_not_count(spark, small):
     with open(f"{store.ledger_path}/99999999999999999999-cut.json", "w") as f:
         f.write('[{"week_id": 868, "version": "x", "ki')
     reopened = CountStore.under(spark, store.root.rsplit("/", 1)[0], Grid(), EnergyAxis())
-    assert reopened.recorded_weeks() == {867}
+    with pytest.raises(StoreDamaged):
+        reopened.recorded_weeks()
