@@ -13,6 +13,7 @@ FITS_FILES = "fits_files"
 LANDED_FILES = "landed_files"
 COUNT_STORE = "count_store"
 SKY_MARKERS = "sky_markers"
+PHOTON_RUNS = "photon_runs"
 
 
 def table_path(tables_dir: str, name: str) -> str:

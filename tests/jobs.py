@@ -1,9 +1,11 @@
 """Every library job that has reference SQL, with that SQL."""
 
-from skygrid.plans import estimates, image, interchange, landing, photons, spectra, store
+from skygrid.plans import estimates, image, interchange, landing, photons, rates, spectra, store
 from skygrid.streaming import jobs as streaming
 
 WITH_SQL = {
+    "cell_week_significance": (rates.cell_week_significance, rates.CELL_WEEK_SIGNIFICANCE_SQL),
+    "cell_exposure_rates": (rates.cell_exposure_rates, rates.CELL_EXPOSURE_RATES_SQL),
     "cell_truncate": (photons.cell_truncate, photons.CELL_TRUNCATE_SQL),
     "cell_nearest": (photons.cell_nearest, photons.CELL_NEAREST_SQL),
     "energy_bin": (photons.energy_bin_edges, photons.ENERGY_BIN_SQL),
