@@ -112,7 +112,8 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 def reply_chains(conversations: DataFrame) -> DataFrame:
     """Plain conversations (conv_id, turn, role, text) as reply trees of one branch.
 
-    Rows reply to each other by turn; rows of the same turn follow by role and text."""
+    Rows reply to each other by turn, a null turn first; rows of the same turn follow by role
+    and text."""
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     rows = conversations.select("conv_id", "turn", "role", "text").withColumn("place", place)
     return rows.select(
