@@ -200,7 +200,7 @@ def weekly_energy_lists(spark: SparkSession, tables_dir: str, week: int = WEEK)
     """One week's energy lists per exact position, exported as the labelled wide CSV."""
     wide = sp.energy_lists_wide(_core(spark, tables_dir, week), AXIS)
     out = f"{run_dir(spark, 'energy_lists')}/{export_name('energy_lists', NEAREST, AXIS, week)}"
-    export_wide_csv(wide.withColumnRenamed("ra_deg", "ra").withColumnRenamed("dec_deg", "dec"), out, AXIS, "bin_")
+    export_wide_csv(wide.withColumnRenamed("ra_deg", "ra").withColumnRenamed("dec_deg", "dec"), out, AXIS, "bin_", single_file=False)
     return wide
 
 
@@ -230,7 +230,7 @@ def weekly_position_counts(spark: SparkSession, tables_dir: str, week: int = WEE
     merged; exported as the labelled weekly CSV in DEC, RA order."""
     wide = sp.position_counts_wide(_core(spark, tables_dir, week), NEAREST, AXIS)
     out = f"{run_dir(spark, 'weekly_counts')}/{export_name('weekly_counts', NEAREST, AXIS, week)}"
-    export_wide_csv(wide, out, AXIS)
+    export_wide_csv(wide, out, AXIS, single_file=False)
     return wide
 
 

@@ -7,6 +7,8 @@ maintain a store import it once as history into a week-partitioned store
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,28 +63,40 @@ def _store_with_history(spark: SparkSession, tables_dir: str, job: str) -> Count
     return store
 
 
-def _export(spark: SparkSession, store: CountStore, week: int, week_long: DataFrame) -> None:
-    """The weekly and cumulative wide tables as labelled CSV, DEC then RA order.
+def export_update(store: CountStore, week: int) -> str:
+    """The weekly and cumulative wide tables as labelled CSV, DEC then RA order, in a new
+    folder for each update; returns that folder.
 
     The cumulative table pivots the per-week rows directly (the per-bin sums add the
     weeks), so the totals take a single aggregate."""
-    base = store.root
-    weekly = hist.wide_with_degrees(hist.cells(week_long, AXIS), GRID, AXIS)
-    export_wide_csv(weekly, f"{base}/exports/{export_name('weekly_counts', GRID, AXIS, week)}", AXIS)
-    total = hist.wide_with_degrees(hist.cells(store.counts(), AXIS), GRID, AXIS)
-    export_wide_csv(total, f"{base}/exports/{export_name('cumulative_counts', GRID, AXIS)}", AXIS)
+    grid, axis = store.grid, store.axis
+    folder = f"{store.root}/exports/week{week}-{uuid.uuid4().hex[:12]}"
+    # Only whole-degree grids are small enough for one file.
+    single = grid.precision == 0
+    for kind, long in (("weekly_counts", store.counts().where(F.col("week_id") == week)), ("cumulative_counts", store.counts())):
+        wide = hist.wide_with_degrees(hist.cells(long, axis), grid, axis)
+        export_wide_csv(wide, f"{folder}/{export_name(kind, grid, axis, week)}", axis, single_file=single)
+    return folder
+
+
+def add_week_to_store(store: CountStore, events: DataFrame, week: int) -> str:
+    """Add one week of ``events`` to an existing store, on the store's own grid and energy
+    axis, and export the week and the new totals; returns the folder of the exports.
+
+    A week that the store already records is not counted again, only exported again, so a
+    run that stopped halfway can be repeated."""
+    store.add_week(week, week_counts(events, week, store.grid, store.axis))
+    return export_update(store, week)
 
 
 def weekly_count_update(spark: SparkSession, tables_dir: str, week: int = WEEK) -> DataFrame:
     """Add one week's photon counts to the cumulative store and return the new totals.
 
-    The store imports the older wide store as history, refuses a week it already records,
-    writes the week as its own partition, exports the weekly and cumulative wide tables
-    and returns the positive cumulative counts per (cell, bin)."""
+    A new store imports the older wide store as history and takes the week; later weeks go
+    into the same store with ``add_week_to_store``.  Returns the positive cumulative counts
+    per (cell, bin)."""
     store = _store_with_history(spark, tables_dir, "weekly_count_update")
-    week_long = week_counts(_events(spark, tables_dir, week), week)
-    store.add_week(week, week_long)
-    _export(spark, store, week, store.counts().where(F.col("week_id") == week))
+    add_week_to_store(store, _events(spark, tables_dir, week), week)
     return store.positive_totals()
 
 

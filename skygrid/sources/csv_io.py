@@ -115,15 +115,14 @@ def export_wide_csv(wide: DataFrame, path: str, axis: EnergyAxis, value_prefix:
     """Write a wide table ``(ra, dec, <prefix>00 ..)`` as CSV with header ``RA, DEC`` and the
     bin labels, rows ascending by DEC then RA.
 
-    The sort is a range-partitioned global sort.  ``single_file`` concatenates the sorted
-    partitions in order into one file; the export is bounded by the grid size (65,341
-    cells at precision 0), and for fine grids ``single_file=False`` writes the sorted
-    parts side by side instead.  An existing export is never replaced: the path must be new.
+    ``single_file`` sorts and writes in one task, for exports bounded by the grid (65,341
+    cells at precision 0).  Exports that grow with the photons take ``single_file=False``:
+    a range-partitioned sort whose parts, in the order of their names, are the sorted table.
+    An existing export is never replaced: the path must be new.
     """
     cols = axis.column_names(value_prefix)
-    ordered = wide.select("ra", "dec", *cols).orderBy(F.col("dec").asc(), F.col("ra").asc())
-    if single_file:
-        ordered = ordered.coalesce(1)
+    rows = wide.select("ra", "dec", *cols)
+    ordered = rows.repartition(1).sortWithinPartitions("dec", "ra") if single_file else rows.orderBy("dec", "ra")
     labelled = ordered.toDF("RA", "DEC", *axis.labels())
     labelled.write.mode("errorifexists").option("header", True).option("emptyValue", "").csv(path)
 

@@ -101,19 +101,22 @@ DEDUP_COLUMNS = ["week_id", "time_s", "ra_deg", "dec_deg", "energy_mev", "ingest
 
 
 def first_copies(stream: DataFrame) -> DataFrame:
-    """Streaming state of each photon's earliest-staged copy (``min_by`` on ingested_at).
+    """Streaming state of each photon's earliest-staged copy, passed on when it arrives.
 
-    A later copy never replaces the kept one; an earlier copy arriving late would."""
-    picked = F.min_by(F.struct(*DEDUP_COLUMNS), "ingested_at").alias("_c")
-    return stream.groupBy(*ev.PHOTON_KEY).agg(picked).select(*ev.PHOTON_KEY, *[F.col(f"_c.{c}").alias(c) for c in DEDUP_COLUMNS])
+    The state notes in which micro-batch the kept copy came: the current time is the same for
+    all rows of a micro-batch.  Later copies touch the state but pass nothing on; only an
+    earlier copy that arrives late is passed on as a correction."""
+    picked = F.min_by(F.struct(*DEDUP_COLUMNS, "arrived"), F.struct("ingested_at", "arrived")).alias("_c")
+    kept = stream.withColumn("arrived", F.current_timestamp()).groupBy(*ev.PHOTON_KEY).agg(picked)
+    return kept.where(F.col("_c.arrived") == F.current_timestamp()).select(*ev.PHOTON_KEY, *[F.col(f"_c.{c}").alias(c) for c in DEDUP_COLUMNS])
 
 
 def streaming_event_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each photon passed on once, from its earliest-staged copy, however copies arrive.
 
-    Updated photons of each micro-batch are written to that batch's partition; the seen
-    photons live in the state store across restarts.  Reading back keeps, per photon, the
-    earliest copy emitted."""
+    New photons of each micro-batch are written to that batch's partition; the seen photons
+    live in the state store across restarts.  Reading back keeps, per photon, the earliest
+    copy emitted, which settles corrections and replayed micro-batches."""
     return dedup_into(spark, tables_dir, run_dir(spark, "stream_dedup"))
 
 

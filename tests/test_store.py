@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skygrid.params import EnergyAxis, Grid
-from skygrid.plans.store import backfill, staged_weeks, week_counts
-from skygrid.sources.csv_io import read_counts_store_csv
+from skygrid.plans.store import add_week_to_store, backfill, staged_weeks, week_counts
+from skygrid.sources.csv_io import export_name, read_counts_store_csv, read_wide_csv
 from skygrid.sources.store import CountStore, StoreDamaged, StoreMismatch
 from skygrid.sources.tables import count_store, photon_events
 
@@ -111,6 +111,23 @@ def test_week_added_in_two_halves_equals_whole(spark, small):
     assert _rows(one) == _rows(two)
 
 
+def test_running_total_takes_week_after_week(spark, small):
+    for grid in (Grid(), Grid(1)):
+        store = CountStore.under(spark, tempfile.mkdtemp(prefix="skygrid-store-test-"), grid, EnergyAxis())
+        events = photon_events(spark, small)
+        folders = [add_week_to_store(store, events, week) for week in (865, 866, 866)]
+        two = CountStore.under(spark, tempfile.mkdtemp(prefix="skygrid-store-test-"), grid, EnergyAxis())
+        two.write_weeks(week_counts(events.where(F.col("week_id").isin(865, 866)), None, grid), [865, 866])
+        assert _rows(store.positive_totals()) == _rows(two.positive_totals())
+        total = sum(r[3] for r in _rows(store.positive_totals()))
+        assert len(set(folders)) == 3
+        for folder in folders[1:]:
+            path = f"{folder}/{export_name('cumulative_counts', grid, EnergyAxis(), 866)}"
+            wide = read_wide_csv(spark, path, EnergyAxis())
+            counts = [sum(r[2:]) for r in wide.collect()]
+            assert sum(counts) == total
+
+
 def test_damaged_commit_file_fails(spark, small):
     store = _fresh(spark)
     events = photon_events(spark, small)

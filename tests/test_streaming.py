@@ -48,6 +48,20 @@ def test_dedup_resume_after_stop(spark, odd):
     assert diff(spark_result(out), duckdb_result(odd, jobs.STREAMING_EVENT_DEDUP_SQL)) is None
 
 
+def test_dedup_passes_each_photon_on_once(spark, small):
+    root = tempfile.mkdtemp(prefix="skygrid-stream-test-")
+    base = tempfile.mkdtemp(prefix="skygrid-stream-run-")
+    rows = spark.read.parquet(f"{small}/photon_events.parquet")
+    # Copies staged later land later, so nothing needs a correction.
+    later = rows.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 DAY")).limit(500)
+    for part in (rows, later, later):
+        part.write.mode("append").parquet(f"{root}/photon_events.parquet")
+        out = jobs.dedup_into(spark, root, base)
+    emitted = spark.read.parquet(f"{base}/emitted")
+    photons = rows.select("run_id", "event_id").distinct().count()
+    assert emitted.count() == out.count() == photons
+
+
 def test_fits_ingest_restart_stages_each_file_once(spark, odd):
     root = tempfile.mkdtemp(prefix="skygrid-stream-test-")
     files = spark.read.parquet(f"{odd}/fits_files.parquet")
