@@ -160,20 +160,18 @@ GROUP BY ra_ix, dec_ix, bin
 """
 
 
-def backfill(spark: SparkSession, store: CountStore, events: DataFrame, weeks: list[int]) -> list[int]:
-    """Add every week of ``weeks`` the store does not yet record, one week at a time.
+def backfill(spark: SparkSession, store: CountStore, events: DataFrame, weeks: list[int], weeks_at_once: int = 26) -> list[int]:
+    """Add every week of ``weeks`` the store does not yet record, in order.
 
-    Each week is committed (partition, then ledger row) before the next starts; after a
-    stop, calling this again resumes at the first unrecorded week.  Returns the weeks
-    added by this call."""
+    One scan of ``events`` counts ``weeks_at_once`` weeks, which are committed together
+    before the next ones start; after a stop, calling this again resumes at the first
+    unrecorded week.  Returns the weeks added by this call."""
     done = store.recorded_weeks()
-    added = []
-    for w in sorted(weeks):
-        if w in done:
-            continue
-        store.write_week(w, week_counts(events, w))
-        added.append(w)
-    return added
+    missing = [w for w in sorted(weeks) if w not in done]
+    for i in range(0, len(missing), weeks_at_once):
+        some = missing[i : i + weeks_at_once]
+        store.write_weeks(week_counts(events.where(F.col("week_id").isin(some)), None, store.grid, store.axis), some)
+    return missing
 
 
 def staged_weeks(events: DataFrame) -> list[int]:
@@ -182,7 +180,7 @@ def staged_weeks(events: DataFrame) -> list[int]:
 
 
 def store_backfill_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the cumulative store from the history and every staged week, week by week."""
+    """Rebuild the cumulative store from the history and every staged week, resumable after a stop."""
     store = _store_with_history(spark, tables_dir, "store_backfill")
     events = photon_events(spark, tables_dir)
     backfill(spark, store, events, staged_weeks(events))

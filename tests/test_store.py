@@ -40,7 +40,7 @@ def test_backfill_resume_equals_single_pass_in_any_order(spark, small):
     expected = _rows(full.positive_totals())
 
     stopped = _fresh(spark)
-    backfill(spark, stopped, events, weeks[:3])
+    backfill(spark, stopped, events, weeks[:3], weeks_at_once=2)
     backfill(spark, stopped, events, list(reversed(weeks)))
     assert _rows(stopped.positive_totals()) == expected
     assert stopped.recorded_weeks() == set(weeks)

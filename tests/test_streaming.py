@@ -74,3 +74,11 @@ def test_fits_ingest_restart_stages_each_file_once(spark, odd):
     full = jobs.streaming_fits_ingest(spark, odd)
     assert 0 < first < again.count() == full.count()
     assert again.select("source_file", "row_in_file").distinct().count() == again.count()
+
+
+def test_store_update_and_dedup_of_an_empty_table(spark, small):
+    root = tempfile.mkdtemp(prefix="skygrid-stream-test-")
+    for table in ("photon_events", "count_store"):
+        spark.read.parquet(f"{small}/{table}.parquet").limit(0).write.parquet(f"{root}/{table}.parquet")
+    assert jobs.streaming_event_dedup(spark, root).count() == 0
+    assert jobs.streaming_store_update(spark, root).count() == 0
