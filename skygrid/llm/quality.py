@@ -146,7 +146,9 @@ def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL, epochs:
         return None
     draw = F.pmod(F.xxhash64(F.lit("quality"), F.col("doc_id")), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("label") == 0, sample_per_label / sizes[0]).otherwise(sample_per_label / sizes[1])
-    sample = rows.where((draw < share) & (F.octet_length("text") <= SAMPLE_BYTES)).select("doc_id", "text", "label").toPandas()
+    # The larger share needs no label, so Spark applies it before the texts are joined to labels.
+    drawn = rows.where(draw < sample_per_label / min(sizes.values())).where(draw < share)
+    sample = drawn.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text", "label").toPandas()
     sample = sample.sort_values(["doc_id", "text"])
     labels = sample["label"].to_numpy()
     if len(set(labels)) < 2:
