@@ -4,6 +4,7 @@ import numpy as np
 
 from skygrid.functions.png import decode_rgba
 from skygrid.plans import image
+from skygrid.sources.files import read_small
 
 
 def test_tiles_round_trip_to_rendered_pixels(spark, odd):
@@ -11,8 +12,7 @@ def test_tiles_round_trip_to_rendered_pixels(spark, odd):
     assert len(tiles) == 6
     canvas = np.zeros((360, 180, 4), dtype=np.uint8)
     for t in tiles:
-        with open(t.path, "rb") as f:
-            data = f.read()
+        data = read_small(t.path)
         assert len(data) == t.n_bytes
         px = decode_rgba(data)
         assert px.shape == (t.height, t.width, 4)
