@@ -55,3 +55,22 @@ def test_export_is_sorted_by_dec_then_ra_with_labels(spark):
         lines = f.read().splitlines()
     assert lines[0].split(",")[:3] == ["RA", "DEC", "0.0-10.0 GeV"] and lines[0].endswith("390.0-400.0 GeV")
     assert [tuple(line.split(",")[:2]) for line in lines[1:]] == [("50.0", "-7.0"), ("3.0", "5.0"), ("10.0", "5.0")]
+
+
+def test_parallel_export_is_sorted_over_its_parts(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="skygrid-export-test-"), "wide.csv")
+    rows = spark.range(5000).select(F.expr("id * 7 % 360 + 0.5D AS ra"), F.expr("id * 13 % 181 - 90.0D AS dec"), "id")
+    wide = rows.select("ra", "dec", *[(F.col("id") if i == 0 else F.lit(0)).alias(c) for i, c in enumerate(AXIS.column_names())])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        export_wide_csv(wide, path, AXIS, single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found, parts = [], sorted(glob.glob(os.path.join(path, "part-*")))
+    for part in parts:
+        with open(part) as f:
+            assert next(f).startswith("RA,DEC,0.0-10.0 GeV,")
+            found += [tuple(map(float, line.split(",")[:3])) for line in f]
+    assert len(parts) > 1
+    assert [(dec, ra) for ra, dec, _ in found] == sorted((dec, ra) for ra, dec, _ in found)
+    assert sorted(n for *_, n in found) == list(range(5000))
