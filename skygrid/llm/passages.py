@@ -7,12 +7,16 @@ that begin at the anchor, and the reversed text before it, are sorted by mergeso
 suffixes are compared by a binary search over prefix hashes for their common extension, so
 a comparison takes logarithmic time; the final order is verified on the bytes themselves.
 Strings are equal where the suffixes agree long enough to both sides.
+
+Passages that very many texts share make no large groups: tasks drop equal surroundings before
+the shuffle, and a frequent anchor's surroundings are dealt out string by string.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,12 @@ BEFORE = LENGTH - ANCHOR
 BLOCK = 1 << 15
 # Surroundings sorted at a time.
 SORT_ROWS = 8_000
+# Surroundings in which a task looks for copies before the shuffle, and those of frequent
+# anchors that it takes apart at a time.
+POOL_ROWS = 100_000
+APART_ROWS = 1_000
+# At most this many anchors count as frequent; each has over SORT_ROWS places.
+MAX_FREQUENT = 1_000_000
 # Bits of the table that tells which anchors repeat: 16 for each, up to 32 MB.  Beyond that,
 # more surroundings travel, with the same result.
 MAX_BITS = 1 << 28
@@ -173,10 +183,13 @@ def _surroundings(batch: list[np.ndarray], text: list[bytes]) -> tuple[np.ndarra
 _ROW = "hash long, doc long, text_key long, place long, before long, strings long, around binary"
 
 
-def _repeat_table(hashes: DataFrame) -> np.ndarray:
-    """Bits of the hashes that occur more than once, in a table of bounded size."""
-    twice = saved(hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash"), "repeated-anchors")
-    bits = min(MAX_BITS, max(1 << 20, 1 << (16 * twice.count()).bit_length()))
+def _repeat_table(hashes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of the hashes that occur more than once, in a table of bounded size, and the
+    frequent ones in order."""
+    twice = saved(hashes.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1"), "repeated-anchors")
+    kinds, total = twice.agg(F.count("hash"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    frequent = twice.where(F.col("n") > max(SORT_ROWS, total // MAX_FREQUENT)).select("hash").collect()
+    bits = min(MAX_BITS, max(1 << 20, 1 << (16 * kinds).bit_length()))
 
     def pack(batches):
         blocks = {}
@@ -190,7 +203,64 @@ def _repeat_table(hashes: DataFrame) -> np.ndarray:
     table = np.zeros(bits // 8, np.uint8)
     for r in twice.select(bit).repartition(F.shiftright("bit", 15)).mapInArrow(pack, "block long, bits binary").toLocalIterator():
         table[r["block"] << 12 : (r["block"] + 1) << 12] = np.frombuffer(r["bits"], np.uint8)
-    return table
+    return table, np.sort(np.array([r["hash"] for r in frequent], np.int64))
+
+
+def _later_copies(columns: list[np.ndarray], around: pa.Array) -> np.ndarray:
+    """Rows whose surroundings also lie at an earlier place among the given ones."""
+    _, doc, _, place, before, _ = columns
+    text = np.asarray(around.dictionary_encode().indices)
+    order = np.lexsort((place, doc, before, text))
+    change = (np.diff(text[order]) != 0) | (np.diff(before[order]) != 0)
+    begin = np.flatnonzero(np.append(True, change))
+    first = order[np.repeat(begin, np.diff(np.append(begin, len(order))))]
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[first] != doc[order]) | (place[first] != place[order])
+    return later
+
+
+def _apart(columns: list[np.ndarray], around: pa.Array, hasher: Hasher) -> tuple[list[np.ndarray], pa.Array]:
+    """One row for each string, which is its own anchor."""
+    _, doc, key, place, before, strings = columns
+    data, offsets = column_bytes(around)
+    row = np.repeat(np.arange(len(doc)), strings)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    text = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[offsets[row] + at]
+    hashes = (hasher.value[text] * hasher.power[:LENGTH]).sum(1, dtype=np.uint64).view(np.int64)
+    none = np.zeros(len(row), np.int64)
+    return [hashes, doc[row], key[row], (place - before)[row] + at, none, none + 1], _binary(text.ravel(), np.arange(len(row) + 1) * LENGTH)
+
+
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _thinned(columns: list[np.ndarray], around: pa.Array, frequent: np.ndarray, hasher: Hasher):
+    """The given rows without later copies, whose bytes become rows without surroundings:
+    ``place`` is where they begin and ``strings`` how many they are."""
+    gone = []
+
+    def first_copies(columns, around):
+        later = _later_copies(columns, around)
+        _, doc, key, place, before, strings = (x[later] for x in columns)
+        gone.append([doc, key, place - before, place - before + strings - 1 + LENGTH])
+        return [x[~later] for x in columns], around.filter(pa.array(~later))
+
+    columns, around = first_copies(columns, around)
+    often = np.isin(columns[0], frequent)
+    yield [x[~often] for x in columns], around.filter(pa.array(~often))
+    columns, around = [x[often] for x in columns], around.filter(pa.array(often))
+    for a in range(0, len(around), APART_ROWS):
+        yield first_copies(*_apart([x[a : a + APART_ROWS] for x in columns], around[a : a + APART_ROWS], hasher))
+    doc, key, begin, end = (np.concatenate(x) for x in zip(*gone, strict=True))
+    order = np.lexsort((end, begin, key, doc))
+    doc, key, begin, end = (x[order] for x in (doc, key, begin, end))
+    # Neighbours that touch become one span.
+    apart = (np.diff(doc) != 0) | (np.diff(key) != 0) | (begin[1:] > end[:-1])
+    cut = np.flatnonzero(np.append(True, apart)[: len(doc)])
+    if len(cut):
+        doc, key, begin, end = doc[cut], key[cut], begin[cut], np.maximum.reduceat(end, cut)
+        yield [key + begin, doc, key, begin, np.zeros(len(cut), np.int64), end - begin], _binary(np.zeros(0, np.uint8), np.zeros(len(cut) + 1, np.int64))
 
 
 def _order(doc_id: str) -> Column:
@@ -212,10 +282,10 @@ def repeats(docs: DataFrame) -> DataFrame:
                 values, n = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n, pa.int64())], ["hash", "n"])
 
-    table = spark.sparkContext.broadcast(_repeat_table(docs.select("text").mapInArrow(find, "hash long, n long")))
+    known = spark.sparkContext.broadcast(_repeat_table(docs.select("text").mapInArrow(find, "hash long, n long")))
 
-    def surround(batches):
-        hasher, bits = Hasher(), table.value
+    def gather(batches, hasher):
+        bits = known.value[0]
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
             doc, key = batch.column("doc").to_numpy(), batch.column("text_key").to_numpy()
@@ -224,19 +294,36 @@ def repeats(docs: DataFrame) -> DataFrame:
                 use = np.flatnonzero(bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
                 text, hashes, place, first, last = (x[use] for x in (text, hashes, place, first, last))
                 size = last - first + LENGTH
-                for a in range(0, len(use), 50_000):
-                    s = slice(a, a + 50_000)
-                    ends = np.append(0, np.cumsum(size[s]))
-                    flat = data[np.repeat(first[s] - ends[:-1], size[s]) + np.arange(ends[-1])]
-                    around = pa.Array.from_buffers(pa.binary(), len(size[s]), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])
-                    arrays = [hashes[s], doc[text[s]], key[text[s]], place[s] - offsets[text[s]], place[s] - first[s], last[s] - first[s] + 1]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), around], [x.split()[0] for x in _ROW.split(", ")])
+                ends = np.append(0, np.cumsum(size))
+                flat = data[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
+                yield [hashes, doc[text], key[text], place - offsets[text], place - first, last - first + 1], _binary(flat, ends)
+
+    def surround(batches):
+        hasher, pool, n = Hasher(), [], 0
+
+        def thinned():
+            columns = [np.concatenate(x) for x in zip(*(x for x, _ in pool), strict=True)]
+            for rows, around in _thinned(columns, pa.concat_arrays([x for _, x in pool]), known.value[1], hasher):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, rows), around], [x.split()[0] for x in _ROW.split(", ")])
+
+        for rows in gather(batches, hasher):
+            pool.append(rows)
+            n += len(rows[1])
+            if n >= POOL_ROWS:
+                yield from thinned()
+                pool, n = [], 0
+        if n:
+            yield from thinned()
 
     around = docs.select(_order("doc_id").alias("doc"), text_key("text").alias("text_key"), "text").mapInArrow(surround, _ROW)
 
     def resolve(batches):
         hasher, kept = Hasher(), None
         for batch in batches:
+            copied = pc.equal(pc.binary_length(batch.column("around")), 0)
+            doc, key, begin, size = (batch.filter(copied).column(x).to_numpy() for x in ("doc", "text_key", "place", "strings"))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, key, begin, begin + size)], ["doc", "text_key", "begin", "end"])
+            batch = batch.filter(pc.invert(copied))
             for a in range(0, batch.num_rows, SORT_ROWS):
                 part = batch.slice(a, SORT_ROWS)
                 columns = [part.column(i).to_numpy() for i in range(6)]

@@ -114,7 +114,10 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len({r["component_id"] for r in got})
 
 
-def test_repeated_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("part", [passages.SORT_ROWS, 3])
+def test_repeated_passages_equal_brute_force(docs, monkeypatch, part):
+    """Small parts make most anchors of the shared passages frequent ones."""
+    monkeypatch.setattr(passages, "SORT_ROWS", part)
     order = {True: -(1 << 63)}
     texts = [(order.get(r["doc_id"] is None, r["doc_id"]), (r["text"] or "").encode()) for r in docs.collect()]
     first = {}
