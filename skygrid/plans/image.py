@@ -16,6 +16,7 @@ from skygrid.operators import spectra as sp
 from skygrid.params import Bands, EnergyAxis, Grid
 from skygrid.plans.workspace import run_dir
 from skygrid.sources.png_tiles import image_name, write_png_tiles
+from skygrid.sources.store import CountStore
 from skygrid.sources.tables import count_store, photon_events, sky_markers
 
 AXIS = EnergyAxis()
@@ -199,6 +200,14 @@ FROM dense d LEFT JOIN (SELECT DISTINCT px_row, px_col FROM rings) h USING (px_r
 """
 
 
+def store_pixels(store: CountStore, markers: DataFrame) -> DataFrame:
+    """The sky image of a count store's totals, on the canvas of the store's own grid."""
+    canvas = rs.Canvas(store.grid.precision)
+    wide = hist.cells(store.counts(), store.axis, upto=7)
+    coloured = rs.pixel_rectangular(bd.rgb_channels(wide, store.axis, Bands.image(), 1), canvas)
+    return rs.overlay_rings(rs.dense(rs.splat(coloured, canvas, 1), canvas), rs.marker_rings(markers, canvas))
+
+
 def raster_splat_fine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The precision-1 photon count map painted straight from staged photons onto the
     3600 x 1800 canvas (every valid row counting)."""

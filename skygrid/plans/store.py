@@ -17,11 +17,12 @@ from skygrid.operators import events as ev
 from skygrid.operators import history as hist
 from skygrid.operators import spectra as sp
 from skygrid.params import EnergyAxis, Grid
+from skygrid.plans.image import store_pixels
 from skygrid.plans.spectra import WEEKLY_POSITION_COUNTS_SQL
 from skygrid.plans.workspace import run_dir
 from skygrid.sources.csv_io import export_name, export_wide_csv, read_wide_csv
 from skygrid.sources.store import CountStore
-from skygrid.sources.tables import count_store, photon_events
+from skygrid.sources.tables import count_store, photon_events, sky_markers
 
 GRID = Grid(0, "nearest")
 AXIS = EnergyAxis()
@@ -115,6 +116,14 @@ GROUP BY ra_ix, dec_ix, bin HAVING sum(n) > 0
 """
 
 
+def updated_sky_image(spark: SparkSession, tables_dir: str, week: int = WEEK) -> DataFrame:
+    """Add one week's photon counts to the cumulative store and render the new totals, with
+    marker rings, as dense RGBA pixel rows."""
+    store = _store_with_history(spark, tables_dir, "updated_sky_image")
+    store.add_week(week, week_counts(_events(spark, tables_dir, week), week))
+    return store_pixels(store, sky_markers(spark, tables_dir))
+
+
 def cumulative_counts(spark: SparkSession, tables_dir: str, week: int = WEEK) -> DataFrame:
     """Stored history plus one week's counts (every valid row counting), per cell and bin."""
     history = hist.history_long(count_store(spark, tables_dir), AXIS)
