@@ -1,44 +1,56 @@
 """A gated recurrent language model in numpy with a class-factored output.
 
 A word's probability is that of its class times that of the word within the class, so the
-cost of an output grows with the square root of the vocabulary.  Training backpropagates
-through windows of bounded length, and the state is carried from window to window.
+cost of an output grows with the square root of the vocabulary.  Training reads whole texts:
+it backpropagates through windows of bounded length, and the state is carried from window
+to window until the text ends.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from itertools import islice
+
 import numpy as np
 
 HIDDEN = 16
-CLASSES = 32
-VOCABULARY = CLASSES * CLASSES
 WINDOW = 16
-# Texts that run side by side; their arrays stay in a core's cache.
+# Texts that are scored side by side, and those that are learned from side by side.
 SIDE = 1024
+LEARN_SIDE = 512
+# Spread of the first weights where it is not 0.15.
+START = {"x": 0.5, "p": 0.25, "w": 0.02, "c": 0.02}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """The rows' probabilities, in place of ``x``."""
+    x -= x.max(1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(1, keepdims=True)
+    return x
 
 
 class Gru:
-    """Weights by name; ``x`` holds each word's input to the gates."""
-
-    def __init__(self, weights: dict[str, np.ndarray] | None = None, seed: int = 5):
-        rng = np.random.default_rng(seed)
-        sizes = {"x": (VOCABULARY, 3 * HIDDEN), "h": (HIDDEN, 3 * HIDDEN), "c": (HIDDEN, CLASSES), "cb": (CLASSES,), "w": (CLASSES, HIDDEN, CLASSES), "wb": (CLASSES, CLASSES)}
-        self.w = weights or {k: (rng.normal(0, 0.15, s) * (k[-1] != "b")).astype(np.float32) for k, s in sizes.items()}
-
-    def expect(self, shares: np.ndarray) -> None:
-        """Set the output's biases to the words' shares, whatever came before."""
-        shares = np.append(shares, np.full(VOCABULARY - len(shares), 1e-12)).reshape(CLASSES, CLASSES)
-        self.w["cb"] = np.log(shares.sum(1)).astype(np.float32)
-        self.w["wb"] = np.log(shares / shares.sum(1, keepdims=True)).astype(np.float32)
+    """Weights by name; ``x`` holds a vector for each word, ``p`` takes it to the gates."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.w, self.classes = weights, len(weights["cb"])
+
+    @classmethod
+    def expecting(cls, shares: np.ndarray, seed: int = 5) -> Gru:
+        """An untrained model that gives every word its share, whatever came before."""
+        rng, n = np.random.default_rng(seed), math.isqrt(len(shares) - 1) + 1
+        sizes = {"x": (n * n, HIDDEN), "p": (HIDDEN, 3 * HIDDEN), "h": (HIDDEN, 3 * HIDDEN), "c": (HIDDEN, n), "w": (n, HIDDEN, n)}
+        weights = {k: rng.normal(0, START.get(k, 0.15), s).astype(np.float32) for k, s in sizes.items()}
+        shares = np.append(shares, np.full(n * n - len(shares), 1e-12)).reshape(n, n)
+        weights["cb"] = np.log(shares.sum(1)).astype(np.float32)
+        weights["wb"] = np.log(shares / shares.sum(1, keepdims=True)).astype(np.float32)
+        return cls(weights)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([v.ravel() for v in self.w.values()])
@@ -51,7 +63,7 @@ class Gru:
         return Gru(out)
 
     def step(self, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        x, h = self.w["x"][ids], state @ self.w["h"]
+        x, h = self.w["x"][ids] @ self.w["p"], state @ self.w["h"]
         gates = _sigmoid(x[:, : 2 * HIDDEN] + h[:, : 2 * HIDDEN])
         reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(x[:, 2 * HIDDEN :] + reset * h[:, 2 * HIDDEN :])
@@ -59,37 +71,34 @@ class Gru:
 
     def _likelihood(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Natural log probability of each id after its state."""
-        kind = ids // CLASSES
-        order = np.argsort(kind.astype(np.uint8), kind="stable")
-        states, kind, word = states[order], kind[order], (ids % CLASSES)[order]
-        cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
-        inner = np.concatenate([states[a:b] @ self.w["w"][k] + self.w["wb"][k] for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))])
-        outer, at, ones = states @ self.w["c"] + self.w["cb"], np.arange(len(ids)), np.ones(CLASSES, np.float32)
+        kind = ids // self.classes
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
+        states, kind, word = states[order], kind[order], (ids % self.classes)[order]
+        cuts = np.searchsorted(kind, np.arange(self.classes + 1))
+        inner = np.concatenate([states[a:b] @ self.w["w"][k] + self.w["wb"][k] for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a])
+        outer, at, ones = states @ self.w["c"] + self.w["cb"], np.arange(len(ids)), np.ones(self.classes, np.float32)
         out = np.empty(len(ids))
         out[order] = outer[at, kind] + inner[at, word] - np.log(np.exp(outer) @ ones) - np.log(np.exp(inner) @ ones)
         return out
 
-    def _output_gradients(self, states: np.ndarray, ids: np.ndarray, gradient: dict) -> np.ndarray:
-        """Adds the output weights' gradients of the negated log likelihood to ``gradient``
-        and returns those of the states."""
-        kind, word = ids // CLASSES, ids % CLASSES
-        wrong = np.exp(_log_softmax(states @ self.w["c"] + self.w["cb"]))
+    def _output_gradients(self, states: np.ndarray, ids: np.ndarray) -> tuple[dict, np.ndarray]:
+        """Gradients of the negated log likelihood: those of the output weights as (rows,
+        values), with only the classes that occur, and those of the states."""
+        kind, word = ids // self.classes, ids % self.classes
+        wrong = _softmax(states @ self.w["c"] + self.w["cb"])
         wrong[np.arange(len(ids)), kind] -= 1
-        gradient["c"] += states.T @ wrong
-        gradient["cb"] += wrong.sum(0)
+        out = {"c": (slice(None), states.T @ wrong), "cb": (slice(None), wrong.sum(0))}
         back = wrong @ self.w["c"].T
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            rows = order[cuts[k] : cuts[k + 1]]
-            if not len(rows):
-                continue
-            wrong = np.exp(_log_softmax(states[rows] @ self.w["w"][k] + self.w["wb"][k]))
+        order = np.argsort(kind.astype(np.uint16), kind="stable")
+        present, cuts = np.unique(kind[order], return_index=True)
+        inner, bias = np.empty((len(present), HIDDEN, self.classes), np.float32), np.empty((len(present), self.classes), np.float32)
+        for i, (k, rows) in enumerate(zip(present, np.split(order, cuts[1:]), strict=True)):
+            own = states[rows]
+            wrong = _softmax(own @ self.w["w"][k] + self.w["wb"][k])
             wrong[np.arange(len(rows)), word[rows]] -= 1
-            gradient["w"][k] += states[rows].T @ wrong
-            gradient["wb"][k] += wrong.sum(0)
+            inner[i], bias[i] = own.T @ wrong, wrong.sum(0)
             back[rows] += wrong @ self.w["w"][k].T
-        return back
+        return out | {"w": (present, inner), "wb": (present, bias)}, back
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural log probability of each text, given as joined ids and lengths.  Texts run
@@ -117,8 +126,8 @@ class Gru:
         return out
 
     def gradients(self, words: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
-        """Mean gradients over one window ``words`` (time, text); -1 is past a text's end."""
-        g = {k: np.zeros_like(v) for k, v in self.w.items()}
+        """Summed gradients over one window ``words`` (time, text), as (rows, values), and the
+        state after it; -1 is past a text's end."""
         valid, ids, steps = words >= 0, np.maximum(words, 0), []
         states = np.empty((*words.shape, HIDDEN), np.float32)
         for t in range(len(words)):
@@ -126,8 +135,8 @@ class Gru:
             steps.append(self.step(ids[t], state))
             state = steps[-1][0]
         back = np.zeros_like(states)
-        back[valid] = self._output_gradients(states[valid], ids[valid], g)
-        carry = np.zeros_like(state)
+        g, back[valid] = self._output_gradients(states[valid], ids[valid])
+        carry, recurrent = np.zeros_like(state), np.zeros_like(self.w["h"])
         inputs = np.empty((*words.shape, 3 * HIDDEN), np.float32)
         for t in reversed(range(len(words))):
             _, reset, keep, new, inner = steps[t]
@@ -136,23 +145,33 @@ class Gru:
             gate_reset = pre * inner * reset * (1 - reset)
             inputs[t] = np.concatenate([gate_reset, gate_keep, pre], 1)
             hidden = np.concatenate([gate_reset, gate_keep, pre * reset], 1)
-            g["h"] += states[t].T @ hidden
+            recurrent += states[t].T @ hidden
             carry = carry * keep + hidden @ self.w["h"].T + back[t]
-        np.add.at(g["x"], ids[valid], inputs[valid])
-        n = max(1, valid.sum())
-        return {k: v / n for k, v in g.items()}, state
-
-    def fit(self, texts: np.ndarray, rate: float, batch: int = 256) -> None:
-        """One pass of Adam over ``texts`` (text, time) in windows with carried state."""
-        first, second = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        step = 0
-        for i in range(0, len(texts), batch):
-            rows = texts[i : i + batch].T.astype(np.int64)
-            state = np.zeros((rows.shape[1], HIDDEN), np.float32)
-            for a in range(0, len(rows), WINDOW):
-                g, state = self.gradients(rows[a : a + WINDOW], state)
-                step += 1
-                for k, x in g.items():
-                    first[k] += 0.1 * (x - first[k])
-                    second[k] += 0.01 * (x * x - second[k])
-                    self.w[k] -= np.float32(rate / (1 - 0.9**step)) * first[k] / (np.sqrt(second[k] / np.float32(1 - 0.99**step)) + np.float32(1e-6))
+        rows, at = np.unique(ids[valid], return_inverse=True)
+        vectors = np.zeros((len(rows), HIDDEN), np.float32)
+        np.add.at(vectors, at, inputs[valid] @ self.w["p"].T)
+        return g | {"h": (slice(None), recurrent), "p": (slice(None), self.w["x"][ids[valid]].T @ inputs[valid]), "x": (rows, vectors)}, state
+
+    def fit(self, texts: Iterable[np.ndarray], rate: float) -> int:
+        """One pass of Adagrad over all words of ``texts`` (ids); returns their number.
+
+        Texts run side by side, each from its first word to its last with its state carried
+        along, and the next text begins where one has ended.  Gradients are summed, so every
+        word weighs the same however many texts still run."""
+        texts, running, seen = iter(texts), [], 0
+        state, squares = np.zeros((0, HIDDEN), np.float32), {k: np.ones_like(v) for k, v in self.w.items()}
+        while True:
+            running += [x for x in islice(texts, LEARN_SIDE - len(running)) if len(x)]
+            if not running:
+                return seen
+            state = np.concatenate([state, np.zeros((len(running) - len(state), HIDDEN), np.float32)])
+            words = np.full((WINDOW, len(running)), -1, np.int64)
+            for i, text in enumerate(running):
+                words[: len(text), i] = text[:WINDOW]
+            g, state = self.gradients(words, state)
+            for k, (rows, x) in g.items():
+                squares[k][rows] += x * x
+                self.w[k][rows] -= np.float32(rate) * x / np.sqrt(squares[k][rows])
+            seen += int((words >= 0).sum())
+            state = state[[len(x) > WINDOW for x in running]]
+            running = [x[WINDOW:] for x in running if len(x) > WINDOW]

@@ -2,8 +2,8 @@
 
 Word counts come from all training documents.  The model in `gru` predicts the most frequent
 words and one mark for all others; such a word then has its share of the others' counts.
-The model learns from one excerpt of every training document: tasks train on their share in
-parallel, and their weights are averaged after each round.
+The model learns from all words of every training document: tasks train on their share of
+the texts in parallel, and their weights are averaged after each round.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skygrid.llm.common import id_remainder, saved, share, shared, ship, text_key
-from skygrid.llm.gru import VOCABULARY, Gru
+from skygrid.llm.gru import Gru
 from skygrid.sources.tables import load
 
-EXCERPT = 32
 ROUNDS = 3
-# Excerpts that one task trains on in a round.
-SHARE = 20_000
+# Words that one task trains on in a round, at least.
+SHARE = 640_000
+# The model knows this many of the most frequent words.
+VOCABULARY = 1_023
 # Counts of the most frequent words are broadcast; rarer ones are joined.
 FREQUENT = 200_000
 # Stands for the end of a text among the words.
@@ -55,45 +56,40 @@ def _train(docs: DataFrame, place: dict[bytes, int], shares: np.ndarray) -> Gru:
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(place)
 
-    def excerpt(batches):
+    def encode(batches):
         for batch in batches:
-            out = np.full((batch.num_rows, EXCERPT), -1, np.int16)
-            for row, text, key in zip(out, batch.column("text"), batch.column("key").to_pylist(), strict=True):
-                words = [*_words(text), END]
-                begin = key % max(1, len(words) - EXCERPT + 1)
-                ids = [known.value.get(w, 0) for w in words[begin : begin + EXCERPT]]
-                row[: len(ids)] = ids
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([x.tobytes() for x in out], pa.binary())], ["key", "ids"])
-
-    excerpts = saved(docs.select(text_key("text").alias("key"), "text").mapInArrow(excerpt, "key long, ids binary"), "excerpts")
-    tasks = max(1, excerpts.count() // ROUNDS // SHARE)
-    model = Gru()
-    model.expect(shares)
+            ids = [np.array([known.value.get(w, 0) for w in (*_words(text), END)], "<i4") for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())], ["key", "n", "ids"])
+
+    texts = saved(docs.select(text_key("text").alias("key"), "text").mapInArrow(encode, "key long, n long, ids binary"), "training-texts")
+    model = Gru.expecting(shares)
+    # A task's share grows with the weights that it returns.
+    tasks = max(1, (texts.agg(F.sum("n")).first()[0] or 0) // ROUNDS // max(SHARE, len(model.flat()) // 4))
     for turn in range(ROUNDS):
-        start, rate = share(spark, model), 0.01 / (1 + 2 * turn)
+        start, rate = share(spark, model), 0.2 / (1 + 2 * turn)
 
         def learn(batches, start=start, rate=rate):
-            rows = [np.frombuffer(x.as_py(), np.int16) for batch in batches for x in batch.column("ids")]
-            if rows:
-                own = Gru({k: v.copy() for k, v in shared(start).w.items()})
-                own.fit(np.stack(rows), rate)
+            own = shared(start)
+            n = own.fit((np.frombuffer(x.as_py(), "<i4") for batch in batches for x in batch.column("ids")), rate)
+            if n:
                 for i, part in enumerate(np.array_split(own.flat(), 16)):
-                    yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([float(len(rows))]), pa.array([part.astype("<f8").tobytes()])], ["part", "n", "weights"])
+                    yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([float(n)]), pa.array([part.astype("<f4").tobytes()])], ["part", "n", "weights"])
 
         def average(batches):
             total, sums = Counter(), {}
             for batch in batches:
                 for row in batch.to_pylist():
                     total[row["part"]] += row["n"]
-                    sums[row["part"]] = sums.get(row["part"], 0) + row["n"] * np.frombuffer(row["weights"], "<f8")
+                    sums[row["part"]] = sums.get(row["part"], 0) + row["n"] * np.frombuffer(row["weights"], "<f4").astype(float)
             parts = list(sums)
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([float(total[p]) for p in parts], pa.float64()), pa.array([(sums[p] / total[p]).tobytes() for p in parts], pa.binary())], ["part", "n", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array([float(total[p]) for p in parts], pa.float64()), pa.array([(sums[p] / total[p]).astype("<f4").tobytes() for p in parts], pa.binary())], ["part", "n", "weights"])
 
         kind = "part long, n double, weights binary"
-        mine = excerpts.where(F.pmod("key", F.lit(ROUNDS)) == turn).repartition(tasks, F.xxhash64("key", "ids"))
-        parts = mine.sortWithinPartitions(F.xxhash64("ids")).mapInArrow(learn, kind).repartition("part").mapInArrow(average, kind).collect()
+        mine = texts.where(F.pmod("key", F.lit(ROUNDS)) == turn).repartitionById(tasks, F.pmod(F.xxhash64("key"), F.lit(tasks)).cast("int"))
+        # Long texts begin first, so that none is left to run alone.
+        parts = mine.sortWithinPartitions(F.desc("n"), "key").mapInArrow(learn, kind).repartition("part").mapInArrow(average, kind).collect()
         if parts:
-            model = model.with_flat(np.concatenate([np.frombuffer(r["weights"], "<f8") for r in sorted(parts, key=lambda r: r["part"])]))
+            model = model.with_flat(np.concatenate([np.frombuffer(r["weights"], "<f4") for r in sorted(parts, key=lambda r: r["part"])]))
     return model
 
 
@@ -111,10 +107,11 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     size = math.log10(total + kinds + 1)
-    vocabulary = top[: VOCABULARY - 1]
+    vocabulary = top[:VOCABULARY]
     other = (total + kinds + 1 - sum(n + 1 for _, n in vocabulary)) / (total + kinds + 1)
     shares = np.array([other] + [(n + 1) / (total + kinds + 1) for _, n in vocabulary])
     model = _train(training, {w: i for i, (w, _) in enumerate(vocabulary, 1)}, shares)
+    known = len(vocabulary)
     sent = share(spark, (model, {w: i for i, (w, _) in enumerate(top)}, np.log10(np.array([n + 1 for _, n in top], float))))
 
     def run(batches):
@@ -131,7 +128,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             text = np.repeat(np.arange(len(lengths)), lengths)
             log = np.where(flat >= 0, np.append(logs, 0)[flat], 0)
-            outside = (flat < 0) | (flat >= VOCABULARY - 1)
+            outside = (flat < 0) | (flat >= known)
             sums = [np.bincount(text, x, len(lengths)) for x in (flat >= 0, log, log * outside, outside)]
             likely = model.score(np.where(outside, 0, flat + 1), lengths) / math.log(10)
             arrays = [batch.column("doc_id"), pa.array(lengths), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:]), pa.array(likely), pa.array(rest, pa.list_(pa.binary()))]

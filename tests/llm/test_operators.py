@@ -150,6 +150,14 @@ def test_likelihood_counts_and_sums(spark, docs):
     assert likelihood.score(docs.limit(0), training).count() == 0
 
 
+def test_likelihood_learns_from_whole_texts(spark):
+    """Few but long texts with a plain order of words: their beginnings alone teach too little."""
+    rows = [(i, " ".join("abcdefgh"[(i + j) % 8] for j in range(6000))) for i in range(20)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    for r in likelihood.score(texts, texts).collect():
+        assert r["score"] > r["base_score"] / 4
+
+
 def test_quality_held_out(spark):
     rows = [(i, prose(i, 60) if i % 2 else " ".join(f"{w}$$$" for w in prose(i, 60).split()), i % 2) for i in range(200)]
     net = quality.train(spark.createDataFrame(rows, "doc_id long, text string, label int"))
