@@ -2,7 +2,7 @@
 
 The tree is fitted on a bounded sample, and every vector is filed under one leaf.  A query
 walks the tree best-bin-first: a priority queue always opens the node whose centre is most
-similar.  How many leaves a query visits is calibrated: probe queries are answered by brute
+similar.  How many leaves a query visits, unless they hold too few vectors, is calibrated: probe queries are answered by brute
 force, and visits widen until the wanted share of their true neighbours is covered.  Leaves
 are searched in parallel, large ones in parts, with exact double-precision cosines.
 """
@@ -82,13 +82,15 @@ class Tree:
                 todo.extend(self.children[node])
         return leaf
 
-    def visit(self, unit: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves of a best-bin-first walk."""
+    def visit(self, unit: np.ndarray, leaves: int, ids: dict[int, int], least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves of a best-bin-first walk, and more until they hold
+        ``least`` ids.  Only leaves in ``ids``, which has their numbers of ids, count."""
         near, found, queue = self.centres @ unit, [], [(0.0, 0)]
-        while queue and len(found) < leaves:
+        while queue and (len(found) < leaves or least > 0):
             _, node = heapq.heappop(queue)
-            if not self.children[node]:
+            if node in ids:
                 found.append(node)
+                least -= ids[node]
             for child in self.children[node]:
                 heapq.heappush(queue, (-near[child], child))
         return found
@@ -169,6 +171,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
 
     filed = saved(vectors.mapInPandas(file, "vec_id long, embedding array<double>, leaf long"), "vector-leaves")
 
+    # Large leaves are searched in parts; a query goes to every part of the leaves it visits.
+    parts = {r["leaf"]: -(-r["count"] // PART_ROWS) for r in filed.groupBy("leaf").count().collect()}
+    # An id with vectors in several leaves counts in one of them.
+    ids = dict.fromkeys(parts, 0) | {r["leaf"]: r["count"] for r in filed.groupBy("vec_id").agg(F.min("leaf").alias("leaf")).groupBy("leaf").count().collect()}
+
     # Calibration: true neighbours of probe queries, and how late the walk reaches their leaves.
     probes = queries.orderBy(F.xxhash64(F.lit("probe"), "vec_id"), "vec_id").limit(PROBES).toPandas()
     if probes.empty:
@@ -183,18 +190,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     truth = filed.mapInPandas(brute, "query_id long, vec_id long, score double, leaf long").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).toPandas()
-    walks = {q: {leaf: i for i, leaf in enumerate(tree.visit(v, len(tree.centres)))} for q, v in zip(probe_ids, _unit(probe_rows), strict=True)}
+    walks = {q: {leaf: i for i, leaf in enumerate(tree.visit(v, len(tree.centres), ids))} for q, v in zip(probe_ids, _unit(probe_rows), strict=True)}
     late = np.sort([walks[q][leaf] for q, leaf in zip(truth["query_id"], truth["leaf"], strict=True)])
     visits = int(late[min(len(late) - 1, int(np.ceil(recall * len(late))))]) + 1 if len(late) else 1
 
-    # Large leaves are searched in parts; a query goes to every part of the leaves it visits.
-    parts = {r["leaf"]: -(-r["count"] // PART_ROWS) for r in filed.groupBy("leaf").count().collect()}
-
     def walk(batches):
         tree = shared(sent)
         for df in batches:
             if len(df):
-                places = [[(leaf, p) for leaf in tree.visit(v, visits) for p in range(parts.get(leaf, 0))] for v in _unit(_stack(df["embedding"]))]
+                places = [[(leaf, p) for leaf in tree.visit(v, visits, ids, k + 1) for p in range(parts[leaf])] for v in _unit(_stack(df["embedding"]))]
                 rows = df.loc[df.index.repeat([len(x) for x in places])]
                 flat = np.array([x for p in places for x in p], np.int64).reshape(-1, 2)
                 yield rows.assign(leaf=flat[:, 0], part=flat[:, 1])

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from skygrid.llm import chat, contamination, language, likelihood, neighbours, passages, quality, simhash, tokens, warc
 from skygrid.llm.components import components
 
@@ -208,3 +209,19 @@ def test_neighbours_recall_and_ties(spark):
     assert hits >= 0.9 * 5 * 60 and len(got) == 300
     assert got[got["query_id"] == 150]["vec_id"].tolist() == [100, 101, 102, 103, 104]
     assert neighbours.search(table.limit(0), table).count() == 0
+
+
+def test_neighbours_are_complete_where_leaves_are_small(spark):
+    """Without a wanted recall one leaf is visited, and no leaf holds 200 vectors."""
+    x = np.random.default_rng(1).normal(size=(3000, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.search(table, table.where("vec_id % 100 = 0"), k=200, recall=0).groupBy("query_id").count().collect()
+    assert [r["count"] for r in got] == [200] * 30
+
+
+def test_pipeline_refuses_tokens_that_do_not_decode_to_the_text(spark, docs, monkeypatch):
+    assert corpus_pipeline.tokenised(spark, docs, "").count() == docs.count()
+    decode = tokens.decode
+    monkeypatch.setattr(tokens, "decode", lambda *a: decode(*a).withColumn("decoded", tokens.F.lit(b"x")))
+    with pytest.raises(Exception, match="do not decode"):
+        corpus_pipeline.tokenised(spark, docs, "").collect()
