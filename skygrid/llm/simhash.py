@@ -148,33 +148,40 @@ def _forests(rows: np.ndarray, cuts: np.ndarray, max_bits: int):
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, text_key, fp, component_id`` for each row of ``docs`` (doc_id, text).
+    """``doc_id, text_key, fp, component_id, component_key`` for each row of ``docs`` (doc_id,
+    text).
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
-    ``component_id`` is the smallest doc_id reachable over links.  Texts without words have
+    ``component_id`` is the smallest doc_id reachable over links, and ``component_key`` the
+    smallest text_key with that id among them.  Texts without words have
     fingerprint 0.  Repeated rows stay repeated; a null doc_id gets a component but is never
     its name unless nothing else is there."""
     marked = saved(fingerprints(docs, words), "fingerprints")
-    first = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    first = marked.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first"))
     group = components(near_links(first.select("fp"), max_bits))
     group = saved(first.join(group.withColumnRenamed("node", "fp"), "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root")), "fingerprint-groups")
-    name = group.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(group.join(name, "root").select("fp", "component_id"), "fp").select("doc_id", "text_key", "fp", "component_id")
+    name = group.groupBy("root").agg(F.min("first").alias("name"))
+    name = name.select("root", F.col("name.doc_id").alias("component_id"), F.col("name.text_key").alias("component_key"))
+    return marked.join(group.join(name, "root").select("fp", "component_id", "component_key"), "fp").select("doc_id", "text_key", "fp", "component_id", "component_key")
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the document with the
-    smallest id stays, and of repeated rows with that id one."""
+    smallest id stays, and of repeated rows one.
+
+    Ids may be null or shared by different texts: rows are told apart by id and text, and a
+    row without an id stays only if its group has none with one."""
     found = saved(near_duplicates(docs, words, max_bits), "near-duplicates")
-    gone = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("gone_id")).distinct()
-    kept = docs.join(small_side(saved(gone, "near-duplicates-gone")), F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
-    again = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again_id"))
-    again = saved(again, "repeated-ids")
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
+    row = [F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key")]
+    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (text_key("text") == F.col("other_key"))
+    gone = found.where(~stays).select(row).distinct()
+    kept = docs.join(small_side(saved(gone, "near-duplicates-gone")), same, "left_anti")
+    again = saved(found.where(stays).groupBy("doc_id", "text_key").count().where("count > 1").select(row), "repeated-rows")
     if again.isEmpty():
         return kept
-    is_again = F.col("doc_id").eqNullSafe(F.col("again_id"))
-    once = kept.join(small_side(again), is_again, "left_anti")
-    return once.unionByName(kept.join(small_side(again), is_again, "left_semi").orderBy("text").dropDuplicates(["doc_id"]))
+    once = kept.join(small_side(again), same, "left_anti")
+    return once.unionByName(kept.join(small_side(again), same).dropDuplicates(["other_id", "other_key"]).select(docs.columns))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

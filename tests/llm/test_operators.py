@@ -115,6 +115,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and kept.count() == len({r["component_id"] for r in got})
 
 
+def test_different_texts_with_null_or_shared_ids_stay(spark):
+    texts = [prose(700 + i, 60) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (1, texts[2]), (1, texts[3]), (1, texts[3]), (2, texts[3]), (2, texts[4])]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4])])
+
+
 @pytest.mark.parametrize("part", [passages.SORT_ROWS, 3])
 def test_repeated_passages_equal_brute_force(docs, monkeypatch, part):
     """Small parts make most anchors of the shared passages frequent ones."""
