@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 
 from skygrid.operators.spectra import CELL
 
-# RA offsets of neighbouring cells, including the wrap at RA 0 / 360 (a difference of
-# 359 or 360 degrees between whole-degree cells is one step around the sky).
-RA_STEPS = (-360, -359, -1, 0, 1, 359, 360)
-DEC_STEPS = (-1, 0, 1)
+# Cells are neighbours if their RA differs by at most one cell, or by at least this much
+# (whole-degree cells at RA 359 and 0 are one step apart).
+RA_WRAP = 359
 
 
 def neighbour_edges(cells: DataFrame) -> DataFrame:
     """Directed edges (src -> dst) between distinct neighbouring cells of ``cells``."""
-    offs = F.explode(F.array(*[F.struct(F.lit(a).alias("dr"), F.lit(b).alias("dd")) for a in RA_STEPS for b in DEC_STEPS]))
-    cand = cells.select(*CELL, offs.alias("o")).select(
-        F.col("ra_ix").alias("src_ra"), F.col("dec_ix").alias("src_dec"),
-        (F.col("ra_ix") + F.col("o.dr")).alias("ra_ix"), (F.col("dec_ix") + F.col("o.dd")).alias("dec_ix"),
-    )
-    edges = cand.join(cells.select(*CELL), CELL, "inner").select(
-        "src_ra", "src_dec", F.col("ra_ix").alias("dst_ra"), F.col("dec_ix").alias("dst_dec")
-    )
+    steps = F.array(*map(F.lit, (-1, 0, 1)))
+    src = cells.select(F.col("ra_ix").alias("src_ra"), F.col("dec_ix").alias("src_dec"))
+    dst = cells.select(F.col("ra_ix").alias("dst_ra"), F.col("dec_ix").alias("dst_dec"))
+    rows = src.withColumn("dst_dec", F.explode(F.transform(steps, lambda d: F.col("src_dec") + d)))
+    close = rows.withColumn("dst_ra", F.explode(F.transform(steps, lambda d: F.col("src_ra") + d))).join(dst, ["dst_ra", "dst_dec"])
+    around = rows.join(dst, (rows["dst_dec"] == dst["dst_dec"]) & (F.abs(F.col("src_ra") - F.col("dst_ra")) >= RA_WRAP))
+    edges = close.select("src_ra", "src_dec", "dst_ra", "dst_dec").union(around.select("src_ra", "src_dec", "dst_ra", dst["dst_dec"]))
     return edges.where((F.col("src_ra") != F.col("dst_ra")) | (F.col("src_dec") != F.col("dst_dec"))).distinct()
 
 

@@ -6,6 +6,8 @@ counts as 0).  The canvas is 360 rows (RA) by 180 columns (DEC) at precision 0.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,7 +174,7 @@ def raster_marker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.marker_rings(sky_markers(spark, tables_dir), CANVAS)
 
 
-_RINGS_SQL = """
+RINGS_SQL = """
 rings AS (
   SELECT marker_id, CAST(cr + dr AS INTEGER) AS px_row, CAST(cc + dc AS INTEGER) AS px_col FROM (
     SELECT marker_id, CAST(trunc(ra_deg) AS BIGINT) + 3 AS cr, CAST(trunc(dec_deg + 90) AS BIGINT) + 3 AS cc,
@@ -181,7 +183,7 @@ rings AS (
   WHERE r > 0 AND (2 * r - 1) * (2 * r - 1) <= 4 * (dr * dr + dc * dc) AND 4 * (dr * dr + dc * dc) < (2 * r + 1) * (2 * r + 1)
     AND cr + dr BETWEEN 0 AND 359 AND cc + dc BETWEEN 0 AND 179)"""
 
-RASTER_MARKER_SQL = f"WITH {_RINGS_SQL} SELECT * FROM rings"
+RASTER_MARKER_SQL = f"WITH {RINGS_SQL} SELECT * FROM rings"
 
 
 def rendered_pixels(spark: SparkSession, tables_dir: str, canvas: rs.Canvas = CANVAS) -> DataFrame:
@@ -190,7 +192,7 @@ def rendered_pixels(spark: SparkSession, tables_dir: str, canvas: rs.Canvas = CA
     return rs.overlay_rings(dense, rs.marker_rings(sky_markers(spark, tables_dir), canvas))
 
 
-SKY_IMAGE_RENDER_SQL = f"""{_CANVAS_SQL}, {_RINGS_SQL}
+SKY_IMAGE_RENDER_SQL = f"""{_CANVAS_SQL}, {RINGS_SQL}
 SELECT d.px_row, d.px_col,
        CASE WHEN h.px_row IS NULL THEN red ELSE 255 END AS red,
        CASE WHEN h.px_row IS NULL THEN green ELSE 255 END AS green,
@@ -200,12 +202,30 @@ FROM dense d LEFT JOIN (SELECT DISTINCT px_row, px_col FROM rings) h USING (px_r
 """
 
 
-def store_pixels(store: CountStore, markers: DataFrame) -> DataFrame:
-    """The sky image of a count store's totals, on the canvas of the store's own grid."""
+def _store_layers(store: CountStore, markers: DataFrame) -> tuple[DataFrame, DataFrame, rs.Canvas]:
+    """Painted pixels of a store's totals, ring pixels, and the canvas of the store's grid."""
     canvas = rs.Canvas(store.grid.precision)
     wide = hist.cells(store.counts(), store.axis, upto=7)
     coloured = rs.pixel_rectangular(bd.rgb_channels(wide, store.axis, Bands.image(), 1), canvas)
-    return rs.overlay_rings(rs.dense(rs.splat(coloured, canvas, 1), canvas), rs.marker_rings(markers, canvas))
+    return rs.splat(coloured, canvas, 1), rs.marker_rings(markers, canvas), canvas
+
+
+def store_pixels(store: CountStore, markers: DataFrame) -> DataFrame:
+    """The sky image of a count store's totals, on the canvas of the store's own grid."""
+    painted, rings, canvas = _store_layers(store, markers)
+    return rs.overlay_rings(rs.dense(painted, canvas), rings)
+
+
+def write_store_image(store: CountStore, markers: DataFrame, tile: int = 512) -> DataFrame:
+    """Write the sky image of a store's totals as PNG tiles, in a new folder beside the
+    counts whose name carries the store's parameters; returns one row per tile."""
+    painted, rings, canvas = _store_layers(store, markers)
+    name = image_name(store.grid.precision, store.axis.width_mev, store.axis.max_mev)
+    folder = f"{store.root}/images/{name}-{uuid.uuid4().hex[:12]}"
+    rings = rings.select(*rs.PIXEL, *[F.lit(255).alias(c) for c in rs.RGBA])
+    tiles = write_png_tiles([painted, rings], folder, canvas, tile)
+    tiles.write.parquet(f"{folder}/index")
+    return store.spark.read.schema(tiles.schema).parquet(f"{folder}/index")
 
 
 def raster_splat_fine(spark: SparkSession, tables_dir: str) -> DataFrame:

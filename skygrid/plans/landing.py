@@ -12,7 +12,7 @@ from skygrid.plans.workspace import run_dir
 from skygrid.sources import fits_scan
 from skygrid.sources.files import list_names, write_small
 from skygrid.sources.landing import manifest_for, observed_weeks, pending, reconcile
-from skygrid.sources.tables import fits_files, landed_files, photon_events
+from skygrid.sources.tables import fits_files, landed_files, photon_events, read_parquet_or_none
 
 FIRST_WEEK, LAST_WEEK = 856, 875
 
@@ -129,9 +129,15 @@ def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> Da
     A batch counts only once its commit file exists, so what a stopped run leaves behind
     is never read."""
     batches = [n.removesuffix(".json") for n in list_names(f"{out_dir}/commits") if n.endswith(".json")]
-    if not batches:
+    held = read_parquet_or_none(spark, f"{out_dir}/{table}", f"{schema}, batch STRING") if batches else None
+    if held is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{out_dir}/{b}/{table}" for b in batches])
+    return held.where(F.col("batch").isin(batches)).select(*[c.split()[0] for c in schema.split(", ")])
+
+
+def _append(rows: DataFrame, out_dir: str, table: str, batch: str, *by: str) -> None:
+    """Add a batch's rows to a table, in folders by the columns ``by`` and the batch."""
+    rows.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy(*by, "batch").parquet(f"{out_dir}/{table}")
 
 
 def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -178,8 +184,8 @@ def ingest(files: DataFrame, staged_sources: DataFrame, out_dir: str) -> DataFra
     n = pending.count()
     if n:
         candidates = files.join(F.broadcast(pending) if n <= BROADCAST_PATHS else pending, "path", "left_semi")
-        fits_scan.check_files(candidates).select("path", "status").write.parquet(f"{out_dir}/{batch}/files")
-        decoded_rows(candidates).select(*STAGED_COLUMNS, "reason").write.parquet(f"{out_dir}/{batch}/rows")
+        _append(fits_scan.check_files(candidates).select("path", "status"), out_dir, "files", batch)
+        _append(decoded_rows(candidates).select(*STAGED_COLUMNS, "reason"), out_dir, "rows", batch, "week_id")
         _commit(out_dir, batch)
     return staged_rows(spark, out_dir)
 
@@ -194,14 +200,14 @@ def ingest_from_storage(spark: SparkSession, landing: str, staged_sources: DataF
 
     out_dir, batch = out_dir.rstrip("/"), f"batch-{uuid.uuid4().hex[:12]}"
     outcomes = _not_handled(file_report(spark, landing), staged_sources, out_dir).select("path", "status")
-    outcomes.write.parquet(f"{out_dir}/{batch}/files")
-    outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out_dir}/{batch}/files")
+    _append(outcomes, out_dir, "files", batch)
+    outcomes = spark.read.schema(f"{OUTCOME_SCHEMA}, batch STRING").parquet(f"{out_dir}/files").where(F.col("batch") == batch)
     paths = [r.path for r in outcomes.where(F.col("status") == "ok").select("path").collect()]
     if paths:
         rows = validated(read_fits_events(spark, "\n".join(paths), split_bytes=split_bytes))
     else:
         rows = spark.createDataFrame([], f"{STAGED_SCHEMA}, reason STRING")
-    rows.select(*STAGED_COLUMNS, "reason").write.parquet(f"{out_dir}/{batch}/rows")
+    _append(rows.select(*STAGED_COLUMNS, "reason"), out_dir, "rows", batch, "week_id")
     _commit(out_dir, batch)
     return staged_rows(spark, out_dir)
 

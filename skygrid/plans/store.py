@@ -17,12 +17,12 @@ from skygrid.operators import events as ev
 from skygrid.operators import history as hist
 from skygrid.operators import spectra as sp
 from skygrid.params import EnergyAxis, Grid
-from skygrid.plans.image import store_pixels
+from skygrid.plans.image import RINGS_SQL, store_pixels, write_store_image
 from skygrid.plans.spectra import WEEKLY_POSITION_COUNTS_SQL
 from skygrid.plans.workspace import run_dir
 from skygrid.sources.csv_io import export_name, export_wide_csv, read_wide_csv
 from skygrid.sources.store import CountStore
-from skygrid.sources.tables import count_store, photon_events, sky_markers
+from skygrid.sources.tables import COUNT_STORE, count_store, photon_events, read_parquet_or_none, sky_markers, table_path
 
 GRID = Grid(0, "nearest")
 AXIS = EnergyAxis()
@@ -59,14 +59,18 @@ def week_counts(events: DataFrame, week: int | None, grid: Grid = GRID, axis: En
 
 
 def _store_with_history(spark: SparkSession, tables_dir: str, job: str) -> CountStore:
+    """A new store with the older one as its history; a missing older store reads as empty."""
     store = CountStore.under(spark, run_dir(spark, job), GRID, AXIS)
-    store.import_history(count_store(spark, tables_dir))
+    history = read_parquet_or_none(spark, table_path(tables_dir, COUNT_STORE))
+    if history is not None:
+        store.import_history(history)
     return store
 
 
-def export_update(store: CountStore, week: int) -> str:
+def export_update(store: CountStore, week: int, through: list[int] | None = None) -> str:
     """The weekly and cumulative wide tables as labelled CSV, DEC then RA order, in a new
-    folder for each update; returns that folder.
+    folder for each update; returns that folder.  ``through`` has the weeks that the
+    cumulative table adds up, by default all.
 
     The cumulative table pivots the per-week rows directly (the per-bin sums add the
     weeks), so the totals take a single aggregate."""
@@ -74,7 +78,9 @@ def export_update(store: CountStore, week: int) -> str:
     folder = f"{store.root}/exports/week{week}-{uuid.uuid4().hex[:12]}"
     # Only whole-degree grids are small enough for one file.
     single = grid.precision == 0
-    for kind, long in (("weekly_counts", store.counts().where(F.col("week_id") == week)), ("cumulative_counts", store.counts())):
+    counts = store.counts()
+    summed = counts if through is None else counts.where(F.col("week_id").isin(through))
+    for kind, long in (("weekly_counts", counts.where(F.col("week_id") == week)), ("cumulative_counts", summed)):
         wide = hist.wide_with_degrees(hist.cells(long, axis), grid, axis)
         export_wide_csv(wide, f"{folder}/{export_name(kind, grid, axis, week)}", axis, single_file=single)
     return folder
@@ -116,12 +122,44 @@ GROUP BY ra_ix, dec_ix, bin HAVING sum(n) > 0
 """
 
 
-def updated_sky_image(spark: SparkSession, tables_dir: str, week: int = WEEK) -> DataFrame:
-    """Add one week's photon counts to the cumulative store and render the new totals, with
-    marker rings, as dense RGBA pixel rows."""
-    store = _store_with_history(spark, tables_dir, "updated_sky_image")
-    store.add_week(week, week_counts(_events(spark, tables_dir, week), week))
-    return store_pixels(store, sky_markers(spark, tables_dir))
+def photon_week_counts(events: DataFrame, grid: Grid = GRID, axis: EnergyAxis = AXIS) -> DataFrame:
+    """Long counts by ``week_id`` with presence rows: each photon counts once in the whole
+    table, in the week of its latest copy."""
+    rows = ev.valid_latest(events.select(*ev.PHOTON_KEY, "ingested_at", "week_id", *ev.CORE))
+    return sp.cell_counts_long(rows, grid, axis, keys=["week_id"], keep_empty_cells=True)
+
+
+def updated_sky_image(spark: SparkSession, tables_dir: str, grid: Grid = GRID, axis: EnergyAxis = AXIS) -> DataFrame:
+    """Add all staged photons to the cumulative store, write the image of the new totals with
+    its marker rings as PNG tiles, and return it as dense RGBA pixel rows."""
+    store = CountStore.under(spark, run_dir(spark, "updated_sky_image"), grid, axis)
+    store.import_history(count_store(spark, tables_dir))
+    events, markers = photon_events(spark, tables_dir), sky_markers(spark, tables_dir)
+    store.write_weeks(photon_week_counts(events, grid, axis), staged_weeks(events))
+    write_store_image(store, markers)
+    return store_pixels(store, markers)
+
+
+UPDATED_SKY_IMAGE_SQL = f"""
+WITH {_HISTORY_SQL},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, event_id ORDER BY ingested_at DESC) AS rn
+                          FROM photon_events) WHERE rn = 1 AND {_FINITE_ALL}),
+stored AS (SELECT * FROM history UNION ALL
+           SELECT {_NEAREST_CELL}, CAST(floor(energy_mev::DOUBLE / 10000.0) AS INTEGER), 1 FROM latest),
+cells AS (SELECT ra_ix, dec_ix, least(255, coalesce(sum(n) FILTER (WHERE bin = 0), 0)) AS red,
+                 least(255, coalesce(sum(n) FILTER (WHERE bin BETWEEN 1 AND 6), 0)) AS green FROM stored GROUP BY 1, 2),
+px AS (SELECT *, ra_ix + 3 + dr AS px_row, dec_ix + 93 + dc AS px_col
+       FROM cells, (VALUES (-1), (0)) r(dr), (VALUES (-1), (0)) c(dc)),
+painted AS (SELECT px_row, px_col, arg_max(red, (dec_ix, ra_ix)) AS red, arg_max(green, (dec_ix, ra_ix)) AS green FROM px GROUP BY 1, 2),
+{RINGS_SQL},
+ringed AS (SELECT DISTINCT px_row, px_col, true AS ring FROM rings),
+canvas AS (SELECT r AS px_row, c AS px_col FROM range(360) t(r), range(180) u(c))
+SELECT CAST(px_row AS INTEGER) AS px_row, CAST(px_col AS INTEGER) AS px_col,
+       CAST(CASE WHEN ring THEN 255 ELSE coalesce(red, 0) END AS INTEGER) AS red,
+       CAST(CASE WHEN ring THEN 255 ELSE coalesce(green, 0) END AS INTEGER) AS green,
+       CASE WHEN ring THEN 255 ELSE 0 END AS blue, 255 AS alpha
+FROM canvas LEFT JOIN painted USING (px_row, px_col) LEFT JOIN ringed USING (px_row, px_col)
+"""
 
 
 def cumulative_counts(spark: SparkSession, tables_dir: str, week: int = WEEK) -> DataFrame:

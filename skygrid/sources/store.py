@@ -111,26 +111,36 @@ class CountStore:
         return self
 
     # -- ledger ------------------------------------------------------------------------
+    def _entries(self) -> list[dict]:
+        """All ledger entries in the order of their commits."""
+        entries = []
+        for name in list_names(self.ledger_path):
+            if name.endswith(".json"):
+                try:
+                    entries += json.loads(read_small(f"{self.ledger_path}/{name}") or b"")
+                except ValueError as err:
+                    raise StoreDamaged(f"commit file {self.ledger_path}/{name} cannot be read") from err
+        return entries
+
     def current_versions(self, refresh: bool = False) -> dict[int, str]:
         """Week -> current version, from the ledger (a small metadata read, kept after the
         first one; this object is the store's only writer)."""
         if self._current is None or refresh:
             current: dict[int, str] = {}
-            for name in list_names(self.ledger_path):
-                if not name.endswith(".json"):
-                    continue
-                try:
-                    entries = json.loads(read_small(f"{self.ledger_path}/{name}") or b"")
-                except ValueError as err:
-                    raise StoreDamaged(f"commit file {self.ledger_path}/{name} cannot be read") from err
-                for e in entries:
-                    if e["kind"] == RESET:
-                        current = {}
-                    else:
-                        current[int(e["week_id"])] = e["version"]
+            for e in self._entries():
+                if e["kind"] == RESET:
+                    current = {}
+                else:
+                    current[int(e["week_id"])] = e["version"]
             self._current = current
         return dict(self._current)
 
+    def added_weeks(self) -> list[int]:
+        """Weeks with counts of their own, in the order in which they came; weeks that came
+        with the history are not among them."""
+        current = self.current_versions()
+        return [w for w, version in current.items() if version != current.get(HISTORY_WEEK)]
+
     def recorded_weeks(self, refresh: bool = False) -> set[int]:
         """Weeks the store has committed."""
         return set(self.current_versions(refresh))
@@ -163,17 +173,19 @@ class CountStore:
         out.write.mode("append").partitionBy("week_id", "version").parquet(self.counts_path)
         return version
 
-    def write_week(self, week_id: int, long: DataFrame) -> None:
-        """Make ``long`` (ra_ix, dec_ix, bin, n) the current counts of week ``week_id``."""
-        version = self._write_version(long.withColumn("week_id", F.lit(week_id)))
-        self._record([(week_id, version, "week")])
+    def write_week(self, week_id: int, long: DataFrame) -> str:
+        """Make ``long`` (ra_ix, dec_ix, bin, n) the current counts of week ``week_id``;
+        returns the version by which these counts stay readable."""
+        return self.write_weeks(long.withColumn("week_id", F.lit(week_id)), [week_id])
 
-    def write_weeks(self, long_with_week: DataFrame, weeks: list[int]) -> None:
-        """Make the batch the current counts of every week in ``weeks``, in one job.
+    def write_weeks(self, long_with_week: DataFrame, weeks: list[int]) -> str:
+        """Make the batch the current counts of every week in ``weeks``, in one job; returns
+        its version.
 
         Weeks absent from the batch are untouched, so an empty batch changes nothing."""
         version = self._write_version(long_with_week)
         self._record([(w, version, "week") for w in weeks])
+        return version
 
     def add_week(self, week_id: int, long: DataFrame) -> bool:
         """Add a week unless the store already records it.  Returns whether it was added."""
@@ -182,13 +194,16 @@ class CountStore:
         self.write_week(week_id, long)
         return True
 
-    def import_history(self, stored_wide: DataFrame) -> bool:
-        """Bring an older wide store in as the history week (once)."""
+    def import_history(self, stored_wide: DataFrame, weeks: list[int] | None = None) -> bool:
+        """Bring an older wide store in as the history week (once).
+
+        ``weeks`` are those that the older store holds; they are recorded with it, so they
+        are never added again."""
         if HISTORY_WEEK in self.recorded_weeks():
             return False
         long = history_long(stored_wide, self.axis, Grid(self.grid.precision))
         version = self._write_version(long.withColumn("week_id", F.lit(HISTORY_WEEK)))
-        self._record([(HISTORY_WEEK, version, "import")])
+        self._record([(w, version, "import") for w in (HISTORY_WEEK, *(weeks or []))])
         return True
 
     def replace_all(self, week_id: int, long: DataFrame) -> None:
@@ -211,6 +226,13 @@ class CountStore:
         picked = df.where(F.col("week_id").isin(sorted(current)) & F.concat_ws("/", "week_id", "version").isin(keys))
         return picked.drop("version")
 
+    def version_counts(self, version: str) -> DataFrame:
+        """The long rows of one version with their ``week_id``, current or replaced."""
+        committed = {e["version"] for e in self._entries()}
+        if version not in committed:
+            raise ValueError(f"store {self.root} has no committed version {version!r}")
+        return self._read(self.counts_path, LONG_SCHEMA).where(F.col("version") == version).drop("version")
+
     def totals(self) -> DataFrame:
         """Cumulative long counts over every committed week, with presence rows."""
         return merge_long(self.counts())

@@ -14,6 +14,8 @@ LANDED_FILES = "landed_files"
 COUNT_STORE = "count_store"
 SKY_MARKERS = "sky_markers"
 PHOTON_RUNS = "photon_runs"
+STORE_WEEKS = "store_weeks"
+REPROCESSED_EVENTS = "reprocessed_events"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -40,6 +42,15 @@ def count_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, COUNT_STORE)
 
 
+def store_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, STORE_WEEKS)
+
+
+def reprocessed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photons of the newer processing, with ``processed_at`` named as in the staged events."""
+    return load(spark, tables_dir, REPROCESSED_EVENTS).withColumnRenamed("processed_at", "ingested_at")
+
+
 def sky_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, SKY_MARKERS)
 

@@ -13,7 +13,7 @@ import os
 import numpy as np
 import pandas as pd
 
-TABLES = ("photon_events", "fits_files", "landed_files", "count_store", "sky_markers", "photon_runs")
+TABLES = ("photon_events", "fits_files", "landed_files", "count_store", "sky_markers", "photon_runs", "store_weeks", "reprocessed_events")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

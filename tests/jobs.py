@@ -1,9 +1,15 @@
 """Every library job that has reference SQL, with that SQL."""
 
-from skygrid.plans import estimates, image, interchange, landing, photons, rates, spectra, store
+from skygrid.plans import estimates, image, interchange, landing, photons, rates, regions, spectra, store, updates
 from skygrid.streaming import jobs as streaming
 
 WITH_SQL = {
+    "running_total_updates": (updates.running_total_updates, updates.RUNNING_TOTAL_UPDATES_SQL),
+    "store_week_diff": (updates.store_week_diff, updates.STORE_WEEK_DIFF_SQL),
+    "reprocessed_totals": (updates.reprocessed_totals, updates.REPROCESSED_TOTALS_SQL),
+    "reprocessing_migration": (updates.reprocessing_migration, updates.REPROCESSING_MIGRATION_SQL),
+    "marker_spectra": (regions.marker_spectra, regions.MARKER_SPECTRA_SQL),
+    "updated_sky_image": (store.updated_sky_image, store.UPDATED_SKY_IMAGE_SQL),
     "cell_week_significance": (rates.cell_week_significance, rates.CELL_WEEK_SIGNIFICANCE_SQL),
     "cell_exposure_rates": (rates.cell_exposure_rates, rates.CELL_EXPOSURE_RATES_SQL),
     "cell_truncate": (photons.cell_truncate, photons.CELL_TRUNCATE_SQL),

@@ -80,3 +80,23 @@ def test_heavy_cells_bounds(spark, odd):
             assert c in got and abs(got[c] - k) <= 0.0001 * total
         if k < 0.0005 * total:
             assert c not in got
+
+
+def test_cells_are_neighbours_beyond_a_full_turn(spark):
+    """Positions outside RA 0-360, made up for the test, join across any distance of 359 or more."""
+    from skygrid.operators.clusters import neighbour_edges
+
+    cells = [(-5, 10), (370, 11), (0, 10), (359, 10), (180, 10), (181, 11)]
+    got = {tuple(r) for r in neighbour_edges(spark.createDataFrame(cells, "ra_ix long, dec_ix long")).collect()}
+    want = {(*a, *b) for a in cells for b in cells if a != b and abs(a[1] - b[1]) <= 1 and not 1 < abs(a[0] - b[0]) < 359}
+    assert got == want
+
+
+def test_missing_older_store_reads_as_empty(spark, small, tmp_path):
+    import os
+
+    from skygrid.plans import store
+
+    os.symlink(f"{small}/photon_events.parquet", tmp_path / "photon_events.parquet")
+    got = store.weekly_count_update(spark, str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in store.replace_counts(spark, small).collect()}

@@ -1,5 +1,6 @@
 """Decoding landed files into staged rows, on the landed files of the test tables."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -33,13 +34,14 @@ def test_ingest_stages_valid_rows_once(spark, odd):
     assert again.select("source_file", "row_in_file").distinct().count() == n
     weeks = {r.week_id for r in again.select("week_id").distinct().collect()}
     assert weeks <= {872, 873}
+    assert {f"week_id={w}" for w in weeks} <= set(os.listdir(f"{out}/rows"))
 
 
 def test_reruns_and_a_stopped_run_change_nothing(spark, odd):
     out = f"{tempfile.mkdtemp(prefix='skygrid-ingest-test-')}/staged"
     files, none = fits_files(spark, odd), spark.createDataFrame([], "source_file STRING")
     # Half a batch without its commit file, as a stopped run leaves it; made up for the test.
-    landing.decoded_rows(files).limit(30).drop("row_in_file").write.parquet(f"{out}/batch-stopped/rows")
+    landing.decoded_rows(files).limit(30).drop("week_id").write.parquet(f"{out}/rows/week_id=872/batch=stopped")
 
     def counts():
         tables = (landing.staged_rows, landing.quarantined_rows, landing.file_outcomes)

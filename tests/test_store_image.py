@@ -49,3 +49,16 @@ def test_history_alone_looks_like_the_stored_table(spark, odd):
     store.import_history(count_store(spark, odd))
     got, _ = _raster(image.store_pixels(store, sky_markers(spark, odd)), 1)
     assert np.array_equal(got, _raster(image.rendered_pixels(spark, odd), 1)[0])
+
+
+def test_store_image_is_written_as_named_png_tiles(spark, small):
+    store = CountStore.under(spark, tempfile.mkdtemp(prefix="skygrid-store-test-"), Grid(), EnergyAxis(20_000, 400_000))
+    store.write_week(865, week_counts(photon_events(spark, small), 865, store.grid, store.axis))
+    markers = sky_markers(spark, small)
+    tiles = image.write_store_image(store, markers, tile=128).toPandas()
+    pixels = image.store_pixels(store, markers)
+    assert int(tiles["red_sum"].sum()) == pixels.groupBy().sum("red").first()[0]
+    for path in tiles["path"]:
+        assert "sky_p0_w20000_m400000" in path
+        with open(path.removeprefix("file:"), "rb") as f:
+            assert f.read(8) == b"\x89PNG\r\n\x1a\n"
