@@ -28,6 +28,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``df`` is called so."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcasting if it has at most ``limit`` rows, else unchanged.
 
@@ -78,6 +85,14 @@ def column_bytes(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def batch_slices(batches, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with about ``size`` bytes in ``column``, so that what a
+    task makes of them at a time has a bound."""
+    for batch in batches:
+        for a, b in row_slices(column_bytes(batch.column(column))[1], size):
+            yield batch.slice(a, b - a)
+
+
 def row_slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``size`` bytes; a longer row stands alone."""
     start, n = 0, len(offsets) - 1

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import saved, ship
+from skygrid.llm.common import saved, ship, small_side
 from skygrid.plans.workspace import run_dir
 from skygrid.sources.tables import load
 
@@ -64,6 +64,7 @@ def document_failures(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id"))
     last = F.max(F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id"))
     copied = rows.groupBy("one", "two").agg(first.alias("first"), last.alias("last")).where("first < last").drop("last")
+    copied = small_side(saved(copied, "copied-texts"))
     own = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id")
     later = F.coalesce(own > F.col("first"), F.lit(False))
     return rows.join(copied, ["one", "two"], "left").select("row", "doc_id", "lang", F.concat("fails", F.when(later, "E").otherwise("")).alias("fails"))

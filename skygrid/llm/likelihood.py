@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import id_remainder, saved, share, shared, ship, text_key
+from skygrid.llm.common import batch_slices, id_remainder, saved, share, shared, ship
 from skygrid.llm.gru import Gru
 from skygrid.sources.tables import load
 
@@ -27,6 +27,8 @@ SHARE = 640_000
 VOCABULARY = 1_023
 # Counts of the most frequent words are broadcast; rarer ones are joined.
 FREQUENT = 200_000
+# Bytes of text that a task encodes or scores at a time.
+SLICE_BYTES = 2 << 20
 # Stands for the end of a text among the words.
 END = b""
 
@@ -57,11 +59,11 @@ def _train(docs: DataFrame, place: dict[bytes, int], shares: np.ndarray) -> Gru:
     known = spark.sparkContext.broadcast(place)
 
     def encode(batches):
-        for batch in batches:
+        for batch in batch_slices(batches, "text", SLICE_BYTES):
             ids = [np.array([known.value.get(w, 0) for w in (*_words(text), END)], "<i4") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())], ["key", "n", "ids"])
 
-    texts = saved(docs.select(text_key("text").alias("key"), "text").mapInArrow(encode, "key long, n long, ids binary"), "training-texts")
+    texts = saved(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(encode, "key long, n long, ids binary"), "training-texts")
     model = Gru.expecting(shares)
     # A task's share grows with the weights that it returns.
     tasks = max(1, (texts.agg(F.sum("n")).first()[0] or 0) // ROUNDS // max(SHARE, len(model.flat()) // 4))
@@ -116,7 +118,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches):
         model, place, logs = shared(sent)
-        for batch in batches:
+        for batch in batch_slices(batches, "text", SLICE_BYTES):
             ids, lengths, rest = [], [], []
             for text in batch.column("text"):
                 words = [*_words(text), END]

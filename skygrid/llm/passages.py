@@ -19,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from skygrid.llm.common import column_bytes, saved, ship, small_side, text_key
+from skygrid.llm.common import batch_slices, column_bytes, saved, ship, small_side, text_key
 from skygrid.sources.tables import load
 
 LENGTH = 100
@@ -33,6 +34,9 @@ SORT_ROWS = 8_000
 # Surroundings in which a task looks for copies before the shuffle, and those of frequent
 # anchors that it takes apart at a time.
 POOL_ROWS = 100_000
+POOL_BYTES = 8 << 20
+# Bytes of text cut at a time.
+CUT_BYTES = 4 << 20
 APART_ROWS = 1_000
 # At most this many anchors count as frequent; each has over SORT_ROWS places.
 MAX_FREQUENT = 1_000_000
@@ -299,7 +303,7 @@ def repeats(docs: DataFrame) -> DataFrame:
                 yield [hashes, doc[text], key[text], place - offsets[text], place - first, last - first + 1], _binary(flat, ends)
 
     def surround(batches):
-        hasher, pool, n = Hasher(), [], 0
+        hasher, pool, n, size = Hasher(), [], 0, 0
 
         def thinned():
             columns = [np.concatenate(x) for x in zip(*(x for x, _ in pool), strict=True)]
@@ -308,10 +312,10 @@ def repeats(docs: DataFrame) -> DataFrame:
 
         for rows in gather(batches, hasher):
             pool.append(rows)
-            n += len(rows[1])
-            if n >= POOL_ROWS:
+            n, size = n + len(rows[1]), size + rows[1].nbytes
+            if n >= POOL_ROWS or size >= POOL_BYTES:
                 yield from thinned()
-                pool, n = [], 0
+                pool, n, size = [], 0, 0
         if n:
             yield from thinned()
 
@@ -375,11 +379,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.drop("kept_bytes", "removed_spans")
     names = docs.columns
     again = F.xxhash64(F.lit("again"), F.coalesce("text", F.lit("")))
-    marked = docs.select("*", _order("doc_id").alias("_doc"), text_key("text").alias("_key"), again.alias("_again"))
+    if isinstance(docs.schema["doc_id"].dataType, NumericType):
+        placed = docs.withColumn("_doc", _order("doc_id"))
+    else:
+        # Other ids are numbered in their order; numbers grow from one sorted part to the next.
+        order = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy("doc_id")
+        order = saved(order.select("doc_id", F.monotonically_increasing_id().alias("_doc")), "ordered-ids")
+        placed = docs.join(order, "doc_id", "left").withColumn("_doc", _order("_doc"))
+    marked = placed.select("*", text_key("text").alias("_key"), again.alias("_again"))
     copies = marked.where(F.octet_length("text") >= LENGTH).groupBy("_key", "_again").agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last"))
     copies = small_side(saved(copies.where("_first < _last").drop("_last"), "copied-texts"))
     marked = marked.join(copies, ["_key", "_again"], "left").withColumn("_copy", F.coalesce(F.col("_doc") > F.col("_first"), F.lit(False)))
-    searched = marked.where(~F.col("_copy") & (F.octet_length("text") >= LENGTH)).select("doc_id", "text")
+    searched = marked.where(~F.col("_copy") & (F.octet_length("text") >= LENGTH)).select(F.col("_doc").alias("doc_id"), "text")
     spans = saved(repeats(searched).select(F.col("doc").alias("_doc"), F.col("text_key").alias("_key"), "spans"), "repeated-spans")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.octet_length("text").cast("long").alias("end")))
     joined = marked.join(small_side(spans, 200_000), ["_doc", "_key"], "left")
@@ -387,7 +398,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     joined = joined.select(*names, F.when(F.col("_copy"), whole).otherwise(F.coalesce("spans", none)).alias("removed_spans"))
 
     def cut(batches):
-        for batch in batches:
+        for batch in batch_slices(batches, "text", CUT_BYTES):
             out = []
             for text, spans in zip(batch.column("text"), batch.column("removed_spans"), strict=True):
                 data, at, parts = (text.as_py() or "").encode(), 0, []

@@ -21,9 +21,8 @@ BLOCK = 256
 FILTERS = 20
 HIDDEN = 16
 KEEP_FROM = 0.7
-# Training reads about this many texts of each label, none above the length.
+# Training reads about this many whole texts of each label.
 SAMPLE_PER_LABEL = 1_500
-SAMPLE_BYTES = 12_000
 EPOCHS = 10
 BATCH_BYTES = 1 << 16
 
@@ -89,9 +88,12 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.combine(pooled, first)["odds"] + self.prior, -60, 60).astype(np.float64)))
 
     def gradients(self, blocks: np.ndarray, first: np.ndarray, label: np.ndarray) -> dict:
-        responses = self.responses(self.pairs(), blocks)
-        peak = responses.argmax(1)
-        pooled = np.take_along_axis(responses, peak[:, None], 1)[:, 0]
+        pairs, peaks, tops = self.pairs(), [], []
+        for i in range(0, len(blocks), 512):
+            responses = self.responses(pairs, blocks[i : i + 512])
+            peaks.append(responses.argmax(1))
+            tops.append(np.take_along_axis(responses, peaks[-1][:, None], 1)[:, 0])
+        peak, pooled = np.concatenate(peaks), np.concatenate(tops)
         x = self.combine(pooled, first)
         odds = (1 / (1 + np.exp(-np.clip(x["odds"], -30, 30))) - label) / len(label)
         text = np.repeat(np.arange(len(label)), x["n"])
@@ -148,7 +150,7 @@ def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL, epochs:
     share = F.when(F.col("label") == 0, sample_per_label / sizes[0]).otherwise(sample_per_label / sizes[1])
     # The larger share needs no label, so Spark applies it before the texts are joined to labels.
     drawn = rows.where(draw < sample_per_label / min(sizes.values())).where(draw < share)
-    sample = drawn.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text", "label").toPandas()
+    sample = drawn.select("doc_id", "text", "label").toPandas()
     sample = sample.sort_values(["doc_id", "text"])
     labels = sample["label"].to_numpy()
     if len(set(labels)) < 2:
@@ -158,14 +160,15 @@ def train(labelled: DataFrame, sample_per_label: int = SAMPLE_PER_LABEL, epochs:
     return net
 
 
-def score(docs: DataFrame, net: Network | None) -> DataFrame:
-    """``docs`` with a column ``score``: the probability that a text has label 1.
+def score(docs: DataFrame, net: Network | None, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name``: the probability that a text has label 1.
 
     A null text is scored as an empty one.  Without a network every score is 1, so that
-    nothing is rejected unseen.  A column already named ``score`` is replaced."""
-    docs = docs.drop("score")
+    nothing is rejected unseen.  Texts of any length are scored whole, repeated rows alike.  A
+    column already named so is replaced."""
+    docs = docs.drop(name)
     if net is None:
-        return docs.withColumn("score", F.lit(1.0))
+        return docs.withColumn(name, F.lit(1.0))
     spark = docs.sparkSession
     sent = share(spark, net)
 
@@ -175,9 +178,9 @@ def score(docs: DataFrame, net: Network | None) -> DataFrame:
         for batch in batches:
             data, offsets = column_bytes(batch.column("text"))
             parts = [own.probability(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], pairs) for a, b in row_slices(offsets, BATCH_BYTES * 16)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts) if parts else np.zeros(0))], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts) if parts else np.zeros(0))], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def labelled_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

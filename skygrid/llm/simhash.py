@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import saved, ship, small_side, text_key
+from skygrid.llm.common import free_name, saved, ship, small_side, text_key
 from skygrid.llm.components import components
 from skygrid.sources.tables import load
 
@@ -173,15 +173,16 @@ def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BI
     row without an id stays only if its group has none with one."""
     found = saved(near_duplicates(docs, words, max_bits), "near-duplicates")
     stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
-    row = [F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key")]
-    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (text_key("text") == F.col("other_key"))
+    names = [free_name(docs, "other_id"), free_name(docs, "other_key")]
+    row = [F.col("doc_id").alias(names[0]), F.col("text_key").alias(names[1])]
+    same = F.col("doc_id").eqNullSafe(F.col(names[0])) & (text_key("text") == F.col(names[1]))
     gone = found.where(~stays).select(row).distinct()
     kept = docs.join(small_side(saved(gone, "near-duplicates-gone")), same, "left_anti")
     again = saved(found.where(stays).groupBy("doc_id", "text_key").count().where("count > 1").select(row), "repeated-rows")
     if again.isEmpty():
         return kept
     once = kept.join(small_side(again), same, "left_anti")
-    return once.unionByName(kept.join(small_side(again), same).dropDuplicates(["other_id", "other_key"]).select(docs.columns))
+    return once.unionByName(kept.join(small_side(again), same).dropDuplicates(names).select(docs.columns))
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
