@@ -90,15 +90,22 @@ def _sides(word: str, place: int):
             yield f"{side}{whole} {size}>{rest[len(rest) - size + half :]}"
 
 
-def signatures(word: str, rank: dict[str, int]) -> tuple[int, str, list[str], list[str]]:
-    """The rank and letters of the last bigram in ``word``'s prefix, what its pivots ask for
-    and what its prefix offers."""
-    grams = [word[i : i + 2] for i in range(len(word) - 1)]
-    order = [(rank.get(g, -1), g) for g in grams]
+def ranked(counts: list[tuple[str, int]]) -> dict[str, tuple[int, int]]:
+    """Each bigram's place, from 1 for the rarest, and count; ``counts`` begin with the largest."""
+    return {gram: (place, n) for place, (gram, n) in enumerate(reversed(counts), 1)}
+
+
+def signatures(word: str, rank: dict[str, tuple[int, int]]) -> tuple[int, list[str], list[str]]:
+    """Where the last bigram of ``word``'s prefix stands in the order of all bigrams, what the
+    word's pivots ask for and what its prefix offers.
+
+    Bigrams without a rank come first, by their code points."""
+    found = [rank.get(word[i : i + 2], (0, 0)) for i in range(len(word) - 1)]
+    order = [place << 42 | ord(a) << 21 | ord(b) for (place, _), a, b in zip(found, word, word[1:], strict=False)]
     last = sorted(order)[2]
     prefix = [i for i, x in enumerate(order) if x <= last]
-    asked = pivots(prefix, [order[i][0] + 1 for i in prefix])
-    return *last, [x for i in asked for x in _sides(word, i)], [x for i in prefix for x in _sides(word, i)]
+    asked = pivots(prefix, [found[i][1] for i in prefix])
+    return last, [x for i in asked for x in _sides(word, i)], [x for i in prefix for x in _sides(word, i)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -111,18 +118,20 @@ def near_words(words: DataFrame) -> DataFrame:
     words = words.where(F.length("word") > 3).select("word", "n")
     grams = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2)))).alias("gram"))
     top = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(RANKED_BIGRAMS).collect()
-    rank = spark.sparkContext.broadcast({r["gram"]: r["count"] for r in top})
+    rank = spark.sparkContext.broadcast(ranked([(r["gram"], r["count"]) for r in top]))
 
     def sign(batches):
         for batch in batches:
             signed = [signatures(w, rank.value) for w in batch.column("word").to_pylist()]
-            columns = [pa.array([x[i] for x in signed], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.string())))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["word", "n", "rank", "gram", "asked", "offered"])
-
-    signed = saved(words.mapInArrow(sign, "word string, n long, rank long, gram string, asked array<string>, offered array<string>"), "word-signatures")
-    last = F.struct("rank", "gram").alias("last")
-    asking = signed.select(F.explode("asked").alias("key"), "word", "n", last)
-    offering = signed.select(F.explode("offered").alias("key"), F.col("word").alias("other"), F.col("n").alias("other_n"), last.alias("other_last"))
+            columns = [pa.array([x[i] for x in signed], kind) for i, kind in enumerate((pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["word", "n", "last", "asked", "offered"])
+
+    signed = words.mapInArrow(sign, "word string, n long, last long, asked array<string>, offered array<string>")
+    # Keys meet as hashes; words whose hashes agree by chance fail the comparison.
+    keys = [F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in ("asked", "offered")]
+    signed = saved(signed.select("word", "n", "last", *keys), "word-signatures")
+    asking = signed.select(F.explode("asked").alias("key"), "word", "n", "last")
+    offering = signed.select(F.explode("offered").alias("key"), F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
     near = (F.col("last") <= F.col("other_last")) & (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
     pairs = saved(asking.join(offering, (asking["key"] == offering["key"]) & near).select("word", "n", "other", "other_n").distinct(), "near-words")
     return pairs.union(pairs.select("other", "other_n", "word", "n")).distinct()
