@@ -1,15 +1,15 @@
-"""Connected clusters of neighbouring sky cells.
+"""Connected clusters of neighbouring sky cells, and connected nodes of any graph.
 
-Min-label propagation with pointer jumping: every cell starts with itself as label (its
-(dec_ix, ra_ix) struct), takes the smallest label among itself and its neighbours, then
-jumps to the label of its label.  Each round is a pair of joins; rounds continue until no
-label changes, and each round's labels are checkpointed to the shared checkpoint folder,
-so the lineage stays short and a lost executor only repeats the current round.
+In every round each node moves to the neighbour of lowest rank, and on to that one's choice;
+nodes that meet become one, and links between them disappear.  Ranks are hashes that change
+with the round, so long chains shrink by a constant share and not link by link.  Each round is
+checkpointed to the shared checkpoint folder, so the lineage stays short and a lost executor
+only repeats the current round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygrid.operators.spectra import CELL
@@ -31,28 +31,35 @@ def neighbour_edges(cells: DataFrame) -> DataFrame:
     return edges.where((F.col("src_ra") != F.col("dst_ra")) | (F.col("src_dec") != F.col("dst_dec"))).distinct()
 
 
+def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node that each of ``nodes`` (node) reaches over
+    ``edges`` (src, dst), which hold both directions of every link."""
+    roots, turn = nodes.select("node", F.col("node").alias("root")), 0
+    edges = edges.checkpoint(eager=True)
+    while not edges.isEmpty():
+        turn += 1
+
+        def ranked(end: str, turn: int = turn) -> Column:
+            return F.struct(F.xxhash64(F.lit(turn), end).alias("rank"), F.col(end).alias("node"))
+
+        first = edges.groupBy("src").agg(F.min(ranked("dst")).alias("near")).select("src", F.least("near", ranked("src"))["node"].alias("via"))
+        further = first.select(F.col("src").alias("via"), F.col("via").alias("to"))
+        moved = first.join(further, "via").select(F.col("src").alias("root"), "to").checkpoint(eager=True)
+        roots = roots.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint(eager=True)
+        ends = [moved.select(F.col("root").alias(end), F.col("to").alias(f"{end}_to")) for end in ("src", "dst")]
+        edges = edges.join(ends[0], "src").join(ends[1], "dst").select(F.col("src_to").alias("src"), F.col("dst_to").alias("dst"))
+        edges = edges.where("src != dst").distinct().checkpoint(eager=True)
+    return roots.join(roots.groupBy("root").agg(F.min("node").alias("label")), "root").select("node", "label")
+
+
 def connected_labels(cells: DataFrame) -> DataFrame:
     """``(ra_ix, dec_ix, label)`` where ``label`` is the struct (dec_ix, ra_ix) of the
     cluster member first in ascending (dec_ix, ra_ix) order."""
     nodes = cells.select(*CELL).distinct()
-    edges = neighbour_edges(nodes).checkpoint(eager=True)
-    labels = nodes.select(*CELL, F.struct(F.col("dec_ix").alias("d"), F.col("ra_ix").alias("r")).alias("label"))
-    labels = labels.checkpoint(eager=True)
-    while True:
-        from_nb = edges.join(
-            labels.select(F.col("ra_ix").alias("dst_ra"), F.col("dec_ix").alias("dst_dec"), "label"), ["dst_ra", "dst_dec"]
-        ).select(F.col("src_ra").alias("ra_ix"), F.col("src_dec").alias("dec_ix"), "label")
-        stepped = labels.unionByName(from_nb).groupBy(*CELL).agg(F.min("label").alias("label"))
-        jump = stepped.select(F.col("ra_ix").alias("_r"), F.col("dec_ix").alias("_d"), F.col("label").alias("_l"))
-        jumped = stepped.join(jump, (F.col("label.r") == F.col("_r")) & (F.col("label.d") == F.col("_d")), "left").select(
-            *CELL, F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), CELL).where(F.col("label") != F.col("_old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    src, dst = (F.struct(F.col(f"{end}_dec").alias("d"), F.col(f"{end}_ra").alias("r")).alias(end) for end in ("src", "dst"))
+    edges = neighbour_edges(nodes).select(src, dst)
+    labels = smallest_reachable(nodes.select(F.struct(F.col("dec_ix").alias("d"), F.col("ra_ix").alias("r")).alias("node")), edges)
+    return labels.select(F.col("node.r").alias("ra_ix"), F.col("node.d").alias("dec_ix"), "label")
 
 
 def clusters(cells: DataFrame) -> DataFrame:
