@@ -123,12 +123,23 @@ OUTCOME_SCHEMA = "path STRING, status STRING"
 BROADCAST_PATHS = 1_000_000
 
 
+def staged_batches(out_dir: str) -> list[str]:
+    """Names of the batches committed under ``out_dir``: one for each run that found files."""
+    return [n.removesuffix(".json") for n in list_names(f"{out_dir}/commits") if n.endswith(".json")]
+
+
+def weeks_of_batches(spark: SparkSession, out_dir: str, batches: list[str]) -> list[int | None]:
+    """The weeks with rows in any of ``batches`` (a short list of folder names)."""
+    rows = read_parquet_or_none(spark, f"{out_dir}/rows", f"{STAGED_SCHEMA}, reason STRING, batch STRING")
+    return [] if rows is None else [r[0] for r in rows.where(F.col("batch").isin(batches)).select("week_id").distinct().collect()]
+
+
 def _committed(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """One table of all committed batches under ``out_dir``.
 
     A batch counts only once its commit file exists, so what a stopped run leaves behind
     is never read."""
-    batches = [n.removesuffix(".json") for n in list_names(f"{out_dir}/commits") if n.endswith(".json")]
+    batches = staged_batches(out_dir)
     held = read_parquet_or_none(spark, f"{out_dir}/{table}", f"{schema}, batch STRING") if batches else None
     if held is None:
         return spark.createDataFrame([], schema)
