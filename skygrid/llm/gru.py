@@ -62,12 +62,16 @@ class Gru:
             at += v.size
         return Gru(out)
 
-    def step(self, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        x, h = self.w["x"][ids] @ self.w["p"], state @ self.w["h"]
+    def inputs(self) -> np.ndarray:
+        """What each word adds to the gates."""
+        return self.w["x"] @ self.w["p"]
+
+    def step(self, x: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The state after words with inputs ``x``, and what its gradients need."""
+        h = state @ self.w["h"]
         gates = _sigmoid(x[:, : 2 * HIDDEN] + h[:, : 2 * HIDDEN])
-        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(x[:, 2 * HIDDEN :] + reset * h[:, 2 * HIDDEN :])
-        return new + keep * (state - new), reset, keep, new, h[:, 2 * HIDDEN :]
+        new = np.tanh(x[:, 2 * HIDDEN :] + gates[:, :HIDDEN] * h[:, 2 * HIDDEN :])
+        return new + gates[:, HIDDEN:] * (state - new), gates, new, h[:, 2 * HIDDEN :]
 
     def _likelihood(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Natural log probability of each id after its state."""
@@ -107,7 +111,7 @@ class Gru:
         begin = (np.cumsum(lengths) - lengths)[order]
         size = lengths[order]
         total, state = np.zeros(len(lengths)), np.zeros((len(lengths), HIDDEN), np.float32)
-        ids = np.append(ids, 0)
+        ids, inputs = np.append(ids, 0), self.inputs()
         for a in range(0, int(size.max(initial=0)), WINDOW):
             running = int(np.searchsorted(-size, -a))
             at = a + np.arange(WINDOW)[:, None]
@@ -118,7 +122,7 @@ class Gru:
                 states, now = np.empty((*words.shape, HIDDEN), np.float32), state[part]
                 for t in range(WINDOW):
                     states[t] = now
-                    now = self.step(words[t], now)[0]
+                    now = self.step(inputs[words[t]], now)[0]
                 state[part] = now
                 total[part] += np.bincount(np.nonzero(valid)[1], self._likelihood(states[valid], words[valid]), words.shape[1])
         out = np.empty(len(lengths))
@@ -128,29 +132,37 @@ class Gru:
     def gradients(self, words: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Summed gradients over one window ``words`` (time, text), as (rows, values), and the
         state after it; -1 is past a text's end."""
-        valid, ids, steps = words >= 0, np.maximum(words, 0), []
-        states = np.empty((*words.shape, HIDDEN), np.float32)
+        valid, ids = words >= 0, np.maximum(words, 0)
+        states, new, inner = (np.empty((len(words) + more, words.shape[1], HIDDEN), np.float32) for more in (1, 0, 0))
+        gates, given = np.empty((*words.shape, 2 * HIDDEN), np.float32), self.inputs()[ids]
+        states[0] = state
         for t in range(len(words)):
-            states[t] = state
-            steps.append(self.step(ids[t], state))
-            state = steps[-1][0]
+            states[t + 1], gates[t], new[t], inner[t] = self.step(given[t], states[t])
+        after, states = states[-1], states[:-1]
         back = np.zeros_like(states)
         g, back[valid] = self._output_gradients(states[valid], ids[valid])
-        carry, recurrent = np.zeros_like(state), np.zeros_like(self.w["h"])
-        inputs = np.empty((*words.shape, 3 * HIDDEN), np.float32)
+
+        # How a change of the next state moves each gate, for all steps at once.
+        reset, keep = gates[..., :HIDDEN], gates[..., HIDDEN:]
+        to_new = (1 - keep) * (1 - new * new)
+        to_reset, to_keep = to_new * inner * reset * (1 - reset), (states - new) * keep * (1 - keep)
+        to_inner = to_new * reset
+        moved, carries, carry = np.empty((*words.shape, 3 * HIDDEN), np.float32), np.empty_like(states), np.zeros_like(state)
         for t in reversed(range(len(words))):
-            _, reset, keep, new, inner = steps[t]
-            pre = carry * (1 - keep) * (1 - new * new)
-            gate_keep = carry * (states[t] - new) * keep * (1 - keep)
-            gate_reset = pre * inner * reset * (1 - reset)
-            inputs[t] = np.concatenate([gate_reset, gate_keep, pre], 1)
-            hidden = np.concatenate([gate_reset, gate_keep, pre * reset], 1)
-            recurrent += states[t].T @ hidden
-            carry = carry * keep + hidden @ self.w["h"].T + back[t]
-        rows, at = np.unique(ids[valid], return_inverse=True)
-        vectors = np.zeros((len(rows), HIDDEN), np.float32)
-        np.add.at(vectors, at, inputs[valid] @ self.w["p"].T)
-        return g | {"h": (slice(None), recurrent), "p": (slice(None), self.w["x"][ids[valid]].T @ inputs[valid]), "x": (rows, vectors)}, state
+            carries[t] = carry
+            np.multiply(carry, to_reset[t], out=moved[t, :, :HIDDEN])
+            np.multiply(carry, to_keep[t], out=moved[t, :, HIDDEN : 2 * HIDDEN])
+            np.multiply(carry, to_inner[t], out=moved[t, :, 2 * HIDDEN :])
+            carry = carry * keep[t] + moved[t] @ self.w["h"].T + back[t]
+        recurrent = states.reshape(-1, HIDDEN).T @ moved.reshape(-1, 3 * HIDDEN)
+        moved[..., 2 * HIDDEN :] = carries * to_new
+
+        # Equal words have equal inputs, so their gradients are added up first.
+        flat = ids[valid]
+        order = np.argsort(flat.astype(np.min_scalar_type(len(self.w["x"]) - 1)), kind="stable")
+        rows, cuts = np.unique(flat[order], return_index=True)
+        sums = np.add.reduceat(moved[valid][order], cuts)
+        return g | {"h": (slice(None), recurrent), "p": (slice(None), self.w["x"][rows].T @ sums), "x": (rows, sums @ self.w["p"].T)}, after
 
     def fit(self, texts: Iterable[np.ndarray], rate: float) -> int:
         """One pass of Adagrad over all words of ``texts`` (ids); returns their number.
