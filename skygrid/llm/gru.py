@@ -19,6 +19,8 @@ WINDOW = 16
 # Texts that are scored side by side, and those that are learned from side by side.
 SIDE = 1024
 LEARN_SIDE = 512
+# Up to so many words take their classes' weights one by one, more are sorted by class.
+FEW = 256
 # Spread of the first weights where it is not 0.15.
 START = {"x": 0.5, "p": 0.25, "w": 0.02, "c": 0.02}
 
@@ -79,7 +81,10 @@ class Gru:
         order = np.argsort(kind.astype(np.uint16), kind="stable")
         states, kind, word = states[order], kind[order], (ids % self.classes)[order]
         cuts = np.searchsorted(kind, np.arange(self.classes + 1))
-        inner = np.concatenate([states[a:b] @ self.w["w"][k] + self.w["wb"][k] for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a])
+        if len(ids) <= FEW:
+            inner = (states[:, None] @ self.w["w"][kind])[:, 0] + self.w["wb"][kind]
+        else:
+            inner = np.concatenate([states[a:b] @ self.w["w"][k] + self.w["wb"][k] for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a])
         outer, at, ones = states @ self.w["c"] + self.w["cb"], np.arange(len(ids)), np.ones(self.classes, np.float32)
         out = np.empty(len(ids))
         out[order] = outer[at, kind] + inner[at, word] - np.log(np.exp(outer) @ ones) - np.log(np.exp(inner) @ ones)
@@ -95,6 +100,12 @@ class Gru:
         back = wrong @ self.w["c"].T
         order = np.argsort(kind.astype(np.uint16), kind="stable")
         present, cuts = np.unique(kind[order], return_index=True)
+        if len(ids) <= FEW:
+            own, kind, at = states[order], kind[order], np.arange(len(ids))
+            wrong = _softmax((own[:, None] @ self.w["w"][kind])[:, 0] + self.w["wb"][kind])
+            wrong[at, word[order]] -= 1
+            back[order] += (self.w["w"][kind] @ wrong[:, :, None])[:, :, 0]
+            return out | {"w": (present, np.add.reduceat(own[:, :, None] * wrong[:, None], cuts)), "wb": (present, np.add.reduceat(wrong, cuts))}, back
         inner, bias = np.empty((len(present), HIDDEN, self.classes), np.float32), np.empty((len(present), self.classes), np.float32)
         for i, (k, rows) in enumerate(zip(present, np.split(order, cuts[1:]), strict=True)):
             own = states[rows]

@@ -21,14 +21,16 @@ from skygrid.llm.gru import Gru
 from skygrid.sources.tables import load
 
 ROUNDS = 3
-# Words that one task trains on in a round, at least.
-SHARE = 640_000
+# Words that one task trains on in a round, at least.  The longest texts run on when the others
+# have ended, which costs a small share more than a large one.
+SHARE = 2_560_000
 # The model knows this many of the most frequent words.
 VOCABULARY = 1_023
 # Counts of the most frequent words are broadcast; rarer ones are joined.
 FREQUENT = 200_000
-# Bytes of text that a task encodes or scores at a time.
+# Bytes of text that a task encodes, and scores, at a time.
 SLICE_BYTES = 2 << 20
+SCORE_BYTES = 8 << 20
 # Stands for the end of a text among the words.
 END = b""
 
@@ -118,7 +120,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches):
         model, place, logs = shared(sent)
-        for batch in batch_slices(batches, "text", SLICE_BYTES):
+        for batch in batch_slices(batches, "text", SCORE_BYTES):
             ids, lengths, rest = [], [], []
             for text in batch.column("text"):
                 words = [*_words(text), END]
@@ -138,7 +140,8 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     names = ["doc_id", "n_tokens", "n_known", "logs", "other_logs", "n_other", "likely", "rest"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_tokens long, n_known long, logs double, other_logs double, n_other double, likely double, rest array<binary>")
+    # Texts of similar length are scored side by side.
+    scored = docs.select("doc_id", "text").sortWithinPartitions(F.desc(F.octet_length("text"))).mapInArrow(run, f"doc_id {id_type}, n_tokens long, n_known long, logs double, other_logs double, n_other double, likely double, rest array<binary>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("row", F.explode("rest").alias("word")).join(counts, "word").groupBy("row").agg(F.count(F.lit(1)).alias("rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     rare_n, rare_logs = F.coalesce("rare", F.lit(0)), F.coalesce("rare_logs", F.lit(0.0))
