@@ -9,7 +9,7 @@ cell holding a large share of all photons costs no more than any other cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skygrid.functions.columns import (
@@ -109,28 +109,30 @@ def energy_lists_wide(df: DataFrame, axis: EnergyAxis, prefix: str = "bin_") ->
     """One row per exact position; per bin the ascending energies as shortest float text
     joined by ';' (an empty bin is ''); positions with only out-of-range photons are kept.
 
-    Each energy's text is formatted once per row; one aggregate then collects
-    (bin, energy, text) per position with a single shuffle, and the 40 columns are cut
-    out of the sorted array.
+    One aggregate collects (bin, energy, text) of the in-range photons per position with a
+    single shuffle; the collected array is read once for all columns.
     """
-    rows = exact_positions(df).select(
-        *POSITION,
-        F.struct(
-            F.coalesce(in_range_bin("energy_mev", axis), F.lit(-1)).alias("b"),
-            widen("energy_mev").alias("e"),
-            float_text(F.col("energy_mev").cast("float")).alias("t"),
-        ).alias("p"),
-    )
+    b = in_range_bin("energy_mev", axis)
+    photon = F.struct(b.alias("b"), widen("energy_mev").alias("e"), float_text(F.col("energy_mev").cast("float")).alias("t"))
+    rows = exact_positions(df).select(*POSITION, F.when(b.isNotNull(), photon).alias("p"))
+    # collect_list skips nulls but keeps their positions, with an empty list.
     grouped = rows.groupBy(*POSITION).agg(F.array_sort(F.collect_list("p")).alias("ps"))
-    cols = [
-        F.array_join(F.filter("ps", _bin_is(k))["t"], ";").alias(name)
-        for k, name in enumerate(axis.column_names(prefix))
-    ]
-    return grouped.select(*POSITION, *cols)
+    texts = grouped.select(*POSITION, _texts_by_bin("ps", axis.n_bins).alias("texts"))
+    return texts.select(*POSITION, *[F.col("texts")[k].alias(name) for k, name in enumerate(axis.column_names(prefix))])
+
+
+def _texts_by_bin(photons: str, n_bins: int) -> Column:
+    """An array with one text per bin from ``photons``, (bin, energy, text) in order.
 
+    All texts are written into one line, with a '|' for every step to the next bin."""
+    def written(photon, i):
+        before = F.get(F.col(photons), i - 1)["b"]
+        steps = F.repeat(F.lit("|"), photon["b"] - F.coalesce(before, F.lit(0)))
+        return F.concat(F.when(before == photon["b"], F.lit(";")).otherwise(steps), photon["t"])
 
-def _bin_is(k: int):
-    return lambda x: x["b"] == F.lit(k)
+    last = F.coalesce(F.get(F.col(photons), F.size(photons) - 1)["b"], F.lit(0))
+    line = F.concat(F.array_join(F.transform(photons, written), ""), F.repeat(F.lit("|"), F.lit(n_bins - 1) - last))
+    return F.split(line, r"\|")
 
 
 def bin_counts_wide(df: DataFrame, grid: Grid, axis: EnergyAxis) -> DataFrame:

@@ -198,8 +198,10 @@ ENERGY_LISTS_WIDE_SQL = _lists_sql(_FINITE_ALL)
 
 def weekly_energy_lists(spark: SparkSession, tables_dir: str, week: int = WEEK) -> DataFrame:
     """One week's energy lists per exact position, exported as the labelled wide CSV."""
-    wide = sp.energy_lists_wide(_core(spark, tables_dir, week), AXIS)
-    out = f"{run_dir(spark, 'energy_lists')}/{export_name('energy_lists', NEAREST, AXIS, week)}"
+    folder = run_dir(spark, "energy_lists")
+    sp.energy_lists_wide(_core(spark, tables_dir, week), AXIS).write.parquet(f"{folder}/lists")
+    wide = spark.read.parquet(f"{folder}/lists")
+    out = f"{folder}/{export_name('energy_lists', NEAREST, AXIS, week)}"
     export_wide_csv(wide.withColumnRenamed("ra_deg", "ra").withColumnRenamed("dec_deg", "dec"), out, AXIS, "bin_", single_file=False)
     return wide
 

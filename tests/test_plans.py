@@ -49,6 +49,12 @@ def test_duplicates_collapse_copies_before_shuffling(spark, small):
     assert plan.count("partial_") >= 2
 
 
+def test_wide_energy_lists_read_the_collected_photons_once(spark, small):
+    plan = _plan(spectra.energy_lists_wide(spark, small))
+    assert _shuffles(plan) == 1
+    assert plan.count("split(") == 1
+
+
 def test_rgb_normalize_uses_scalar_subquery_not_join(spark, small):
     plan = _plan(image.rgb_normalize(spark, small))
     assert "Subquery" in plan
