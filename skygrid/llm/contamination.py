@@ -1,8 +1,8 @@
 """Benchmark decontamination: which documents repeat passages of test items.
 
-Both sides are normalised to words.  Every run of ten words of an item is a window.  The
-windows are broadcast as a hash table under their longest word; the words of each document
-probe it, and a hit counts only if the whole window around the word is the same.
+Both sides are normalised to words.  Every run of ten words of an item is a window; the
+distinct windows are broadcast as a hash table under their n-gram hashes.  Every run of as
+many words of a document probes it, and a hit counts only if the words are the same.
 Everything is a DataFrame expression: one scan of the documents and one shuffle of hits.
 """
 
@@ -11,22 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import saved, small_side, text_key
+from skygrid.llm.common import BROADCAST_ROWS, saved, small_side, text_key
 from skygrid.sources.tables import load
 
 WINDOW_WORDS = 10
 # Between words: every ASCII character but digits and lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def words(text: str) -> Column:
     """The words of ``text`` with A-Z lower-cased; none for a null."""
-    parts = F.split(_lower_ascii(F.coalesce(F.col(text), F.lit(""))), SEPARATORS)
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    parts = F.split(lower, SEPARATORS)
     return F.array_remove(parts, "")
 
 
@@ -41,35 +37,35 @@ def item_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     return w.select("item_id", "length", F.explode(runs).alias("window")).groupBy("length", "window").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def find(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def find(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Hits of the items' windows in each document of ``docs`` (doc_id, text).
 
     Returns ``doc_id, text_key, n_words, spans, item_ids``: ``spans`` are the starts (from
     1) and lengths of hit windows in words, in order; ``item_ids`` are the items found.
-    There is one row per row of ``docs``; a null or empty text has no words and no hits."""
-    windows = item_windows(items, size)
-    # A window is found by its longest word, the least common one as a rule.
-    longest = F.array_max(F.transform("window", lambda x, i: F.struct(F.length(x).alias("chars"), (-i).alias("place"), F.lower(x).alias("word"))))
-    windows = windows.withColumn("longest", longest)
-    windows = windows.select(F.col("longest.word").alias("key"), (-F.col("longest.place")).alias("place"), "length", F.array_join("window", " ").alias("window"), "item_ids")
-    # The empty word in front of every document (see `split` below) finds this row.
-    itself = windows.sparkSession.createDataFrame([("", 0, 0, "", [])], windows.schema)
-    windows = small_side(saved(windows.unionByName(itself), "contamination-windows"))
-
-    split = F.split(F.concat(F.lit(" "), F.coalesce(F.col("text"), F.lit(""))), ANY_CASE_SEPARATORS)
-    rows = docs.select("doc_id", text_key("text").alias("text_key"), split.alias("w"))
-    words_of = rows.select("doc_id", "text_key", "w", F.posexplode_outer("w").alias("at", "word")).withColumn("key", F.lower("word"))
+    There is one row per row of ``docs``; a null or empty text has no words and no hits.
+    Texts of any length are searched whole, repeated rows each get their row, and other
+    columns are ignored.  Beyond ``broadcast_rows`` windows, hashes are joined by a shuffle."""
+    windows = item_windows(items, size).withColumn("gram", F.xxhash64("window"))
+    # The run of no words in front of every document finds this row, so that none is lost.
+    itself = windows.sparkSession.createDataFrame([(0, [], [], 0)], windows.schema)
+    windows = saved(windows.unionByName(itself), "contamination-windows")
+    lengths = [r["length"] for r in windows.select("length").distinct().collect()]
+
     # Every expression up to the aggregation compiles to one loop over the words; otherwise
     # a document's words would be copied for each of them.
-    whole, start = F.col("at") == 0, F.col("at") - F.col("place")
-    around = _lower_ascii(F.array_join(F.slice("w", F.greatest(start, F.lit(1)) + 1, F.col("length")), " "))
-    tried = words_of.join(windows, "key").where(F.when(whole, F.col("length") == 0).otherwise((F.col("length") > 0) & (start > 0) & (around == F.col("window"))))
-    tried = tried.select(
-        "doc_id", "text_key", whole.alias("whole"),
-        F.when(whole, F.size("w") - 1 - (F.element_at("w", -1) == "").cast("int")).alias("n_words"),
-        F.when(~whole, F.struct(start.alias("start"), "length")).alias("span"), "item_ids",
-    )
-    found = tried.groupBy("doc_id", "text_key").agg(
+    texts = docs.select("doc_id", text_key("text").alias("text_key"), words("text").alias("w"))
+    places = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("w"))).alias("start"))
+    tried = F.when(F.col("start") == 0, F.array(F.lit(0))).otherwise(F.array(*[F.lit(n) for n in lengths if n]).cast("array<int>"))
+    runs = places.select("*", F.explode(tried).alias("length")).where(F.col("start") + F.col("length") <= F.size("w") + 1)
+    run = F.slice("w", F.greatest("start", F.lit(1)), F.col("length"))
+    grams = runs.withColumn("gram", F.when(F.col("start") == 0, F.lit(0)).otherwise(F.xxhash64(run)))
+    if windows.count() > broadcast_rows:
+        return _find_by_shuffle(docs, grams, windows)
+
+    whole = F.col("start") == 0
+    hits = grams.join(F.broadcast(windows), ["length", "gram"]).where(whole | (run == F.col("window")))
+    hits = hits.select("doc_id", "text_key", whole.alias("whole"), F.when(whole, F.size("w")).alias("n_words"), F.when(~whole, F.struct("start", "length")).alias("span"), "item_ids")
+    found = hits.groupBy("doc_id", "text_key").agg(
         F.sum(F.col("whole").cast("int")).alias("copies"),
         F.max("n_words").cast("long").alias("n_words"),
         F.array_sort(F.collect_set("span")).alias("spans"),
@@ -78,6 +74,23 @@ def find(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFra
     return found.select("doc_id", "text_key", "n_words", "spans", "item_ids", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
+def _find_by_shuffle(docs: DataFrame, grams: DataFrame, windows: DataFrame) -> DataFrame:
+    """``find`` with more windows than can be broadcast.
+
+    Only places and hashes meet the windows in a shuffle; what they find is then joined to
+    the documents once and compared with their words."""
+    same = grams.where("start > 0").select("doc_id", "text_key", "start", "length", "gram").join(windows, ["length", "gram"])
+    same = same.groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).agg(F.collect_set(F.struct("start", "length", "window", "item_ids")).alias("tried"))
+    texts = docs.select("doc_id", text_key("text").alias("text_key"), "text")
+    joined = texts.join(same, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")), "left").withColumn("w", words("text"))
+    right = F.filter(F.coalesce("tried", F.array()), lambda x: F.slice("w", x["start"], x["length"]) == x["window"])
+    return joined.withColumn("right", right).select(
+        "doc_id", "text_key", F.size("w").cast("long").alias("n_words"),
+        F.array_sort(F.transform("right", lambda x: F.struct(x["start"].alias("start"), x["length"].alias("length")))).alias("spans"),
+        F.array_distinct(F.flatten(F.transform("right", lambda x: x["item_ids"]))).alias("item_ids"),
+    )
+
+
 def covered(spans: Column) -> Column:
     """Words inside any of ``spans``, which are in order of their starts."""
     def step(seen, span):

@@ -66,7 +66,8 @@ def test_long_text_is_cut_only_at_safe_places():
     assert encoder.decode(encoder.encode("x" + " " * 2_000_000 + "y")) == b"x" + b" " * 2_000_000 + b"y"
 
 
-def test_contamination_equals_brute_force(spark, docs):
+@pytest.mark.parametrize("broadcast_rows", [contamination.BROADCAST_ROWS, 0])
+def test_contamination_equals_brute_force(spark, docs, broadcast_rows):
     texts = [docs.where("doc_id = 4").first()["text"], " ".join(prose(99, 60).split()[5:30]).upper(), prose(5, 3), None, "..."]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -88,7 +89,7 @@ def test_contamination_equals_brute_force(spark, docs):
                     hit |= set(range(a, a + size))
                     found |= ids
         want.append((r["doc_id"], len(w), len(hit), sorted(found)))
-    got = contamination.find(docs, items).withColumn("n_hit", contamination.covered(contamination.F.col("spans"))).collect()
+    got = contamination.find(docs, items, broadcast_rows=broadcast_rows).withColumn("n_hit", contamination.covered(contamination.F.col("spans"))).collect()
     assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], sorted(r["item_ids"])) for r in got), key=str) == sorted(want, key=str)
     assert contamination.remove_contaminated(docs, items).count() == sum(not x[2] for x in want)
     assert contamination.remove_contaminated(docs, items.limit(0)).count() == docs.count()
