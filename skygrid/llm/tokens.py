@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.llm.common import ship
+from skygrid.llm.common import batch_slices, ship
 from skygrid.sources.tables import load
 
 # The split pattern that belongs to the rank files.
@@ -24,6 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # Longer texts are cut into pieces of at least this many characters.
 PIECE_CHARS = 50_000
+# Bytes of text encoded and decoded at a time; a longer text stands alone.
+BATCH_BYTES = 4 << 20
 # The split pattern's white space.  Python's \s has four separators more.
 SPACE = r"\t-\r \x85\xa0  -     　"
 # A match always ends between a character that is not white space and a blank with a word
@@ -127,6 +129,27 @@ def decode(docs: DataFrame, ranks_file: str, tokens: str = "tokens", decoded: st
     return docs.mapInArrow(run, docs.withColumn(decoded, F.lit(b"")).schema)
 
 
+def round_trip(docs: DataFrame, ranks_file: str, text: str = "text", tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with the columns of both ``encode`` and ``decode``, by one pass.
+
+    Calling one after the other would keep two Python workers busy for every core, with the
+    ranks and a batch of texts in each."""
+    spark = docs.sparkSession
+    ship(spark)
+    with open(ranks_file, "rb") as f:
+        shared = spark.sparkContext.broadcast(f.read())
+    docs = docs.drop(tokens, decoded)
+
+    def run(batches):
+        encoder = Encoder(shared.value)
+        for batch in batch_slices(batches, text, BATCH_BYTES):
+            ids = [encoder.encode(x.as_py() or "") for x in batch.column(text)]
+            back = pa.array(map(encoder.decode, ids), pa.binary())
+            yield _with_column(_with_column(batch, tokens, pa.array(ids, pa.binary())), decoded, back)
+
+    return docs.mapInArrow(run, docs.withColumns({tokens: F.lit(b""), decoded: F.lit(b"")}).schema)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes for every document.
 

@@ -49,6 +49,7 @@ def test_language_held_out(spark, docs):
 def test_tokens_round_trip(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANKS_FILE)
     got = tokens.decode(tokens.encode(docs, ranks), ranks).collect()
+    assert sorted(map(repr, tokens.round_trip(docs, ranks).collect())) == sorted(map(repr, got))
     assert len(got) == docs.count()
     plain = tokens.Encoder(open(ranks, "rb").read()).words
     for r in got:
@@ -229,7 +230,6 @@ def test_neighbours_are_complete_where_leaves_are_small(spark):
 
 def test_pipeline_refuses_tokens_that_do_not_decode_to_the_text(spark, docs, monkeypatch):
     assert corpus_pipeline.tokenised(spark, docs, "").count() == docs.count()
-    decode = tokens.decode
-    monkeypatch.setattr(tokens, "decode", lambda *a: decode(*a).withColumn("decoded", tokens.F.lit(b"x")))
+    monkeypatch.setattr(tokens.Encoder, "decode", lambda self, ids: b"x")
     with pytest.raises(Exception, match="do not decode"):
         corpus_pipeline.tokenised(spark, docs, "").collect()
