@@ -27,6 +27,7 @@ PROBES = 200
 # Rows of a leaf that one task searches at a time.
 PART_ROWS = 20_000
 QUERY_BLOCK = 256
+FOUND = "query_id long, rank int, vec_id long, score double"
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -140,8 +141,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
 
     Both have ``vec_id`` and ``embedding``.  Null ids and vectors that are null, zero or
     hold null or non-finite components take no part; repeated rows count once, and a
-    repeated query id is asked with its smallest vector.  All vectors must have the length
-    of most of them.  Returns ``query_id, rank, vec_id, score``; about ``recall`` of the
+    repeated query id is asked with its smallest vector.  Vectors are compared with those of
+    their own length, by one search for each length.  Returns ``query_id, rank, vec_id, score``; about ``recall`` of the
     true neighbours are found."""
     spark = vectors.sparkSession
     ship(spark)
@@ -152,12 +153,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
         return df.select(F.col("vec_id").cast("long").alias("vec_id"), e.alias("embedding")).where("vec_id is not null and embedding is not null").where(finite & F.exists("embedding", lambda x: x != 0))
 
     vectors = usable(vectors)
-    sizes = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").collect()
-    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    if not sizes:
-        return empty
-    total, size = sizes[0]["count"], F.size("embedding") == sizes[0]["n"]
-    vectors, queries = vectors.where(size), usable(queries).where(size).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    queries = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    found = spark.createDataFrame([], FOUND)
+    for r in vectors.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect():
+        size = F.size("embedding") == r["n"]
+        found = found.union(_search_one_length(vectors.where(size), r["count"], queries.where(size), k, recall))
+    return found
+
+
+def _search_one_length(vectors: DataFrame, total: int, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    """``search`` among ``total`` usable vectors of equal length."""
+    spark = vectors.sparkSession
     draw = F.pmod(F.xxhash64(F.lit("tree"), F.col("vec_id")), F.lit(1_000_000)) / 1_000_000
     sample = vectors.where(draw < SAMPLE_ROWS / total).orderBy("vec_id").toPandas() if total > SAMPLE_ROWS else vectors.orderBy("vec_id").toPandas()
     tree = Tree(_stack(sample["embedding"]))
@@ -179,7 +185,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float = R
     # Calibration: true neighbours of probe queries, and how late the walk reaches their leaves.
     probes = queries.orderBy(F.xxhash64(F.lit("probe"), "vec_id"), "vec_id").limit(PROBES).toPandas()
     if probes.empty:
-        return empty
+        return spark.createDataFrame([], FOUND)
     probe_rows, probe_ids = _stack(probes["embedding"]), probes["vec_id"].to_numpy()
 
     def brute(batches):

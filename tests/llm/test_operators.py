@@ -220,6 +220,13 @@ def test_neighbours_recall_and_ties(spark):
     assert neighbours.search(table.limit(0), table).count() == 0
 
 
+def test_neighbours_of_every_vector_length(spark):
+    x = [(i, [1.0, float(i)]) for i in range(8)] + [(10 + i, [1.0, float(i), 0.0]) for i in range(3)] + [(20, [1.0])]
+    table = spark.createDataFrame(x, "vec_id long, embedding array<double>")
+    got = neighbours.search(table, table.where("vec_id IN (0, 10, 20)"), k=2).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [(0, 1, 1), (0, 2, 2), (10, 1, 11), (10, 2, 12)]
+
+
 def test_neighbours_are_complete_where_leaves_are_small(spark):
     """Without a wanted recall one leaf is visited, and no leaf holds 200 vectors."""
     x = np.random.default_rng(1).normal(size=(3000, 8))
