@@ -12,22 +12,12 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skygrid.plans.workspace import run_dir
+from skygrid.plans.workspace import saved as saved
 
 # A side of a join is broadcast only when it was counted and has at most this many rows.
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a fresh folder of the shared checkpoint area and read back.
-
-    The written table cuts the lineage, is computed once however often it is read, and
-    survives lost executors."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores behind it until no column of ``df`` is called so."""
     while name.lower() in map(str.lower, df.columns):

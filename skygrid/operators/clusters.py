@@ -3,8 +3,9 @@
 In every round each node moves to the neighbour of lowest rank, and on to that one's choice;
 nodes that meet become one, and links between them disappear.  Ranks are hashes that change
 with the round, so long chains shrink by a constant share and not link by link.  Each round is
-checkpointed to the shared checkpoint folder, so the lineage stays short and a lost executor
-only repeats the current round.
+saved to the shared checkpoint folder, so the lineage stays short and a lost executor only
+repeats the current round.  Checkpoints would not do: they keep Spark's size estimates, which
+multiply in joins.  Their digits triple with every round, until they fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skygrid.operators.spectra import CELL
+from skygrid.plans.workspace import saved
 
 # Cells are neighbours if their RA differs by at most one cell, or by at least this much
 # (whole-degree cells at RA 359 and 0 are one step apart).
@@ -31,24 +33,40 @@ def neighbour_edges(cells: DataFrame) -> DataFrame:
     return edges.where((F.col("src_ra") != F.col("dst_ra")) | (F.col("src_dec") != F.col("dst_dec"))).distinct()
 
 
-def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, label)``: the smallest node that each of ``nodes`` (node) reaches over
-    ``edges`` (src, dst), which hold both directions of every link."""
-    roots, turn = nodes.select("node", F.col("node").alias("root")), 0
-    edges = edges.checkpoint(eager=True)
+def connected(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for each node of ``edges`` (src, dst): connected nodes have one root.
+
+    One direction of a link is enough.  Pass a saved table: it is read several times."""
+    moves = []
     while not edges.isEmpty():
-        turn += 1
+        turn = len(moves) + 1
 
         def ranked(end: str, turn: int = turn) -> Column:
             return F.struct(F.xxhash64(F.lit(turn), end).alias("rank"), F.col(end).alias("node"))
 
-        first = edges.groupBy("src").agg(F.min(ranked("dst")).alias("near")).select("src", F.least("near", ranked("src"))["node"].alias("via"))
+        both = edges.select("src", "dst").union(edges.select("dst", "src"))
+        first = both.groupBy("src").agg(F.min(ranked("dst")).alias("near")).select("src", F.least("near", ranked("src"))["node"].alias("via"))
+        first = saved(first, "choices")
         further = first.select(F.col("src").alias("via"), F.col("via").alias("to"))
-        moved = first.join(further, "via").select(F.col("src").alias("root"), "to").checkpoint(eager=True)
-        roots = roots.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")).checkpoint(eager=True)
-        ends = [moved.select(F.col("root").alias(end), F.col("to").alias(f"{end}_to")) for end in ("src", "dst")]
-        edges = edges.join(ends[0], "src").join(ends[1], "dst").select(F.col("src_to").alias("src"), F.col("dst_to").alias("dst"))
-        edges = edges.where("src != dst").distinct().checkpoint(eager=True)
+        moved = saved(first.join(further, "via").select(F.col("src").alias("node"), F.col("to").alias("root")), "moves")
+        moves.append(moved)
+        ends = [moved.select(F.col("node").alias(end), F.col("root").alias(f"{end}_to")) for end in ("src", "dst")]
+        edges = edges.join(ends[0], "src").join(ends[1], "dst").where("src_to != dst_to")
+        edges = saved(edges.select(F.least("src_to", "dst_to").alias("src"), F.greatest("src_to", "dst_to").alias("dst")).distinct(), "links")
+    if not moves:
+        return edges.select(F.col("src").alias("node"), F.col("dst").alias("root"))
+    # Each round only moves the nodes that still had links, so the last moves are followed first.
+    roots = moves.pop()
+    while moves:
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        roots = saved(moves.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root")), "roots")
+    return roots
+
+
+def smallest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node that each of ``nodes`` (node) reaches over
+    ``edges`` (src, dst)."""
+    roots = nodes.join(connected(saved(edges, "links")), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     return roots.join(roots.groupBy("root").agg(F.min("node").alias("label")), "root").select("node", "label")
 
 

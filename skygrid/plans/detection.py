@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from skygrid.functions.columns import cell_index, in_range_bin, widen
 from skygrid.operators import events as ev
-from skygrid.operators.clusters import smallest_reachable
+from skygrid.operators.clusters import connected
 from skygrid.operators.spectra import CELL
 from skygrid.params import EnergyAxis, Grid
 from skygrid.plans.regions import ring_cells, separation, sky_photons
+from skygrid.plans.workspace import saved
 from skygrid.sources.tables import photon_events
 
 GRID, AXIS = Grid(0, "nearest"), EnergyAxis()
@@ -21,6 +22,8 @@ LINK_DEG = 0.03
 ROUNDING_DEG = 5e-13
 # A cell of the link grid is divided in so many parts each way; one photon stands for each part.
 PARTS = 4
+# Cells are numbered along rows of the sky; no row has so many.
+ROW = 1 << 32
 # Photons of a source, and of its surroundings, lie within these distances of its point.
 ON_DEG, OFF_FROM_DEG, OFF_TO_DEG = 0.8, 1.6, 3.2
 SIGNIFICANCE = 5.0
@@ -36,61 +39,61 @@ def _columns(row: Column, height: float) -> Column:
     return F.greatest(F.ceil(F.cos(F.radians(nearest)) * 360 / height), F.lit(1))
 
 
-def _neighbours(cells: DataFrame, link: float, height: float) -> DataFrame:
-    """``cells`` (row, col) with a row for each later cell (other_row, other_col) that a link may reach."""
-    low = F.col("row") * height - 90
-    far = F.greatest(F.abs(low), F.abs(low + height))
-    width = F.degrees(F.asin(F.least(F.lit(math.sin(math.radians(link))) / F.cos(F.radians(F.least(far, F.lit(90.0)))), F.lit(1.0)))) * 1.001
-    rows = cells.withColumn("reach", F.when(far + link < 90, width).otherwise(360.0)).withColumn("size", 360 / _columns(F.col("row"), height))
-    rows = rows.withColumn("other_row", F.explode(F.sequence("row", F.col("row") + math.ceil(link / height)))).withColumn("others", _columns(F.col("other_row"), height))
-    first = F.floor((F.col("col") * F.col("size") - F.col("reach")) * F.col("others") / 360)
-    last = F.floor(((F.col("col") + 1) * F.col("size") + F.col("reach")) * F.col("others") / 360)
-    around = last - first >= F.col("others") - 1
-    reached = F.sequence(F.when(around, F.lit(0)).otherwise(first), F.when(around, F.col("others") - 1).otherwise(last))
-    rows = rows.withColumn("other_col", F.explode(reached)).withColumn("other_col", F.pmod("other_col", "others"))
-    return rows.where((F.col("other_row") > F.col("row")) | (F.col("other_col") > F.col("col"))).drop("reach", "size", "others")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(links.select("b", "a"))
-
-
-def linked_cells(photons: DataFrame, link: float, height: float) -> DataFrame:
-    """``row, col, label`` of every cell that holds ``photons`` (row, col, ra, dec): cells with
-    equal labels hold photons that are connected by links.
-
-    A cell's own photons are always linked.  Two cells are first compared by one photon from
-    each of their parts.  All their photons are compared only if that finds no link, neither
-    directly nor over other cells, so a dense source costs no more than its cells."""
-    cell, other = F.struct("row", "col"), F.struct(F.col("other_row").alias("row"), F.col("other_col").alias("col"))
-    place = F.struct("ra", "dec")
-    part = [F.floor(F.col("ra") * _columns(F.col("row"), height) * PARTS / 360).alias("x"), F.floor((F.col("dec") + 90) * PARTS / height).alias("y")]
-    parts = photons.groupBy("row", "col", *part).agg(F.min(place).alias("place"), F.max(place).alias("last"))
-    cells = parts.groupBy("row", "col").agg(F.collect_list("place").alias("places"), F.max(F.col("place") != F.col("last")).alias("more"))
-    cells = cells.checkpoint(eager=True)
-
-    def near(a: Column, b: Column) -> Column:
-        return separation(a["ra"], a["dec"], b["ra"], b["dec"]) < link - ROUNDING_DEG
-
-    others = cells.select(F.col("row").alias("other_row"), F.col("col").alias("other_col"), F.col("places").alias("other_places"), F.col("more").alias("other_more"))
-    pairs = _neighbours(cells, link, height).join(others, ["other_row", "other_col"])
-    linked = F.exists("places", lambda a: F.exists("other_places", lambda b: near(a, b)))
-    pairs = pairs.select(cell.alias("a"), other.alias("b"), linked.alias("linked"), (F.col("more") | F.col("other_more")).alias("more"))
-    pairs = pairs.where("linked or more").checkpoint(eager=True)
-    links = _both_ways(pairs.where("linked"))
-    labels = smallest_reachable(links.select(F.col("src").alias("node")).distinct(), links)
-    labels = cells.select(cell.alias("node")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).checkpoint(eager=True)
-
-    ends = [labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in ("a", "b")]
-    apart = pairs.where("not linked").join(ends[0], "a").join(ends[1], "b").where("a_label != b_label")
-    spots = photons.select(cell.alias("cell"), place.alias("place")).distinct()
-    for end in ("a", "b"):
-        apart = apart.join(spots.select(F.col("cell").alias(end), F.col("place").alias(f"{end}_place")), end)
-    found = apart.where(near(F.col("a_place"), F.col("b_place"))).select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct()
-    found = _both_ways(found.checkpoint(eager=True))
-    joined = smallest_reachable(found.select(F.col("src").alias("node")).distinct(), found)
-    joined = joined.select(F.col("node").alias("label"), F.col("label").alias("joined"))
-    return labels.join(joined, "label", "left").select("node.row", "node.col", F.coalesce("joined", "label").alias("label"))
+def _cell(ra: Column, dec: Column, height: float) -> Column:
+    """The link cell of a position, as one number."""
+    row = F.floor((dec + 90) / height)
+    columns = _columns(row, height)
+    return row * ROW + F.least(F.floor(ra * columns / 360), columns - 1)
+
+
+def _reached(places: DataFrame, radius: float, height: float) -> DataFrame:
+    """``places`` (ra, dec) with a row for each ``block``, a cell of ``height``, that holds
+    positions within ``radius`` that are not further south."""
+    pole = F.abs("dec") + radius >= 89.99
+    width = F.when(pole, 360.0).otherwise(F.degrees(F.asin(F.least(math.sin(math.radians(radius)) / F.cos(F.radians("dec")), F.lit(1.0)))) * 1.001)
+    top = F.floor((F.least(F.col("dec") + radius, F.lit(90.0)) + 90) / height)
+    rows = places.withColumn("width", width).withColumn("row", F.explode(F.sequence(F.floor((F.col("dec") + 90) / height), top)))
+    rows = rows.withColumn("columns", _columns(F.col("row"), height))
+    first, last = (F.floor((F.col("ra") + side * F.col("width")) * F.col("columns") / 360) for side in (-1, 1))
+    around = last - first >= F.col("columns") - 1
+    reached = F.sequence(F.when(around, F.lit(0)).otherwise(first), F.when(around, F.col("columns") - 1).otherwise(last))
+    rows = rows.withColumn("col", F.explode(reached))
+    return rows.select(*places.columns, (F.col("row") * ROW + F.pmod("col", "columns")).alias("block"))
+
+
+def linked_cells(photons: DataFrame, parts: DataFrame, link: float, height: float) -> DataFrame:
+    """``cell, label`` of the cells whose photons are linked to those of others: cells with
+    equal labels hold photons that are connected.
+
+    ``photons`` (cell, ra, dec) of one cell are always linked.  Cells are first compared by one
+    photon from each of their ``parts`` (cell, ra, dec, more).  All photons of two cells are
+    compared only if that finds no link, neither directly nor over other cells, so a dense
+    source costs no more than its cells."""
+    def near(radius: float) -> Column:
+        return separation(F.col("ra"), F.col("dec"), F.col("other_ra"), F.col("other_dec")) < radius
+
+    # Other photons of two parts may be closer than the two that stand for them, by a diagonal each.
+    radius, block = link + 3 * height / PARTS, 3 * link
+    places = parts.select("cell", "ra", "dec", "more")
+    others = places.select(*[F.col(c).alias(f"other_{c}") for c in places.columns], _cell(F.col("ra"), F.col("dec"), block).alias("block"))
+    pairs = _reached(places, radius, block).join(others, "block").where((F.col("cell") != F.col("other_cell")) & F.col("other_dec").between(F.col("dec"), F.col("dec") + radius))
+    pairs = pairs.withColumn("linked", near(link - ROUNDING_DEG)).where(F.col("linked") | ((F.col("more") | F.col("other_more")) & near(radius)))
+    pairs = saved(pairs.select(F.least("cell", "other_cell").alias("src"), F.greatest("cell", "other_cell").alias("dst"), "linked").distinct(), "cell-pairs")
+    labels = connected(pairs.where("linked").select("src", "dst"))
+
+    apart = pairs.where("not linked").select(F.col("src").alias("cell"), F.col("dst").alias("other_cell"))
+    spots = photons.select("cell", "ra", "dec").distinct()
+    for end in ("", "other_"):
+        apart = apart.join(labels.select(F.col("node").alias(f"{end}cell"), F.col("root").alias(f"{end}root")), f"{end}cell", "left")
+        apart = apart.withColumn(f"{end}label", F.coalesce(f"{end}root", f"{end}cell"))
+    apart = apart.where("label != other_label")
+    for end in ("", "other_"):
+        apart = apart.join(spots.select(*[F.col(c).alias(f"{end}{c}") for c in spots.columns]), f"{end}cell")
+    found = saved(apart.where(near(link - ROUNDING_DEG)).select(F.col("label").alias("src"), F.col("other_label").alias("dst")).distinct(), "further-links")
+    joined = connected(found).select(F.col("node").alias("label"), F.col("root").alias("joined"))
+    # A cell without links so far is its own label.
+    labels = labels.select(F.col("node").alias("cell"), F.col("root").alias("label")).join(joined, "label", "full")
+    return labels.select(F.coalesce("cell", "label").alias("cell"), F.coalesce("joined", "label").alias("label"))
 
 
 def close_groups(photons: DataFrame, link: float = LINK_DEG) -> DataFrame:
@@ -100,15 +103,16 @@ def close_groups(photons: DataFrame, link: float = LINK_DEG) -> DataFrame:
     Per group: the names of its first photon, its size ``n``, and position and energy of its
     most energetic photon (the first of equals)."""
     height = 0.7 * link
-    rows = photons.withColumn("ra", F.pmod(widen("ra_deg"), F.lit(360.0))).withColumn("dec", widen("dec_deg"))
-    rows = rows.withColumn("row", F.floor((F.col("dec") + 90) / height))
-    columns = _columns(F.col("row"), height)
-    rows = rows.withColumn("col", F.least(F.floor(F.col("ra") * columns / 360), columns - 1)).checkpoint(eager=True)
-    name, values = F.struct(*ev.PHOTON_KEY), F.struct(*ev.CORE)
-    strongest = F.struct((-F.col("energy_mev")).alias("e"), *ev.PHOTON_KEY, values.alias("values"))
-    # Each cell is one row before groups are put together, however many photons it holds.
-    cells = rows.groupBy("row", "col").agg(F.count(F.lit(1)).alias("n"), F.min(name).alias("first"), F.min(strongest).alias("top"))
-    groups = cells.join(linked_cells(rows.select("row", "col", "ra", "dec"), link, height), ["row", "col"]).groupBy("label")
+    ra, dec = F.pmod(widen("ra_deg"), F.lit(360.0)).alias("ra"), widen("dec_deg").alias("dec")
+    rows = saved(photons.select(*ev.PHOTON_KEY, *ev.CORE), "photons").select("*", ra, dec)
+    rows = rows.withColumn("cell", _cell(F.col("ra"), F.col("dec"), height))
+    name, place = F.struct(*ev.PHOTON_KEY), F.struct("ra", "dec")
+    strongest = F.struct((-F.col("energy_mev")).alias("e"), *ev.PHOTON_KEY, F.struct(*ev.CORE).alias("values"))
+    # Each part of a cell is one row before groups are put together, however many photons it holds.
+    part = [F.floor(F.col("ra") * _columns(F.floor((F.col("dec") + 90) / height), height) * PARTS / 360).alias("x"), F.floor((F.col("dec") + 90) * PARTS / height).alias("y")]
+    parts = rows.groupBy("cell", *part).agg(F.count(F.lit(1)).alias("n"), F.min(name).alias("first"), F.min(strongest).alias("top"), F.min(place).alias("place"), F.max(place).alias("last"))
+    parts = saved(parts.select("cell", "n", "first", "top", "place.*", (F.col("place") != F.col("last")).alias("more")), "cell-parts")
+    groups = parts.join(linked_cells(rows, parts, link, height), "cell", "left").groupBy(F.coalesce("label", "cell").alias("label"))
     groups = groups.agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.min("top").alias("top")).where("n > 1")
     return groups.select("first.*", "n", "top.values.*")
 

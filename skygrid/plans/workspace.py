@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,3 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/skygrid/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared checkpoint area and read back.
+
+    The written table cuts the lineage, is computed once however often it is read, and
+    survives lost executors.  Spark takes its size from its files, not from an estimate."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
