@@ -26,12 +26,16 @@ START = {"x": 0.5, "p": 0.25, "w": 0.02, "c": 0.02}
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.negative(x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
     """The rows' probabilities, in place of ``x``."""
-    x -= x.max(1, keepdims=True)
+    # Columns side by side are compared faster than the few numbers of each row.
+    x -= np.ascontiguousarray(x.T).max(0)[:, None]
     np.exp(x, out=x)
     x /= x.sum(1, keepdims=True)
     return x
@@ -106,13 +110,17 @@ class Gru:
             wrong[at, word[order]] -= 1
             back[order] += (self.w["w"][kind] @ wrong[:, :, None])[:, :, 0]
             return out | {"w": (present, np.add.reduceat(own[:, :, None] * wrong[:, None], cuts)), "wb": (present, np.add.reduceat(wrong, cuts))}, back
+        own, parts = states[order], list(zip(present, cuts, [*cuts[1:], len(ids)], strict=True))
+        wrong, turned = self.w["wb"][kind[order]], np.empty_like(own)
+        for k, a, b in parts:
+            wrong[a:b] += own[a:b] @ self.w["w"][k]
+        wrong = _softmax(wrong)
+        wrong[np.arange(len(ids)), word[order]] -= 1
         inner, bias = np.empty((len(present), HIDDEN, self.classes), np.float32), np.empty((len(present), self.classes), np.float32)
-        for i, (k, rows) in enumerate(zip(present, np.split(order, cuts[1:]), strict=True)):
-            own = states[rows]
-            wrong = _softmax(own @ self.w["w"][k] + self.w["wb"][k])
-            wrong[np.arange(len(rows)), word[rows]] -= 1
-            inner[i], bias[i] = own.T @ wrong, wrong.sum(0)
-            back[rows] += wrong @ self.w["w"][k].T
+        for i, (k, a, b) in enumerate(parts):
+            inner[i], bias[i] = own[a:b].T @ wrong[a:b], wrong[a:b].sum(0)
+            turned[a:b] = wrong[a:b] @ self.w["w"][k].T
+        back[order] += turned
         return out | {"w": (present, inner), "wb": (present, bias)}, back
 
     def score(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -172,7 +180,7 @@ class Gru:
         flat = ids[valid]
         order = np.argsort(flat.astype(np.min_scalar_type(len(self.w["x"]) - 1)), kind="stable")
         rows, cuts = np.unique(flat[order], return_index=True)
-        sums = np.add.reduceat(moved[valid][order], cuts)
+        sums = np.add.reduceat(moved.reshape(-1, 3 * HIDDEN)[np.flatnonzero(valid)[order]], cuts)
         return g | {"h": (slice(None), recurrent), "p": (slice(None), self.w["x"][rows].T @ sums), "x": (rows, sums @ self.w["p"].T)}, after
 
     def fit(self, texts: Iterable[np.ndarray], rate: float) -> int:

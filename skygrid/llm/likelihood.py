@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,10 @@ def _words(text) -> list[bytes]:
     return (text.as_py() or "").encode().lower().split()
 
 
+def _numbers(words: list[bytes], place: dict[bytes, int], other: int) -> np.ndarray:
+    return np.fromiter(map(place.get, words, repeat(other)), "<i4", len(words))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word, n`` over all texts of ``docs``, with one end for each."""
     ship(docs.sparkSession)
@@ -61,8 +66,9 @@ def _train(docs: DataFrame, place: dict[bytes, int], shares: np.ndarray) -> Gru:
     known = spark.sparkContext.broadcast(place)
 
     def encode(batches):
+        place = known.value
         for batch in batch_slices(batches, "text", SLICE_BYTES):
-            ids = [np.array([known.value.get(w, 0) for w in (*_words(text), END)], "<i4") for text in batch.column("text")]
+            ids = [_numbers([*_words(text), END], place, 0) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())], ["key", "n", "ids"])
 
     texts = saved(docs.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(encode, "key long, n long, ids binary"), "training-texts")
@@ -124,9 +130,8 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             ids, lengths, rest = [], [], []
             for text in batch.column("text"):
                 words = [*_words(text), END]
-                found = [place.get(w, -1) for w in words]
-                rest.append([w for w, i in zip(words, found, strict=True) if i < 0] if -1 in found else [])
-                ids.append(np.array(found, np.int32))
+                ids.append(_numbers(words, place, -1))
+                rest.append([words[i] for i in np.flatnonzero(ids[-1] < 0)])
                 lengths.append(len(words))
             lengths = np.array(lengths, np.int64)
             flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
